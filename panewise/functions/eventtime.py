@@ -1,14 +1,19 @@
 """Event time of a message, read from its ``timestamp_ms`` attribute.
 
 Producers write the attribute either as epoch milliseconds (an optional minus
-sign and ASCII digits) or as RFC 3339 text with ``Z`` or a numeric offset.
-Anything else, and any instant outside years 0001-9999, is unreadable.
-When the attribute is missing the broker's publish time may stand in.
+sign and ASCII digits) or as RFC 3339 text with ``Z`` or a numeric offset
+(at most 18 hours, the range of real zone offsets). Anything else, and any
+instant outside years 0001-9999, is unreadable. When the attribute is missing
+the broker's publish time may stand in.
+
+The expressions stay small on purpose: filters on the outcome are pushed down
+by the optimizer with these expressions inlined, and a compact tree keeps the
+whole scan-parse-filter stage inside generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_ATTRIBUTE = "timestamp_ms"
@@ -31,61 +36,44 @@ RFC3339_PATTERN = (
 )
 
 
-def _from_epoch_millis(text: Column) -> Column:
-    ms = F.when(text.rlike(EPOCH_MILLIS_PATTERN), text.try_cast("long"))
-    in_range = (ms >= F.lit(MIN_MICROS // 1000)) & (ms < F.lit(END_MICROS // 1000))
-    return F.timestamp_micros(F.when(in_range, ms) * F.lit(1000))
+def _in_years_1_to_9999(micros: Column) -> Column:
+    return (micros >= F.lit(MIN_MICROS)) & (micros < F.lit(END_MICROS))
 
 
-def _from_rfc3339(text: Column) -> Column:
-    ok = text.rlike(RFC3339_PATTERN)
+def parse_time_attribute(text: Column) -> Column:
+    """The instant ``text`` denotes, or null when it is unreadable."""
+    is_ms = text.rlike(EPOCH_MILLIS_PATTERN)
+    ms = text.try_cast("long")
+    from_ms = F.when(
+        (ms >= F.lit(MIN_MICROS // 1000)) & (ms < F.lit(END_MICROS // 1000)),
+        F.timestamp_micros(ms * F.lit(1000)),
+    )
+    # Validated RFC 3339 text is read by Spark's own ISO parser: it rejects impossible
+    # dates and times and keeps the fraction to the microsecond.
+    from_text = F.upper(text).try_cast("timestamp")
+    from_text = F.when(text.rlike(RFC3339_PATTERN) & _in_years_1_to_9999(F.unix_micros(from_text)), from_text)
+    return F.when(is_ms, from_ms).otherwise(from_text)
 
-    def part(pos: int, n: int) -> Column:
-        return F.substring(text, pos, n).try_cast("int")
 
-    second = part(18, 2)
-    # Seconds, fraction and zone follow fixed positions once the pattern matched.
-    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
-    fraction_us = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
-    )
-    zone = F.regexp_extract(text, r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z", 1)
-    off_h = F.substring(zone, 2, 2).try_cast("int")
-    off_m = F.substring(zone, 5, 2).try_cast("int")
-    is_utc = F.upper(zone) == F.lit("Z")
-    offset_ok = is_utc | ((off_h <= 23) & (off_m <= 59))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_us = F.when(is_utc, F.lit(0)).otherwise(
-        sign * (off_h * 3600 + off_m * 60).cast("long") * F.lit(1_000_000)
-    )
-    wall = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-        second.cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    micros = F.unix_micros(wall) + fraction_us - offset_us
-    valid = ok & (second <= 59) & offset_ok & (micros >= F.lit(MIN_MICROS)) & (micros < F.lit(END_MICROS))
-    return F.when(valid, F.timestamp_micros(micros))
+def has_time_attribute(attributes: Column) -> Column:
+    return F.coalesce(F.map_contains_key(attributes, F.lit(TIME_ATTRIBUTE)), F.lit(False))
 
 
-def event_time_columns(attributes: Column, fallback: Column | None) -> tuple[Column, Column]:
-    """Return ``(event_time, time_source)`` for a message.
+def add_event_time(df: DataFrame, attributes: str = "attributes", fallback: str | None = "publish_time",
+                   event_time: str = "event_time", time_source: str = "time_source") -> DataFrame:
+    """Adds ``event_time`` and ``time_source`` columns.
 
     ``fallback`` (usually ``publish_time``) is used when the attribute map is
     null or lacks the key; pass ``None`` to leave such messages without a time.
     """
-    has_attr = F.coalesce(F.map_contains_key(attributes, F.lit(TIME_ATTRIBUTE)), F.lit(False))
-    text = F.try_element_at(attributes, F.lit(TIME_ATTRIBUTE))
-    from_ms = _from_epoch_millis(text)
-    from_text = _from_rfc3339(text)
-    is_ms = F.coalesce(text.rlike(EPOCH_MILLIS_PATTERN), F.lit(False))
-    parsed = F.when(is_ms, from_ms).otherwise(from_text)
-    missing_time = fallback if fallback is not None else F.lit(None).cast("timestamp")
+    text = F.try_element_at(F.col(attributes), F.lit(TIME_ATTRIBUTE))
+    has = has_time_attribute(F.col(attributes))
+    missing_time = F.col(fallback) if fallback is not None else F.lit(None).cast("timestamp")
     missing_source = FROM_PUBLISH_TIME if fallback is not None else UNREADABLE
-    event_time = F.when(~has_attr, missing_time).otherwise(parsed)
-    source = (
-        F.when(~has_attr, F.lit(missing_source))
-        .when(parsed.isNull(), F.lit(UNREADABLE))
-        .when(is_ms, F.lit(FROM_ATTRIBUTE_MS))
-        .otherwise(F.lit(FROM_ATTRIBUTE_TEXT))
+    return df.withColumn(event_time, F.when(~has, missing_time).otherwise(parse_time_attribute(text))).withColumn(
+        time_source,
+        F.when(~has, F.lit(missing_source))
+        .when(F.col(event_time).isNull(), F.lit(UNREADABLE))
+        .when(text.rlike(EPOCH_MILLIS_PATTERN), F.lit(FROM_ATTRIBUTE_MS))
+        .otherwise(F.lit(FROM_ATTRIBUTE_TEXT)),
     )
-    return event_time, source

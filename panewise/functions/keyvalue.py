@@ -36,22 +36,16 @@ def value_field(body: Column) -> Column:
     return F.get(F.split(body, ","), 1)
 
 
-def value_of(body: Column) -> Column:
+def value_of(value_text: Column) -> Column:
     """Field 1 as an ``int``; null unless it is a well-formed 32-bit integer."""
-    text = value_field(body)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return F.when(value_text.rlike(INTEGER_PATTERN), value_text.try_cast("int"))
 
 
-def body_reason(body: Column) -> Column:
-    """First body problem, or null when the body makes a record."""
-    text = value_field(body)
+def reject_reason(body: Column, value_text: Column, value: Column, event_time: Column) -> Column:
+    """First problem of a message, or null when it makes a record; body reasons win over time."""
     return (
         F.when(~body.rlike(HAS_VALUE_PATTERN), F.lit(MISSING_VALUE))
-        .when(~text.rlike(INTEGER_PATTERN), F.lit(NOT_AN_INTEGER))
-        .when(text.try_cast("int").isNull(), F.lit(OUT_OF_RANGE))
+        .when(~value_text.rlike(INTEGER_PATTERN), F.lit(NOT_AN_INTEGER))
+        .when(value.isNull(), F.lit(OUT_OF_RANGE))
+        .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
     )
-
-
-def reject_reason(body: Column, event_time: Column) -> Column:
-    """Body reasons win over the time reason; null when the message is accepted."""
-    return F.coalesce(body_reason(body), F.when(event_time.isNull(), F.lit(BAD_TIMESTAMP)))

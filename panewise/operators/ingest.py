@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.functions.eventtime import event_time_columns
-from panewise.functions.keyvalue import decode_utf8, key_field, reject_reason, value_of
+from panewise.functions.eventtime import add_event_time
+from panewise.functions.keyvalue import decode_utf8, key_field, reject_reason, value_field, value_of
 from panewise.functions.timecols import floor_time
 
 RECORD_COLUMNS = ("message_id", "key", "value", "event_time", "received_at")
@@ -29,9 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def with_event_time(messages: DataFrame, fallback_to_publish_time: bool = True) -> DataFrame:
     """Adds ``event_time`` and ``time_source`` from the ``timestamp_ms`` attribute."""
-    fallback = F.col("publish_time") if fallback_to_publish_time else None
-    event_time, source = event_time_columns(F.col("attributes"), fallback)
-    return messages.withColumn("event_time", event_time).withColumn("time_source", source)
+    return add_event_time(messages, "attributes", "publish_time" if fallback_to_publish_time else None)
 
 
 def classify(messages: DataFrame, fallback_to_publish_time: bool = True) -> DataFrame:
@@ -41,8 +39,13 @@ def classify(messages: DataFrame, fallback_to_publish_time: bool = True) -> Data
     )
     return (
         timed.withColumn("key", key_field(F.col("body")))
-        .withColumn("value", value_of(F.col("body")))
-        .withColumn("reason", reject_reason(F.col("body"), F.col("event_time")))
+        .withColumn("_value_text", value_field(F.col("body")))
+        .withColumn("value", value_of(F.col("_value_text")))
+        .withColumn(
+            "reason",
+            reject_reason(F.col("body"), F.col("_value_text"), F.col("value"), F.col("event_time")),
+        )
+        .drop("_value_text")
     )
 
 
