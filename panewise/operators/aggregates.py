@@ -1,19 +1,19 @@
 """Windowing and the three window aggregates: sum per key, window max and window count.
 
 Design: raw records are aggregated exactly once, by ``(window, key)``, with
-map-side partial aggregation. The per-window max and count are then rolled up
-from those per-key rows (max of maxima, sum of counts) and attached with an
-equi-join on the window. The per-window side holds one row per window, so
-adaptive execution broadcasts it when it is small and falls back to a
-skew-aware sort-merge join when it is not; no window's keys are ever funnelled
-through one task by a ``Window.partitionBy(window)``.
+map-side partial aggregation, so each record is read and parsed once. The
+window's max and count are then rolled up from those per-key rows (max of
+maxima, sum of counts) with a window function partitioned by the window; it
+runs over one row per key, never over raw records, and spills rather than
+failing when a window has very many keys. (Attaching the roll-up with a join
+would make Spark plan the per-key aggregate twice, scanning the feed twice.)
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.timecols import add_seconds, floor_time
@@ -47,20 +47,30 @@ def window_stats(per_key: DataFrame, groups: Sequence[str] = ("window_start",))
     )
 
 
-def attach_stats(per_key: DataFrame, stats: DataFrame, groups: Sequence[str] = ("window_start",)) -> DataFrame:
-    """Gives each per-key row the max and count of its own group (many-to-one equi-join)."""
-    return per_key.join(stats, list(groups), "inner")
+def rollup(per_key: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Re-aggregates finer per-key rows (``key_sum, key_max, key_count``) to ``groups`` and key."""
+    return per_key.groupBy(*groups, "key").agg(
+        F.sum("key_sum").alias("key_sum"),
+        F.max("key_max").alias("key_max"),
+        F.sum("key_count").alias("key_count"),
+    )
+
+
+def attach_stats(per_key: DataFrame, groups: Sequence[str] = ("window_start",),
+                 max_name: str = "window_max", count_name: str = "window_count") -> DataFrame:
+    """Gives each per-key row the largest value and record count of its whole group."""
+    whole = Window.partitionBy(*groups)
+    return per_key.select(
+        *groups, "key", "key_sum",
+        F.max("key_max").over(whole).alias(max_name),
+        F.sum("key_count").over(whole).alias(count_name),
+    )
 
 
 def summarize(windowed: DataFrame, groups: Sequence[str] = ("window_start",),
               max_name: str = "window_max", count_name: str = "window_count") -> DataFrame:
     """Per group and key: the key's sum next to the group's largest value and record count."""
-    per_key = key_aggregates(windowed, groups)
-    stats = window_stats(per_key, groups)
-    return attach_stats(per_key, stats, groups).select(
-        *groups, "key", "key_sum",
-        F.col("window_max").alias(max_name), F.col("window_count").alias(count_name),
-    )
+    return attach_stats(key_aggregates(windowed, groups), groups, max_name, count_name)
 
 
 def window_summary(records: DataFrame, seconds: int = 60) -> DataFrame:

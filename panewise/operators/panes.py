@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
-from panewise.operators.aggregates import summarize
+from panewise.operators.aggregates import attach_stats, summarize
 
 RECORD_ORDER = ("event_time", "message_id", "received_at")
 
@@ -70,13 +70,16 @@ def cap_panes_per_key(windowed: DataFrame, limit: int = 1000) -> DataFrame:
     )
 
 
-def delta_panes(on_time: DataFrame) -> DataFrame:
-    """Per arrival batch, window and key: the batch's sum, with the batch-and-window max and count."""
-    return summarize(on_time, ("batch_minute", "window_start"), max_name="pane_max", count_name="pane_count")
+def delta_panes(on_time_groups: DataFrame) -> DataFrame:
+    """Per arrival batch, window and key: the batch's sum, with the batch-and-window max and count.
+
+    Takes per-(batch, window, key) aggregates (``key_sum, key_max, key_count``).
+    """
+    return attach_stats(on_time_groups, ("batch_minute", "window_start"), max_name="pane_max", count_name="pane_count")
 
 
 FLUSH_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_us", T.LongType()),
     T.StructField("key", T.StringType()),
     T.StructField("pane_index", T.IntegerType()),
     T.StructField("opened_us", T.LongType()),
@@ -85,30 +88,106 @@ FLUSH_SCHEMA = T.StructType([
 ])
 
 
-def _greedy_panes(delay_us: int):
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("arrived_us", kind="stable")
-        t = pdf["arrived_us"].to_numpy(dtype=np.int64)
-        opens = []
-        i = 0
-        while i < len(t):
-            opens.append(i)
-            i = int(np.searchsorted(t, t[i] + delay_us, side="left"))
-        starts = np.asarray(opens, dtype=np.int64)
-        pane_of = np.searchsorted(starts, np.arange(len(t)), side="right") - 1
-        key_sum = np.zeros(len(starts), dtype=np.int64)
-        np.add.at(key_sum, pane_of, pdf["sum_at"].to_numpy(dtype=np.int64))
-        count = np.zeros(len(starts), dtype=np.int64)
-        np.add.at(count, pane_of, pdf["n_at"].to_numpy(dtype=np.int64))
-        return pd.DataFrame({
-            "window_start": pdf["window_start"].iloc[0],
-            "key": pdf["key"].iloc[0],
-            "pane_index": np.arange(len(starts), dtype=np.int32),
-            "opened_us": t[starts],
-            "key_sum": key_sum,
-            "records": count,
-        })
-    return cut
+def _pane_frame(ws, key, pane_index, opened, sums, counts) -> pd.DataFrame:
+    return pd.DataFrame({
+        "window_us": np.asarray(ws, dtype=np.int64),
+        "key": pd.Series(key, dtype=object),
+        "pane_index": np.asarray(pane_index, dtype=np.int32),
+        "opened_us": np.asarray(opened, dtype=np.int64),
+        "key_sum": np.asarray(sums, dtype=np.int64),
+        "records": np.asarray(counts, dtype=np.int64),
+    })
+
+
+def _carry_frame(carry: dict) -> pd.DataFrame:
+    return _pane_frame([carry["ws"]], [carry["key"]], [carry["pane"]], [carry["opened"]], [carry["sum"]], [carry["n"]])
+
+
+def _openers(comp: np.ndarray, first: np.ndarray, ends: np.ndarray, delay_us: int) -> np.ndarray:
+    """Row indices that open a pane: from each group's first opener, jump to the first row at
+    least ``delay_us`` later, for all groups at once, until every group runs out of rows."""
+    active = first < ends
+    pos, end = first[active], ends[active]
+    found = []
+    while pos.size:
+        found.append(pos)
+        nxt = np.searchsorted(comp, comp[pos] + delay_us, side="left")
+        keep = nxt < end
+        pos, end = nxt[keep], end[keep]
+    return np.sort(np.concatenate(found)) if found else np.empty(0, dtype=np.int64)
+
+
+def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
+    """Cut one sorted Arrow batch into panes; returns (finished panes, pane still open at the end)."""
+    ws = pdf["window_us"].to_numpy(dtype=np.int64)
+    key = pdf["key"].to_numpy(dtype=object)
+    t = pdf["arrived_us"].to_numpy(dtype=np.int64)
+    v = pdf["value"].to_numpy(dtype=np.int64)
+    n = len(t)
+    new_group = np.ones(n, dtype=bool)
+    new_group[1:] = (ws[1:] != ws[:-1]) | (key[1:] != key[:-1])
+    gid = np.cumsum(new_group) - 1
+    gstart = np.flatnonzero(new_group)
+    gend = np.append(gstart[1:], n)
+    seeded = carry is not None and ws[0] == carry["ws"] and key[0] == carry["key"]
+    next_pane_of_carried = carry["pane"] + 1 if seeded else 0
+    # A strictly increasing position over (group, arrival) so one binary search serves all groups.
+    base = t[gstart].copy()
+    if seeded:
+        base[0] = min(base[0], carry["opened"])
+    rel = t - base[gid]
+    width = int(rel.max()) + delay_us + 1
+    first = gstart.copy()
+    if len(gstart) * width < 2**62:
+        comp = gid.astype(np.int64) * width + rel
+        if seeded:
+            first[0] = np.searchsorted(comp, carry["opened"] - base[0] + delay_us, side="left")
+        opens = _openers(comp, first, gend, delay_us)
+    else:
+        # Arrivals spread over centuries: walk the groups one by one instead.
+        if seeded:
+            first[0] = np.searchsorted(rel[: gend[0]], carry["opened"] - base[0] + delay_us, side="left")
+        parts = [lo + _openers(rel[lo:hi], np.array([f - lo]), np.array([hi - lo]), delay_us)
+                 for lo, hi, f in zip(gstart, gend, first)]
+        opens = np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype=np.int64)
+
+    out = []
+    head = int(opens[0]) if opens.size else n
+    if seeded:
+        carry = {**carry, "sum": carry["sum"] + int(v[:head].sum()), "n": carry["n"] + head}
+    if carry is not None and (opens.size or not seeded):
+        out.append(_carry_frame(carry))
+        carry = None
+    if opens.size:
+        sums = np.add.reduceat(v, opens)
+        counts = np.diff(np.append(opens, n))
+        og = gid[opens]
+        idx = np.arange(opens.size)
+        group_first = np.maximum.accumulate(np.where(np.r_[True, og[1:] != og[:-1]], idx, 0))
+        rank = idx - group_first
+        if seeded:
+            rank = np.where(og == 0, rank + next_pane_of_carried, rank)
+        last = opens.size - 1
+        out.append(_pane_frame(ws[opens[:last]], key[opens[:last]], rank[:last], t[opens[:last]],
+                               sums[:last], counts[:last]))
+        carry = {"ws": int(ws[opens[last]]), "key": key[opens[last]], "pane": int(rank[last]),
+                 "opened": int(t[opens[last]]), "sum": int(sums[last]), "n": int(counts[last])}
+    return out, carry
+
+
+def _walk_partition(delay_us: int):
+    def walk(batches):
+        carry = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            out, carry = _walk_batch(pdf, carry, delay_us)
+            for frame in out:
+                if len(frame):
+                    yield frame
+        if carry is not None:
+            yield _carry_frame(carry)
+    return walk
 
 
 def flush_panes(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
@@ -116,20 +195,21 @@ def flush_panes(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
 
     ``received_at`` is the processing clock. A pane opens at the first record
     not yet in a pane and takes every record that arrives before the opening
-    time plus the delay. Records that arrive at the same instant always share
-    a pane, so they are summed per instant first (on the executors, with a
-    partial aggregate) and only one row per distinct arrival instant of a
-    window and key reaches the Python step, which walks the openings with a
-    binary search per pane.
+    time plus the delay; the next record after that opens the next pane.
+
+    Plan: one shuffle puts each window and key in one partition, sorted by
+    arrival; a vectorised pass walks the openings of all groups in an Arrow
+    batch at once (one binary search per pane) and carries only the open
+    pane's running totals to the next batch, so memory stays bounded however
+    many records a hot key brings.
     """
-    per_instant = on_time.groupBy("window_start", "key", F.unix_micros("received_at").alias("arrived_us")).agg(
-        F.sum(F.col("value").cast("long")).alias("sum_at"),
-        F.count(F.lit(1)).alias("n_at"),
-    )
-    panes = per_instant.groupBy("window_start", "key").applyInPandas(
-        _greedy_panes(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA
+    rows = on_time.select(
+        F.unix_micros("window_start").alias("window_us"), "key",
+        F.unix_micros("received_at").alias("arrived_us"), F.col("value").cast("long").alias("value"),
     )
+    ordered = rows.repartition("window_us", "key").sortWithinPartitions("window_us", "key", "arrived_us")
+    panes = ordered.mapInPandas(_walk_partition(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA)
     return panes.select(
-        "window_start", "key", "pane_index",
+        F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
         F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records",
     )

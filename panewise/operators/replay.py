@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.timecols import add_seconds, floor_time, millis_between
-from panewise.operators.aggregates import with_window
+from panewise.operators.aggregates import key_aggregates, with_window
 from panewise.operators.ingest import with_arrival_minute
 
 BLOCK_SECONDS = 86_400
@@ -88,6 +88,28 @@ def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds:
     )
 
 
+def flag_late_groups(classified: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60,
+                     by_key: bool = True) -> DataFrame:
+    """Accepted records pre-aggregated per arrival batch, window (and key), with ``watermark`` and ``late``.
+
+    Lateness depends only on a record's batch and window, so summaries can
+    aggregate first and attach watermarks to far fewer rows than there are
+    records: ``key_sum``, ``key_max`` and ``key_count`` per group.
+    """
+    marks = batch_watermarks(arrival_batches(classified), lateness_seconds).select("batch_minute", "watermark")
+    recs = with_window(with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds)
+    if by_key:
+        groups = key_aggregates(recs, ("batch_minute", "window_start"))
+    else:
+        groups = recs.groupBy("batch_minute", "window_start").agg(F.count(F.lit(1)).alias("key_count"))
+    joined = groups.withColumn("window_end", add_seconds(F.col("window_start"), window_seconds)).join(
+        marks, "batch_minute", "inner"
+    )
+    return joined.withColumn(
+        "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    )
+
+
 def late_slack_micros() -> Column:
     """How far (µs) the zero-lateness watermark is past the window end; late under L when ≥ L."""
     return F.unix_micros("watermark") - F.unix_micros("window_end")

@@ -52,22 +52,25 @@ def lateness_sweep(spark: SparkSession, tables_dir: str,
                    minutes: tuple[int, ...] = SWEEP_LATENESS_MINUTES) -> DataFrame:
     """For each candidate lateness, how many records the stream would drop and keep.
 
-    One pass: a record is late under lateness L when the zero-lateness
-    watermark of its batch is at least L past its window end.
+    One pass over per-batch, per-window counts: a record is late under
+    lateness L when the zero-lateness watermark of its batch is at least L past
+    its window end.
     """
-    recs = flagged(spark, tables_dir)
+    groups = replay.flag_late_groups(ingest.classify(feed(spark, tables_dir)), 0, WINDOW_SECONDS, by_key=False)
     slack = replay.late_slack_micros()
-    counts = recs.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(slack >= F.lit(m * 60_000_000)).alias(f"late_{m}") for m in minutes],
+    counts = groups.agg(
+        F.sum("key_count").alias("total"),
+        *[F.sum(F.when(slack >= F.lit(m * 60_000_000), F.col("key_count")).otherwise(0)).alias(f"late_{m}")
+          for m in minutes],
     )
     rows = ", ".join(f"{m}, late_{m}" for m in minutes)
     return counts.select(
         "total", F.expr(f"stack({len(minutes)}, {rows}) AS (lateness_minutes, late_records)")
     ).select(
         F.col("lateness_minutes").cast("int"),
-        F.col("late_records").cast("long"),
-        (F.col("total") - F.col("late_records")).cast("long").alias("kept_records"),
+        F.coalesce(F.col("late_records"), F.lit(0)).cast("long").alias("late_records"),
+        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("late_records"), F.lit(0))).cast("long")
+        .alias("kept_records"),
     )
 
 
@@ -75,17 +78,26 @@ def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival batch: records, the watermark in force, and records dropped as late."""
     classified = ingest.classify(feed(spark, tables_dir))
     marks = replay.batch_watermarks(replay.arrival_batches(classified), 0)
-    late = replay.flag_late(classified).groupBy("batch_minute").agg(F.count_if("late").alias("late_records"))
+    late = (
+        replay.flag_late_groups(classified, 0, WINDOW_SECONDS, by_key=False)
+        .groupBy("batch_minute")
+        .agg(F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late_records"))
+    )
     return marks.join(late, "batch_minute", "left").select(
         "batch_minute", "records", "watermark",
         F.coalesce(F.col("late_records"), F.lit(0)).cast("long").alias("late_records"),
     )
 
 
+def on_time_groups(classified: DataFrame, lateness_seconds: int, window_seconds: int) -> DataFrame:
+    """Per arrival batch, window and key: aggregates of the records the stream keeps."""
+    return replay.flag_late_groups(classified, lateness_seconds, window_seconds).filter(~F.col("late"))
+
+
 def closed_summary(classified: DataFrame, lateness_seconds: int, window_seconds: int) -> DataFrame:
     """Summary of on-time records for windows the stream has closed by its end."""
-    on_time = replay.flag_late(classified, lateness_seconds, window_seconds).filter(~F.col("late"))
-    summary = aggregates.summarize(on_time)
+    per_key = aggregates.rollup(on_time_groups(classified, lateness_seconds, window_seconds), ("window_start",))
+    summary = aggregates.attach_stats(per_key)
     closes_by = add_seconds(replay.last_event_time(classified), -lateness_seconds)
     end = add_seconds(F.col("window_start"), window_seconds)
     return summary.filter(end <= closes_by).withColumn("window_end", end)
@@ -119,7 +131,7 @@ def sized_window_stream(spark: SparkSession, tables_dir: str,
 
 def delta_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival batch, window and key: only what the batch adds, over on-time records."""
-    on_time = flagged(spark, tables_dir).filter(~F.col("late"))
+    on_time = on_time_groups(ingest.classify(feed(spark, tables_dir)), 0, WINDOW_SECONDS)
     return panes.delta_panes(on_time).select(
         "batch_minute", "window_start", "key", "key_sum", "pane_max", "pane_count"
     )
@@ -127,8 +139,9 @@ def delta_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final content of the summary table the stream keeps current, open windows included."""
-    on_time = flagged(spark, tables_dir).filter(~F.col("late"))
-    return aggregates.summarize(on_time).select("window_start", "key", "key_sum", "window_max", "window_count")
+    on_time = on_time_groups(ingest.classify(feed(spark, tables_dir)), 0, WINDOW_SECONDS)
+    summary = aggregates.attach_stats(aggregates.rollup(on_time, ("window_start",)))
+    return summary.select("window_start", "key", "key_sum", "window_max", "window_count")
 
 
 def flush_after_delay(spark: SparkSession, tables_dir: str, delay_seconds: int = FLUSH_DELAY_SECONDS) -> DataFrame:
