@@ -15,8 +15,11 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def floor_div(col: Column, divisor: int) -> Column:
-    """Integer division rounding towards minus infinity, exact for any 64-bit value."""
-    return ((col - F.pmod(col, F.lit(divisor))).cast("decimal(20,0)") / F.lit(divisor)).cast("long")
+    """Integer division rounding towards minus infinity, exact for any 64-bit value.
+
+    The remainder is taken off first, so SQL's truncating ``div`` divides exactly.
+    """
+    return F.call_function("div", col - F.pmod(col, F.lit(divisor)), F.lit(divisor))
 
 
 def floor_time(ts: Column, seconds: int) -> Column:

@@ -16,6 +16,7 @@ from panewise.functions.keyvalue import decode_utf8, key_field, reject_reason, v
 from panewise.functions.timecols import floor_time
 
 RECORD_COLUMNS = ("message_id", "key", "value", "event_time", "received_at")
+INGEST_METRICS = "ingest_flow"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -32,12 +33,13 @@ def with_event_time(messages: DataFrame, fallback_to_publish_time: bool = True)
     return add_event_time(messages, "attributes", "publish_time" if fallback_to_publish_time else None)
 
 
-def classify(messages: DataFrame, fallback_to_publish_time: bool = True) -> DataFrame:
+def classify(messages: DataFrame, fallback_to_publish_time: bool = True,
+             metrics_name: str = INGEST_METRICS) -> DataFrame:
     """Every message with its body, key, value, event time and reject ``reason`` (null if accepted)."""
     timed = with_event_time(
         messages.withColumn("body", decode_utf8(F.col("data"))), fallback_to_publish_time
     )
-    return (
+    classified = (
         timed.withColumn("key", key_field(F.col("body")))
         .withColumn("_value_text", value_field(F.col("body")))
         .withColumn("value", value_of(F.col("_value_text")))
@@ -47,6 +49,14 @@ def classify(messages: DataFrame, fallback_to_publish_time: bool = True) -> Data
         )
         .drop("_value_text")
     )
+    # Ingest counters, published with the job's metrics. Filters on the outcome are
+    # not pushed below this point, so every message is parsed exactly once.
+    return classified.observe(
+        metrics_name,
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("reason").isNull()).alias("records"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panewise.operators.ingest import classify
 
 RECOVERABLE = "recoverable"
+REDRIVE_METRICS = "redrive_flow"
 UNKNOWN_REASON = "unknown"
 
 
@@ -23,7 +24,9 @@ def old_reason() -> F.Column:
 
 def reparse(errors: DataFrame) -> DataFrame:
     """Every error message classified without the publish-time fallback."""
-    return classify(errors, fallback_to_publish_time=False).withColumn("old_reason", old_reason())
+    return classify(errors, fallback_to_publish_time=False, metrics_name=REDRIVE_METRICS).withColumn(
+        "old_reason", old_reason()
+    )
 
 
 def recovered(errors: DataFrame) -> DataFrame:
