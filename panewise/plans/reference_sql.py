@@ -157,7 +157,8 @@ flagged AS (
   FROM recs JOIN marks USING (batch_us))"""
 
 
-def _closed(lateness_s: int, window_s: int) -> str:
+def closed_window_summary(lateness_s: int, window_s: int) -> str:
+    """Summary of on-time records for the windows a stream with this lateness has closed by its end."""
     return f"""
 WITH {FEED},{_flagged(lateness_s, window_s)},
 kept AS (SELECT * FROM flagged WHERE NOT late),{_summary('kept', window_s)}
@@ -349,9 +350,9 @@ SELECT {_ts('batch_us')} AS batch_minute, records, {_ts('wm_us')} AS watermark,
 FROM marks LEFT JOIN late USING (batch_us)
 """
 
-ALLOW_LATENESS = _closed(300, 60)
+ALLOW_LATENESS = closed_window_summary(300, 60)
 
-SIZED_WINDOW_STREAM = _closed(0, 10)
+SIZED_WINDOW_STREAM = closed_window_summary(0, 10)
 
 DELTA_PANES = f"""
 WITH {FEED},{_flagged(0)},
