@@ -8,6 +8,8 @@ rejected rows always equal the input.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from panewise.functions.timecols import floor_time
 
 RECORD_COLUMNS = ("message_id", "key", "value", "event_time", "received_at")
 INGEST_METRICS = "ingest_flow"
+_observation_ids = itertools.count()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -34,8 +37,12 @@ def with_event_time(messages: DataFrame, fallback_to_publish_time: bool = True)
 
 
 def classify(messages: DataFrame, fallback_to_publish_time: bool = True,
-             metrics_name: str = INGEST_METRICS) -> DataFrame:
-    """Every message with its body, key, value, event time and reject ``reason`` (null if accepted)."""
+             metrics_name: str | None = None) -> DataFrame:
+    """Every message with its body, key, value, event time and reject ``reason`` (null if accepted).
+
+    The ingest counters are observed under ``metrics_name``; without one, each
+    call gets its own name, so one plan may classify several inputs.
+    """
     timed = with_event_time(
         messages.withColumn("body", decode_utf8(F.col("data"))), fallback_to_publish_time
     )
@@ -52,7 +59,7 @@ def classify(messages: DataFrame, fallback_to_publish_time: bool = True,
     # Ingest counters, published with the job's metrics. Filters on the outcome are
     # not pushed below this point, so every message is parsed exactly once.
     return classified.observe(
-        metrics_name,
+        metrics_name or f"{INGEST_METRICS}_{next(_observation_ids)}",
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("reason").isNull()).alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),

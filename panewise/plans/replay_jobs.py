@@ -14,6 +14,7 @@ from panewise.functions.render import emit_minute, summary_line
 from panewise.functions.timecols import add_seconds
 from panewise.operators import aggregates, ingest, panes, replay
 from panewise.plans.ingest_jobs import feed
+from panewise.sources.sinks import write_table
 
 WINDOW_SECONDS = 60
 DECLARED_WINDOW_SECONDS = 10
@@ -39,6 +40,12 @@ def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("message_id", "key", "value", "event_time", "received_at", "window_start", "watermark")
 
 
+def write_late_records(spark: SparkSession, tables_dir: str, side_dir: str) -> DataFrame:
+    """Write the records the zero-lateness stream drops to a side table and return them."""
+    write_table(late_record_audit(spark, tables_dir), side_dir)
+    return spark.read.parquet(side_dir)
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per one-minute window: records, how many the stream drops as late, and the largest delay."""
     return flagged(spark, tables_dir).groupBy("window_start").agg(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panewise.operators import aggregates, ingest, lines, redrive
 from panewise.plans.ingest_jobs import feed
+from panewise.sources import tables
 from panewise.sources.messages import read_topic, table_path
+from panewise.sources.sinks import write_table
 
 SUMMARY_LINES = "summary_lines"
 ERROR_MESSAGES = "error_messages"
@@ -54,3 +56,57 @@ def window_summary_with_redrive(spark: SparkSession, tables_dir: str) -> DataFra
     combined = feed_records.unionByName(recovered)
     summary = aggregates.summarize(aggregates.with_window(combined, WINDOW_SECONDS))
     return summary.select("window_start", "key", "key_sum", "window_max", F.col("window_count"))
+
+
+def publish_parsed_lines(spark: SparkSession, tables_dir: str, lines_dir: str, quarantine_dir: str) -> None:
+    """Write the typed lines and, separately, the malformed lines with their raw data."""
+    topic = summary_topic(spark, tables_dir)
+    write_table(lines.typed_lines(topic), lines_dir)
+    write_table(lines.quarantined_lines(topic), quarantine_dir)
+
+
+def merge_summary_panes_into(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Upsert the published lines into the (emit_minute, key) table and return its content."""
+    tables.merge_summary_lines(spark, lines.typed_lines(summary_topic(spark, tables_dir)), table_dir)
+    return tables.read_merged_lines(spark, table_dir)
+
+
+def redrive_into(spark: SparkSession, tables_dir: str, records_dir: str, still_failing_dir: str) -> DataFrame:
+    """Append recovered dead letters to the records table once; keep the rest with today's reason.
+
+    A recovered message is appended under its original id (the error message's
+    own id when that is unknown), skipping ids the records table already holds,
+    so running the redrive again adds nothing.
+    """
+    errors = error_topic(spark, tables_dir)
+    recovered = redrive.reparse(errors).filter(F.col("reason").isNull()).select(
+        F.coalesce(F.try_element_at(F.col("attributes"), F.lit("source_message_id")), F.col("message_id"))
+        .alias("message_id"),
+        "key", "value", "event_time", F.col("publish_time").alias("received_at"),
+    )
+    present = tables.read_if_present(spark, records_dir)
+    if present is not None:
+        # Only the ids being redriven are looked up; the records table is scanned, never shuffled.
+        already = present.select("message_id").join(recovered.select("message_id"), "message_id", "left_semi")
+        recovered = recovered.join(already.distinct(), "message_id", "left_anti")
+    recovered.checkpoint().write.mode("append").parquet(records_dir)
+    write_table(redrive.still_failing(errors), still_failing_dir)
+    return spark.read.parquet(records_dir)
+
+
+def window_summary_with_redrive_into(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Recompute the windows that recovered records touch and overwrite them in the summary table.
+
+    Whole window hours are recomputed from the feed plus the recovered
+    records and replaced; every other hour of the table is left as it was.
+    """
+    summary = window_summary_with_redrive(spark, tables_dir)
+    touched = (
+        redrive.recovered(error_topic(spark, tables_dir))
+        .select(tables.window_hour(F.col("event_time")).alias("window_hour")).distinct()
+    )
+    affected = summary.withColumn("window_hour", tables.window_hour(F.col("window_start"))).join(
+        touched, "window_hour", "left_semi"
+    )
+    tables.write_summary_table(affected.drop("window_hour"), table_dir)
+    return tables.read_summary_table(spark, table_dir)

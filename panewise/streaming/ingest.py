@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators import ingest
-from panewise.sources.messages import read_feed_stream
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, _trigger
+from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, _trigger, classified_stream
 
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, records_dir: str, rejects_dir: str) -> None:
@@ -45,7 +44,7 @@ def start_load_records(spark: SparkSession, source_dir: str, records_dir: str, r
                        checkpoint_dir: str, *, files_per_batch: int | None = None,
                        trigger: dict | None = None) -> RunningJob:
     """Start the ingest stream over message files arriving in ``source_dir``."""
-    classified = ingest.classify(read_feed_stream(spark, source_dir, files_per_batch))
+    classified = classified_stream(spark, source_dir, files_per_batch)
     query = _trigger(
         classified.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/ingest")

@@ -21,9 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div, floor_time
 from panewise.operators import aggregates, ingest
-from panewise.sources.messages import read_feed_stream
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.streaming.summary import RunningJob, _trigger
+from panewise.streaming.summary import RunningJob, _trigger, classified_stream
 
 # The summary table is rewritten one hour of windows at a time.
 PARTITION_SECONDS = 3600
@@ -80,7 +79,7 @@ def start_delta_panes(spark: SparkSession, source_dir: str, panes_dir: str, stat
                       *, window_seconds: int = 60, lateness_seconds: int = 0,
                       files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that writes, per micro-batch, only what that batch adds to each window."""
-    classified = ingest.classify(read_feed_stream(spark, source_dir, files_per_batch))
+    classified = classified_stream(spark, source_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
@@ -98,6 +97,38 @@ def start_delta_panes(spark: SparkSession, source_dir: str, panes_dir: str, stat
     return RunningJob({"delta_panes": query})
 
 
+def start_late_record_audit(spark: SparkSession, source_dir: str, side_dir: str, state_dir: str,
+                            checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
+                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
+    """Start the stream that writes every record the summary drops as late, with the watermark, to a side table."""
+    classified = classified_stream(spark, source_dir, files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
+        try:
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks")
+            windowed = aggregates.with_window(records, window_seconds)
+            if mark is None:
+                late = windowed.limit(0)
+            else:
+                cut = mark - lateness_seconds * MICROS_PER_SECOND
+                late = windowed.filter(F.unix_micros("window_end") <= F.lit(cut))
+            watermark = F.timestamp_micros(F.lit(None if mark is None else cut).cast("long"))
+            write_batch_partition(
+                late.select("message_id", "key", "value", "event_time", "received_at", "window_start",
+                            watermark.alias("watermark")),
+                side_dir, batch_id,
+            )
+        finally:
+            records.unpersist()
+
+    query = _trigger(
+        classified.writeStream.option("checkpointLocation", f"{checkpoint_dir}/late_audit").foreachBatch(write),
+        trigger,
+    ).start()
+    return RunningJob({"late_audit": query})
+
+
 def merge_deltas(spark: SparkSession, deltas: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge one batch's per-(window, key) deltas into the summary table, by window hour.
 
@@ -144,7 +175,7 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str, table_dir:
                                 checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                                 files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that keeps a (window, key) summary table current, merging each batch."""
-    classified = ingest.classify(read_feed_stream(spark, source_dir, files_per_batch))
+    classified = classified_stream(spark, source_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
@@ -225,7 +256,7 @@ def start_flush_after_delay(spark: SparkSession, source_dir: str, panes_dir: str
     the group's state is released. Records Spark's watermark marks late are
     left out, as in the summary.
     """
-    records = ingest.accepted(ingest.classify(read_feed_stream(spark, source_dir, files_per_batch)))
+    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
     grouped = (
         records.withWatermark("event_time", "0 seconds")
         .select(F.window("event_time", f"{window_seconds} seconds").alias("window"), "key", "message_id",

@@ -12,8 +12,9 @@ Two streaming queries share one source:
 * ``dead_letter``: messages that cannot become records, with their reason,
   appended to the error folder by the exactly-once file sink.
 
-Both keep their progress under ``checkpoint_dir``; a new window length or
-lateness needs a fresh checkpoint folder.
+Both keep their progress under ``checkpoint_dir``. The summary's progress
+folder is named for its window length and lateness, so launching with a new
+length starts from fresh saved progress instead of clashing with old state.
 """
 
 from __future__ import annotations
@@ -55,6 +56,11 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
 
 
+def classified_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Message files arriving in ``source_dir``, classified, with the ingest counters observed per batch."""
+    return ingest.classify(read_feed_stream(spark, source_dir, files_per_batch), metrics_name=ingest.INGEST_METRICS)
+
+
 def streaming_key_aggregates(records: DataFrame, window_seconds: int, lateness_seconds: int) -> DataFrame:
     """Per (window, key) aggregate of a record stream, released once the watermark closes the window."""
     return (
@@ -89,7 +95,7 @@ def start_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, d
     60 seconds; ``{"availableNow": True}`` replays what is there and stops).
     When ``summary_dir`` is given, the typed summary rows are kept there too.
     """
-    classified = ingest.classify(read_feed_stream(spark, source_dir, files_per_batch))
+    classified = classified_stream(spark, source_dir, files_per_batch)
     records = ingest.accepted(classified).select(*ingest.RECORD_COLUMNS)
     released = streaming_key_aggregates(records, window_seconds, lateness_seconds)
 
@@ -104,7 +110,7 @@ def start_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, d
 
     summary_query = _trigger(
         released.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/summary")
+        .option("checkpointLocation", f"{checkpoint_dir}/summary-{window_seconds}s-late{lateness_seconds}s")
         .foreachBatch(publish),
         trigger,
     ).start()
@@ -122,3 +128,23 @@ def run_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, dea
                        checkpoint_dir: str, **options) -> None:
     """Entry point: start the job and run until it is stopped or fails."""
     start_window_summary(spark, source_dir, topic_dir, dead_letter_dir, checkpoint_dir, **options).wait()
+
+
+def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """The query's recent micro-batches as rows: batch id, watermark in force, rows read and dropped.
+
+    Built from Spark's own progress events (at most the last few hundred
+    batches), so it costs nothing on the data path. ``records`` and
+    ``rejected`` come from the ingest counters observed in each batch.
+    """
+    rows = []
+    for p in query.recentProgress:
+        metrics = (p.get("observedMetrics") or {}).get(ingest.INGEST_METRICS)
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators") or [])
+        watermark = (p.get("eventTime") or {}).get("watermark")
+        records = metrics["records"] if metrics is not None else None
+        rejected = metrics["rejected"] if metrics is not None else None
+        rows.append((p["batchId"], watermark, p.get("numInputRows", 0), records, rejected, dropped))
+    schema = ("batch_id long, watermark string, deliveries long, records long, rejected long, "
+              "rows_dropped_by_watermark long")
+    return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))
