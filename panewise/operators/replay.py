@@ -12,10 +12,12 @@ Evaluating that rule over a table lets backfills, audits and reports agree
 row for row with what the stream drops, without replaying the stream.
 
 Scale: the batch table holds one row per arrival minute, so it grows with the
-time span, never with message volume. The running maximum over it is computed
-in day blocks (a window per day plus a short prefix over days), so no single
-task sees the whole history, and the per-minute watermarks reach the records
-through an equi-join that adaptive execution broadcasts while it is small.
+time span, never with message volume. It is computed once per job and
+checkpointed, so its several uses do not parse the feed again. The running
+maximum over it is computed in day blocks (a window per day plus a short
+prefix over days), so no single task sees the whole history, and the
+per-minute watermarks reach the records through an equi-join that adaptive
+execution broadcasts while it is small.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from panewise.functions.timecols import add_seconds, floor_time, millis_between
 from panewise.operators.aggregates import key_aggregates, with_window
 from panewise.operators.ingest import with_arrival_minute
+from panewise.session import materialize_small
 
 BLOCK_SECONDS = 86_400
 
@@ -43,6 +46,11 @@ def arrival_batches(classified: DataFrame) -> DataFrame:
     )
 
 
+def batch_table(classified: DataFrame) -> DataFrame:
+    """``arrival_batches``, computed once and checkpointed: every later use reads the small table."""
+    return materialize_small(arrival_batches(classified))
+
+
 def batch_watermarks(batches: DataFrame, lateness_seconds: int = 0) -> DataFrame:
     """Adds ``watermark``: the largest event time two or more batches earlier, minus lateness."""
     m = F.col("batch_max_event_time")
@@ -76,9 +84,11 @@ def batch_watermarks(batches: DataFrame, lateness_seconds: int = 0) -> DataFrame
     )
 
 
-def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60) -> DataFrame:
+def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60,
+              batches: DataFrame | None = None) -> DataFrame:
     """Accepted records with ``batch_minute``, window bounds, ``watermark`` and ``late``."""
-    marks = batch_watermarks(arrival_batches(classified), lateness_seconds).select("batch_minute", "watermark")
+    batches = batches if batches is not None else batch_table(classified)
+    marks = batch_watermarks(batches, lateness_seconds).select("batch_minute", "watermark")
     recs = with_window(
         with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds
     )
@@ -89,14 +99,16 @@ def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds:
 
 
 def flag_late_groups(classified: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60,
-                     by_key: bool = True) -> DataFrame:
+                     by_key: bool = True, batches: DataFrame | None = None) -> DataFrame:
     """Accepted records pre-aggregated per arrival batch, window (and key), with ``watermark`` and ``late``.
 
     Lateness depends only on a record's batch and window, so summaries can
     aggregate first and attach watermarks to far fewer rows than there are
-    records: ``key_sum``, ``key_max`` and ``key_count`` per group.
+    records: ``key_sum``, ``key_max`` and ``key_count`` per group. ``batches``
+    may pass in the ``batch_table`` of ``classified`` to share it.
     """
-    marks = batch_watermarks(arrival_batches(classified), lateness_seconds).select("batch_minute", "watermark")
+    batches = batches if batches is not None else batch_table(classified)
+    marks = batch_watermarks(batches, lateness_seconds).select("batch_minute", "watermark")
     recs = with_window(with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds)
     if by_key:
         groups = key_aggregates(recs, ("batch_minute", "window_start"))
@@ -120,6 +132,6 @@ def delay_millis() -> Column:
     return millis_between(F.col("received_at"), F.col("event_time"))
 
 
-def last_event_time(classified: DataFrame) -> Column:
-    """Largest accepted event time of the whole stream, as a scalar subquery."""
-    return classified.filter(F.col("reason").isNull()).agg(F.max("event_time")).scalar()
+def last_event_time(batches: DataFrame) -> Column:
+    """Largest accepted event time of the whole stream, as a scalar subquery over ``arrival_batches``."""
+    return batches.agg(F.max("batch_max_event_time")).scalar()

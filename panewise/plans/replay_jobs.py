@@ -84,9 +84,10 @@ def lateness_sweep(spark: SparkSession, tables_dir: str,
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival batch: records, the watermark in force, and records dropped as late."""
     classified = ingest.classify(feed(spark, tables_dir))
-    marks = replay.batch_watermarks(replay.arrival_batches(classified), 0)
+    batches = replay.batch_table(classified)
+    marks = replay.batch_watermarks(batches, 0)
     late = (
-        replay.flag_late_groups(classified, 0, WINDOW_SECONDS, by_key=False)
+        replay.flag_late_groups(classified, 0, WINDOW_SECONDS, by_key=False, batches=batches)
         .groupBy("batch_minute")
         .agg(F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late_records"))
     )
@@ -96,16 +97,19 @@ def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def on_time_groups(classified: DataFrame, lateness_seconds: int, window_seconds: int) -> DataFrame:
+def on_time_groups(classified: DataFrame, lateness_seconds: int, window_seconds: int,
+                   batches: DataFrame | None = None) -> DataFrame:
     """Per arrival batch, window and key: aggregates of the records the stream keeps."""
-    return replay.flag_late_groups(classified, lateness_seconds, window_seconds).filter(~F.col("late"))
+    groups = replay.flag_late_groups(classified, lateness_seconds, window_seconds, batches=batches)
+    return groups.filter(~F.col("late"))
 
 
 def closed_summary(classified: DataFrame, lateness_seconds: int, window_seconds: int) -> DataFrame:
     """Summary of on-time records for windows the stream has closed by its end."""
-    per_key = aggregates.rollup(on_time_groups(classified, lateness_seconds, window_seconds), ("window_start",))
-    summary = aggregates.attach_stats(per_key)
-    closes_by = add_seconds(replay.last_event_time(classified), -lateness_seconds)
+    batches = replay.batch_table(classified)
+    on_time = on_time_groups(classified, lateness_seconds, window_seconds, batches)
+    summary = aggregates.attach_stats(aggregates.rollup(on_time, ("window_start",)))
+    closes_by = add_seconds(replay.last_event_time(batches), -lateness_seconds)
     end = add_seconds(F.col("window_start"), window_seconds)
     return summary.filter(end <= closes_by).withColumn("window_end", end)
 

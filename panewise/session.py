@@ -52,3 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/panewise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize_small(df):
+    """Compute a small intermediate table once and cut its lineage into the shared checkpoint folder.
+
+    Used for tables whose size follows the time span, not the data volume
+    (one row per arrival minute), that several branches of one job read: the
+    feed is then parsed once for them instead of once per branch. Without a
+    checkpoint folder the table is left lazy (correct, only slower).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
