@@ -59,3 +59,37 @@ def delay_quantiles_by_hour(records: DataFrame) -> DataFrame:
             F.get("q", 0).alias("p50_ms"), F.get("q", 1).alias("p90_ms"), F.get("q", 2).alias("p99_ms"),
         )
     )
+
+
+def redeliveries_by_hour(messages: DataFrame) -> DataFrame:
+    """Per publish hour: deliveries, distinct message ids, repeats and the highest delivery attempt.
+
+    Copies of a message share its publish time, so each id falls in one hour.
+    """
+    return (
+        messages.groupBy(floor_time(F.col("publish_time"), HOUR).alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("message_id").alias("messages"),
+            F.max("delivery_attempt").alias("max_attempt"),
+        )
+        .withColumn("repeats", F.col("deliveries") - F.col("messages"))
+        .select("hour_start", "deliveries", "messages", "repeats", "max_attempt")
+    )
+
+
+def hot_key_share(per_key: DataFrame) -> DataFrame:
+    """Per window: records, keys, and the key with the most records (ties: smallest key) with its share.
+
+    Takes per-(window, key) counts, so a hot key is counted map-side first.
+    """
+    return (
+        per_key.groupBy("window_start")
+        .agg(
+            F.sum("key_count").alias("records"),
+            F.count(F.lit(1)).alias("keys"),
+            F.min_by("key", F.struct(-F.col("key_count"), F.col("key"))).alias("top_key"),
+            F.max("key_count").alias("top_key_records"),
+        )
+        .withColumn("top_key_share", F.col("top_key_records") / F.col("records"))
+    )

@@ -97,3 +97,12 @@ def event_time_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour: records and approximate p50/p90/p99 of received minus event time."""
     return monitoring.delay_quantiles_by_hour(ingest.records(feed(spark, tables_dir)))
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish hour: how many deliveries were repeats of an earlier delivery of the same message.
+
+    Repeats count again in every summary, so this sizes how much redelivery
+    inflates window counts and sums.
+    """
+    return monitoring.redeliveries_by_hour(feed(spark, tables_dir))

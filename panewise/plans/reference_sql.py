@@ -459,3 +459,20 @@ combined AS (
   SELECT key, value, {_floor('event_us', 60_000_000)} AS w_us FROM error_part),{_summary('combined')}
 SELECT {_ts('w_us')} AS window_start, key, key_sum, window_max, window_count FROM summary
 """
+
+REDELIVERY_REPORT = f"""
+SELECT {_ts(_floor('epoch_us(publish_time)', 3_600_000_000))} AS hour_start, count(*) AS deliveries,
+       count(DISTINCT message_id) AS messages, count(*) - count(DISTINCT message_id) AS repeats,
+       max(delivery_attempt) AS max_attempt
+FROM feed_messages GROUP BY 1
+"""
+
+HOT_KEY_SHARE = f"""
+WITH {FEED},{_records()},
+k AS (SELECT w_us, key, count(*) AS c FROM recs GROUP BY w_us, key),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY w_us ORDER BY c DESC, key ASC) AS r FROM k),
+g AS (SELECT w_us, sum(c) AS records, count(*) AS keys FROM k GROUP BY w_us)
+SELECT {_ts('w_us')} AS window_start, CAST(records AS BIGINT) AS records, keys, key AS top_key,
+       c AS top_key_records, c / records AS top_key_share
+FROM g JOIN ranked USING (w_us) WHERE r = 1
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.render import emit_minute, summary_line
-from panewise.operators import aggregates, ingest, panes
+from panewise.operators import aggregates, ingest, monitoring, panes
 from panewise.plans.ingest_jobs import feed
 from panewise.session import fresh_output_dir
 from panewise.sources.sinks import read_table, write_topic
@@ -120,3 +120,9 @@ def cap_panes_per_key(spark: SparkSession, tables_dir: str, limit: int = ELEMENT
     """Each window and key cut into panes of at most ``limit`` records."""
     windowed = aggregates.with_window(records(spark, tables_dir), WINDOW_SECONDS)
     return panes.cap_panes_per_key(windowed, limit).select("window_start", "key", "pane", "key_sum", "records")
+
+
+def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per one-minute window: the dominant key and its share of the window's records, to watch skew."""
+    per_key = aggregates.key_aggregates(aggregates.with_window(records(spark, tables_dir), WINDOW_SECONDS))
+    return monitoring.hot_key_share(per_key)

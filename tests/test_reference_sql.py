@@ -16,6 +16,7 @@ JOBS = {
     "observe_flow": (ingest_jobs.observe_flow, reference_sql.OBSERVE_FLOW),
     "reject_reason_counts": (ingest_jobs.reject_reason_counts, reference_sql.REJECT_REASON_COUNTS),
     "event_time_source_mix": (ingest_jobs.event_time_source_mix, reference_sql.EVENT_TIME_SOURCE_MIX),
+    "redelivery_report": (ingest_jobs.redelivery_report, reference_sql.REDELIVERY_REPORT),
     "tumbling_window": (summary_jobs.tumbling_window, reference_sql.TUMBLING_WINDOW),
     "project_values": (summary_jobs.project_values, reference_sql.PROJECT_VALUES),
     "sum_per_key": (summary_jobs.sum_per_key, reference_sql.SUM_PER_KEY),
@@ -31,6 +32,7 @@ JOBS = {
     "write_messages": (summary_jobs.write_messages, reference_sql.WRITE_MESSAGES),
     "cap_panes": (summary_jobs.cap_panes, reference_sql.CAP_PANES),
     "cap_panes_per_key": (summary_jobs.cap_panes_per_key, reference_sql.CAP_PANES_PER_KEY),
+    "hot_key_share": (summary_jobs.hot_key_share, reference_sql.HOT_KEY_SHARE),
     "drop_late": (replay_jobs.drop_late, reference_sql.DROP_LATE),
     "late_record_audit": (replay_jobs.late_record_audit, reference_sql.LATE_RECORD_AUDIT),
     "late_arrival_report": (replay_jobs.late_arrival_report, reference_sql.LATE_ARRIVAL_REPORT),
