@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panewise.operators import ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, _trigger, classified_stream
+from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, apply_trigger, classified_stream
 
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, records_dir: str, rejects_dir: str) -> None:
@@ -45,7 +45,7 @@ def start_load_records(spark: SparkSession, source_dir: str, records_dir: str, r
                        trigger: dict | None = None) -> RunningJob:
     """Start the ingest stream over message files arriving in ``source_dir``."""
     classified = classified_stream(spark, source_dir, files_per_batch)
-    query = _trigger(
+    query = apply_trigger(
         classified.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/ingest")
         .foreachBatch(lambda batch, batch_id: write_ingest_batch(batch, batch_id, records_dir, rejects_dir)),

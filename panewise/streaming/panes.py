@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.streaming.summary import RunningJob, _trigger, classified_stream
+from panewise.streaming.summary import RunningJob, apply_trigger, classified_stream
 
 # The summary table is rewritten one hour of windows at a time.
 PARTITION_SECONDS = 3600
@@ -90,7 +90,7 @@ def start_delta_panes(spark: SparkSession, source_dir: str, panes_dir: str, stat
         finally:
             records.unpersist()
 
-    query = _trigger(
+    query = apply_trigger(
         classified.writeStream.option("checkpointLocation", f"{checkpoint_dir}/delta_panes").foreachBatch(write),
         trigger,
     ).start()
@@ -122,7 +122,7 @@ def start_late_record_audit(spark: SparkSession, source_dir: str, side_dir: str,
         finally:
             records.unpersist()
 
-    query = _trigger(
+    query = apply_trigger(
         classified.writeStream.option("checkpointLocation", f"{checkpoint_dir}/late_audit").foreachBatch(write),
         trigger,
     ).start()
@@ -186,7 +186,7 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str, table_dir:
         finally:
             records.unpersist()
 
-    query = _trigger(
+    query = apply_trigger(
         classified.writeStream.option("checkpointLocation", f"{checkpoint_dir}/upsert").foreachBatch(write),
         trigger,
     ).start()
@@ -275,7 +275,7 @@ def start_flush_after_delay(spark: SparkSession, source_dir: str, panes_dir: str
         F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
         F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records",
     )
-    query = _trigger(
+    query = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/flush").option("path", panes_dir),
         trigger,

@@ -52,7 +52,8 @@ class RunningJob:
             query.stop()
 
 
-def _trigger(writer, trigger: dict | None):
+def apply_trigger(writer, trigger: dict | None):
+    """``DataStreamWriter.trigger`` keywords; by default one micro-batch a minute, the window length."""
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
 
 
@@ -108,14 +109,14 @@ def start_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, d
         finally:
             rows.unpersist()
 
-    summary_query = _trigger(
+    summary_query = apply_trigger(
         released.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/summary-{window_seconds}s-late{lateness_seconds}s")
         .foreachBatch(publish),
         trigger,
     ).start()
     dead_letters = ingest.rejected(classified).select(*REJECT_COLUMNS)
-    dead_letter_query = _trigger(
+    dead_letter_query = apply_trigger(
         dead_letters.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/dead_letter")
         .option("path", dead_letter_dir),
