@@ -9,6 +9,7 @@ columns a job selects are read from Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMA = T.StructType([
@@ -53,3 +54,36 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """An output or error topic stored as messages (summary lines, dead letters)."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records (batch or stream) as message rows.
+
+    The record value is the body, headers become attributes (first value per key),
+    the broker timestamp is the publish time, and ``topic/partition/offset``
+    is the message id. Kafka does not record a separate receive time, so the
+    broker timestamp stands in for it.
+    """
+    entries = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
+    keys = F.transform(entries, lambda h: h["key"])
+    # Headers may repeat a key; the first one counts, as a map holds one value per key.
+    first = F.filter(entries, lambda h, i: ~F.array_contains(F.slice(keys, 1, i), h["key"]))
+    headers = F.map_from_entries(F.transform(
+        first,
+        lambda h: F.struct(h["key"].alias("key"), F.make_valid_utf8(h["value"].cast("string")).alias("value")),
+    ))
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+        .alias("message_id"),
+        F.col("value").alias("data"),
+        headers.alias("attributes"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+        F.col("timestamp").alias("received_at"),
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Outgoing messages (``data``) as Kafka records: no key, no headers."""
+    return messages.select(F.col("data").alias("value"))
