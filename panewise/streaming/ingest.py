@@ -40,7 +40,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, records_dir: str, reject
         raise ValueError(f"batch {batch_id}: {totals['input']} deliveries read, {written} rows written")
 
 
-def start_load_records(spark: SparkSession, source_dir: str, records_dir: str, rejects_dir: str,
+def start_load_records(spark: SparkSession, source_dir: str | DataFrame, records_dir: str, rejects_dir: str,
                        checkpoint_dir: str, *, files_per_batch: int | None = None,
                        trigger: dict | None = None) -> RunningJob:
     """Start the ingest stream over message files arriving in ``source_dir``."""

@@ -75,7 +75,8 @@ def batch_deltas(on_time: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def start_delta_panes(spark: SparkSession, source_dir: str, panes_dir: str, state_dir: str, checkpoint_dir: str,
+def start_delta_panes(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, state_dir: str,
+                      checkpoint_dir: str,
                       *, window_seconds: int = 60, lateness_seconds: int = 0,
                       files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that writes, per micro-batch, only what that batch adds to each window."""
@@ -97,7 +98,7 @@ def start_delta_panes(spark: SparkSession, source_dir: str, panes_dir: str, stat
     return RunningJob({"delta_panes": query})
 
 
-def start_late_record_audit(spark: SparkSession, source_dir: str, side_dir: str, state_dir: str,
+def start_late_record_audit(spark: SparkSession, source_dir: str | DataFrame, side_dir: str, state_dir: str,
                             checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                             files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that writes every record the summary drops as late, with the watermark, to a side table."""
@@ -171,7 +172,8 @@ def merge_deltas(spark: SparkSession, deltas: DataFrame, table_dir: str, batch_i
     )
 
 
-def start_upsert_window_summary(spark: SparkSession, source_dir: str, table_dir: str, state_dir: str,
+def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame, table_dir: str,
+                                state_dir: str,
                                 checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                                 files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that keeps a (window, key) summary table current, merging each batch."""
@@ -246,7 +248,7 @@ def _flush_step(delay_us: int):
     return step
 
 
-def start_flush_after_delay(spark: SparkSession, source_dir: str, panes_dir: str, checkpoint_dir: str,
+def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
                             *, delay_seconds: int = 60, window_seconds: int = 60,
                             files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that emits a window and key's partial sum per pane of ``delay_seconds``.

@@ -57,9 +57,15 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
 
 
-def classified_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Message files arriving in ``source_dir``, classified, with the ingest counters observed per batch."""
-    return ingest.classify(read_feed_stream(spark, source_dir, files_per_batch), metrics_name=ingest.INGEST_METRICS)
+def classified_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    """The message stream, classified, with the ingest counters observed per micro-batch.
+
+    ``source`` is either a folder that receives message files, or any
+    streaming DataFrame of message rows (for example ``sources.messages.from_kafka``
+    over a Kafka stream).
+    """
+    messages = source if isinstance(source, DataFrame) else read_feed_stream(spark, source, files_per_batch)
+    return ingest.classify(messages, metrics_name=ingest.INGEST_METRICS)
 
 
 def streaming_key_aggregates(records: DataFrame, window_seconds: int, lateness_seconds: int) -> DataFrame:
@@ -86,11 +92,11 @@ def closed_window_rows(released: DataFrame, clock: Column | None = None) -> Data
     return summary.withColumn("line", line)
 
 
-def start_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, dead_letter_dir: str,
+def start_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic_dir: str, dead_letter_dir: str,
                          checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                          files_per_batch: int | None = None, trigger: dict | None = None,
                          summary_dir: str | None = None) -> RunningJob:
-    """Start the live summary over message files arriving in ``source_dir``.
+    """Start the live summary over message files arriving in ``source_dir`` (or a message stream).
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords (default: every
     60 seconds; ``{"availableNow": True}`` replays what is there and stops).
@@ -125,7 +131,7 @@ def start_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, d
     return RunningJob({"summary": summary_query, "dead_letter": dead_letter_query})
 
 
-def run_window_summary(spark: SparkSession, source_dir: str, topic_dir: str, dead_letter_dir: str,
+def run_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic_dir: str, dead_letter_dir: str,
                        checkpoint_dir: str, **options) -> None:
     """Entry point: start the job and run until it is stopped or fails."""
     start_window_summary(spark, source_dir, topic_dir, dead_letter_dir, checkpoint_dir, **options).wait()
