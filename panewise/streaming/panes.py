@@ -217,8 +217,15 @@ FLUSH_STATE = T.StructType([
 ])
 
 
-def _flush_step(delay_us: int):
-    """Per (window, key) state machine: the open pane's index, opening time, sum and size."""
+def _pane_step(opens_new_pane):
+    """Per (window, key) state machine over records in arrival order.
+
+    State is the open pane only: its index, opening time, sum and size.
+    ``opens_new_pane(opened_us, count, arrived_us)`` says whether a record
+    starts the next pane. A pane is published when the next one opens, and the
+    last one when the watermark passes the window's end, which also releases
+    the group's state.
+    """
     def step(group_key, frames, state: GroupState):
         key = group_key[1]
         out = []
@@ -234,31 +241,20 @@ def _flush_step(delay_us: int):
             else:
                 pane, opened, total, count = -1, None, 0, 0
             for t, v in zip(pdf["arrived_us"].to_numpy(np.int64), pdf["value"].to_numpy(np.int64)):
-                if opened is not None and t < opened + delay_us:
+                if opened is not None and not opens_new_pane(opened, count, int(t)):
                     total, count = total + int(v), count + 1
                     continue
                 if opened is not None:
                     out.append((window_us, key, pane, opened, total, count))
                 pane, opened, total, count = pane + 1, int(t), int(v), 1
             state.update((window_us, window_end_us, pane, opened, total, count))
-            # Release the group once the watermark passes the window's end.
             state.setTimeoutTimestamp(max(window_end_us // 1000, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in FLUSH_OUTPUT.fields])
     return step
 
 
-def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
-                            *, delay_seconds: int = 60, window_seconds: int = 60,
-                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
-    """Start the stream that emits a window and key's partial sum per pane of ``delay_seconds``.
-
-    ``received_at`` is the pane clock. A pane is published when the next
-    record opens another pane, or when the watermark closes its window; then
-    the group's state is released. Records Spark's watermark marks late are
-    left out, as in the summary.
-    """
-    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
+def _stateful_panes(records: DataFrame, window_seconds: int, opens_new_pane) -> DataFrame:
     grouped = (
         records.withWatermark("event_time", "0 seconds")
         .select(F.window("event_time", f"{window_seconds} seconds").alias("window"), "key", "message_id",
@@ -270,16 +266,48 @@ def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, pa
         )
         .groupBy("window", "key")
     )
-    panes = grouped.applyInPandasWithState(
-        _flush_step(delay_seconds * MICROS_PER_SECOND), FLUSH_OUTPUT, FLUSH_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+    return grouped.applyInPandasWithState(
+        _pane_step(opens_new_pane), FLUSH_OUTPUT, FLUSH_STATE, "append", GroupStateTimeout.EventTimeTimeout,
     ).select(
         F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
         F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records",
     )
+
+
+def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
+                            *, delay_seconds: int = 60, window_seconds: int = 60,
+                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
+    """Start the stream that emits a window and key's partial sum per pane of ``delay_seconds``.
+
+    ``received_at`` is the pane clock: a record at least ``delay_seconds``
+    after its pane opened starts the next pane. Records Spark's watermark
+    marks late are left out, as in the summary.
+    """
+    delay_us = delay_seconds * MICROS_PER_SECOND
+    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
+    panes = _stateful_panes(records, window_seconds, lambda opened, count, t: t >= opened + delay_us)
     query = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/flush").option("path", panes_dir),
         trigger,
     ).start()
     return RunningJob({"flush": query})
+
+
+def start_cap_panes_per_key(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
+                            *, limit: int = 1000, window_seconds: int = 60,
+                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
+    """Start the stream that cuts each window and key into panes of at most ``limit`` records, in arrival order.
+
+    A full pane is published as soon as the next record arrives; the last,
+    partial pane when the window closes. No record is dropped, and a hot key
+    never holds more than one open pane in state.
+    """
+    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
+    panes = _stateful_panes(records, window_seconds, lambda opened, count, t: count >= limit)
+    query = apply_trigger(
+        panes.writeStream.outputMode("append").format("parquet")
+        .option("checkpointLocation", f"{checkpoint_dir}/cap_panes").option("path", panes_dir),
+        trigger,
+    ).start()
+    return RunningJob({"cap_panes": query})

@@ -71,3 +71,25 @@ def test_live_flush_panes_equal_model(spark, scratch_dir):
     last = classified.filter("reason is null").agg(F.max("event_time")).first()[0]
     closed = [r for r in model if r[0] + dt.timedelta(minutes=1) <= last]
     assert got == closed
+
+
+def test_live_capped_panes_lose_nothing(spark, scratch_dir):
+    rows = feed_rows(seed=29, minutes=15)
+    write_minute_files(rows, f"{scratch_dir}/in")
+    panes_stream.start_cap_panes_per_key(
+        spark, f"{scratch_dir}/in", f"{scratch_dir}/panes", f"{scratch_dir}/chk", limit=3,
+        files_per_batch=1, trigger=REPLAY,
+    ).wait()
+    got = spark.read.parquet(f"{scratch_dir}/panes")
+    assert got.filter("records > 3").count() == 0
+    totals = rows_of(got.groupBy("window_start", "key").agg(F.sum("key_sum"), F.sum("records")),
+                     ["window_start", "key", "sum(key_sum)", "sum(records)"])
+    classified = ingest.classify(spark.createDataFrame(rows, FEED_SCHEMA))
+    last = classified.filter("reason is null").agg(F.max("event_time")).first()[0]
+    kept = replay.flag_late(classified).filter(~F.col("late")).filter(F.col("window_end") <= F.lit(last))
+    sums = kept.groupBy("window_start", "key").agg(F.sum("value").cast("long").alias("s"), F.count("*").alias("n"))
+    expected = rows_of(sums, ["window_start", "key", "s", "n"])
+    assert totals == expected
+    # In arrival order, every pane but a group's last is full.
+    per_group = got.groupBy("window_start", "key").agg(F.max("pane_index").alias("last"))
+    assert got.join(per_group, ["window_start", "key"]).filter("pane_index < last and records <> 3").count() == 0
