@@ -52,6 +52,8 @@ def load_records(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     out = output_dir or fresh_output_dir(spark, "load_records")
     messages = feed(spark, tables_dir)
+    # Each table re-reads and re-parses the feed: measured cheaper than caching the
+    # classified feed, which is as large as the input.
     classified = ingest.classify(messages)
     write_table(ingest.accepted(classified).select(*ingest.RECORD_COLUMNS), f"{out}/records")
     write_table(
