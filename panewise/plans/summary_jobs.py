@@ -13,6 +13,7 @@ from panewise.functions.render import emit_minute, summary_line
 from panewise.operators import aggregates, ingest, monitoring, panes
 from panewise.plans.ingest_jobs import feed
 from panewise.session import fresh_output_dir
+from panewise.sources import tables
 from panewise.sources.sinks import read_table, write_topic
 
 WINDOW_SECONDS = 60
@@ -66,6 +67,12 @@ def window_summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.window_summary(records(spark, tables_dir), WINDOW_SECONDS)
 
 
+def window_summary_backfill_into(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Write the backfill summary to the summary table (replacing the window hours it covers) and read it."""
+    tables.write_summary_table(window_summary_backfill(spark, tables_dir), table_dir)
+    return tables.read_summary_table(spark, table_dir)
+
+
 def sized_window(spark: SparkSession, tables_dir: str, seconds: int = DECLARED_WINDOW_SECONDS) -> DataFrame:
     """The backfill summary with the window length chosen at launch (10 s by default)."""
     return aggregates.window_summary(records(spark, tables_dir), seconds)

@@ -45,7 +45,8 @@ def test_redrive_appends_once_and_overwrites_only_touched_windows(spark, sf001,
     assert spark.read.parquet(records).count() == after_once
     assert before < after_once <= before + recovered
     summary = f"{scratch_dir}/summary"
-    tables.write_summary_table(summary_jobs.window_summary_backfill(spark, sf001), summary)
+    backfill = summary_jobs.window_summary_backfill_into(spark, sf001, summary)
+    assert rows_of(backfill) == rows_of(summary_jobs.window_summary_backfill(spark, sf001).drop("window_end"))
     got = topic_jobs.window_summary_with_redrive_into(spark, sf001, summary)
     assert rows_of(got) == rows_of(topic_jobs.window_summary_with_redrive(spark, sf001))
 
