@@ -8,6 +8,7 @@ they never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,15 @@ def build_session(master: str | None = None, app_name: str = "panewise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
-    A folder set later with ``SparkContext.setCheckpointDir`` also counts.
+    A folder set later with ``SparkContext.setCheckpointDir`` also counts. A
+    local session (one machine, no cluster) without one gets a scratch folder;
+    on a cluster the setting is required, since executors must all reach it.
     """
     sc = spark.sparkContext
     value = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panewise-local-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; pass an output folder explicitly or set it on the session"
@@ -67,6 +73,8 @@ def materialize_small(df):
     feed is then parsed once for them instead of once per branch. Without a
     checkpoint folder the table is left lazy (correct, only slower).
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
