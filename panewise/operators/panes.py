@@ -134,7 +134,8 @@ def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
     ws = pdf["window_us"].to_numpy(dtype=np.int64)
     key = pdf["key"].to_numpy(dtype=object)
     t = pdf["arrived_us"].to_numpy(dtype=np.int64)
-    v = pdf["value"].to_numpy(dtype=np.int64)
+    v = pdf["sum_at"].to_numpy(dtype=np.int64)
+    c = pdf["n_at"].to_numpy(dtype=np.int64)
     n = len(t)
     new_group = np.ones(n, dtype=bool)
     new_group[1:] = (ws[1:] != ws[:-1]) | (key[1:] != key[:-1])
@@ -166,13 +167,13 @@ def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
     out = []
     head = int(opens[0]) if opens.size else n
     if seeded:
-        carry = {**carry, "sum": carry["sum"] + int(v[:head].sum()), "n": carry["n"] + head}
+        carry = {**carry, "sum": carry["sum"] + int(v[:head].sum()), "n": carry["n"] + int(c[:head].sum())}
     if carry is not None and (opens.size or not seeded):
         out.append(_carry_frame(carry))
         carry = None
     if opens.size:
         sums = np.add.reduceat(v, opens)
-        counts = np.diff(np.append(opens, n))
+        counts = np.add.reduceat(c, opens)
         og = gid[opens]
         idx = np.arange(opens.size)
         group_first = np.maximum.accumulate(np.where(np.r_[True, og[1:] != og[:-1]], idx, 0))
@@ -209,17 +210,22 @@ def flush_panes(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
     not yet in a pane and takes every record that arrives before the opening
     time plus the delay; the next record after that opens the next pane.
 
-    Plan: one shuffle puts each window and key in one partition, sorted by
-    arrival; a vectorised pass walks the openings of all groups in an Arrow
-    batch at once (one binary search per pane) and carries only the open
-    pane's running totals to the next batch, so memory stays bounded however
-    many records a hot key brings.
+    Plan: one shuffle puts each window and key in one partition; records that
+    arrived at the same instant always share a pane, so they are summed there
+    first (no further shuffle), and the instants are sorted by arrival. A
+    vectorised pass walks the openings of all groups in an Arrow batch at once
+    (one binary search per pane) and carries only the open pane's running
+    totals to the next batch, so memory stays bounded however many records a
+    hot key brings.
     """
     rows = on_time.select(
         F.unix_micros("window_start").alias("window_us"), "key",
         F.unix_micros("received_at").alias("arrived_us"), F.col("value").cast("long").alias("value"),
     )
-    ordered = rows.repartition("window_us", "key").sortWithinPartitions("window_us", "key", "arrived_us")
+    per_instant = rows.repartition("window_us", "key").groupBy("window_us", "key", "arrived_us").agg(
+        F.sum("value").alias("sum_at"), F.count(F.lit(1)).alias("n_at"),
+    )
+    ordered = per_instant.sortWithinPartitions("window_us", "key", "arrived_us")
     panes = ordered.mapInPandas(_walk_partition(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA)
     return panes.select(
         F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
