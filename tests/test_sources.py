@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import re
 
@@ -64,3 +65,14 @@ def test_body_rules_match_python_on_generated_bodies(spark):
     }
     for i, body in enumerate(bodies):
         assert got[i] == python_reason(body), repr(body)
+
+
+def test_command_line_lists_batch_jobs_and_runs_one(spark, scratch_dir):
+    from panewise.cli import batch_jobs, main
+
+    jobs = batch_jobs()
+    assert {"window_summary", "parse_key_value", "flush_after_delay", "merge_summary_panes"} <= set(jobs)
+    assert "feed" not in jobs
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["batch", "window_count", tables, f"{scratch_dir}/out"])
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == jobs["window_count"](spark, tables).count()
