@@ -8,7 +8,6 @@ from test_streaming import feed_rows
 
 from panewise.operators import ingest, replay
 from panewise.plans import ingest_jobs, replay_jobs, summary_jobs, topic_jobs
-from panewise.sources import tables
 from panewise.sources.messages import FEED_SCHEMA
 from panewise.streaming import panes as panes_stream
 from panewise.streaming import summary as summary_stream
