@@ -47,8 +47,17 @@ def arrival_batches(classified: DataFrame) -> DataFrame:
 
 
 def batch_table(classified: DataFrame) -> DataFrame:
-    """``arrival_batches``, computed once and checkpointed: every later use reads the small table."""
-    return materialize_small(arrival_batches(classified))
+    """Per arrival minute: records, largest event time and the zero-lateness ``watermark``.
+
+    Computed once and checkpointed, so every later use reads this small table;
+    a lateness ``L`` is the same watermark minus ``L``.
+    """
+    return materialize_small(batch_watermarks(arrival_batches(classified), 0))
+
+
+def marks_for(batches: DataFrame, lateness_seconds: int) -> DataFrame:
+    """``batch_minute`` and the watermark in force for a given lateness, from ``batch_table``."""
+    return batches.select("batch_minute", add_seconds(F.col("watermark"), -lateness_seconds).alias("watermark"))
 
 
 def batch_watermarks(batches: DataFrame, lateness_seconds: int = 0) -> DataFrame:
@@ -88,7 +97,7 @@ def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds:
               batches: DataFrame | None = None) -> DataFrame:
     """Accepted records with ``batch_minute``, window bounds, ``watermark`` and ``late``."""
     batches = batches if batches is not None else batch_table(classified)
-    marks = batch_watermarks(batches, lateness_seconds).select("batch_minute", "watermark")
+    marks = marks_for(batches, lateness_seconds)
     recs = with_window(
         with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds
     )
@@ -108,7 +117,7 @@ def flag_late_groups(classified: DataFrame, lateness_seconds: int = 0, window_se
     may pass in the ``batch_table`` of ``classified`` to share it.
     """
     batches = batches if batches is not None else batch_table(classified)
-    marks = batch_watermarks(batches, lateness_seconds).select("batch_minute", "watermark")
+    marks = marks_for(batches, lateness_seconds)
     recs = with_window(with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds)
     if by_key:
         groups = key_aggregates(recs, ("batch_minute", "window_start"))
@@ -133,5 +142,5 @@ def delay_millis() -> Column:
 
 
 def last_event_time(batches: DataFrame) -> Column:
-    """Largest accepted event time of the whole stream, as a scalar subquery over ``arrival_batches``."""
+    """Largest accepted event time of the whole stream, as a scalar subquery over ``batch_table``."""
     return batches.agg(F.max("batch_max_event_time")).scalar()

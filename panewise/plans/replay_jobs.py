@@ -85,13 +85,12 @@ def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival batch: records, the watermark in force, and records dropped as late."""
     classified = ingest.classify(feed(spark, tables_dir))
     batches = replay.batch_table(classified)
-    marks = replay.batch_watermarks(batches, 0)
     late = (
         replay.flag_late_groups(classified, 0, WINDOW_SECONDS, by_key=False, batches=batches)
         .groupBy("batch_minute")
         .agg(F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late_records"))
     )
-    return marks.join(late, "batch_minute", "left").select(
+    return batches.join(late, "batch_minute", "left").select(
         "batch_minute", "records", "watermark",
         F.coalesce(F.col("late_records"), F.lit(0)).cast("long").alias("late_records"),
     )
