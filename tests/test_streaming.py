@@ -94,3 +94,25 @@ def test_live_ingest_tables_survive_restart(spark, scratch_dir):
     rejects = spark.read.parquet(f"{scratch_dir}/rejects")
     assert rejects.count() + len(got) == len(rows)
     assert sorted(r.reason for r in rejects.collect()) == sorted(r.reason for r in ingest.rejects(feed).collect())
+
+
+def test_replayed_batch_after_crash_publishes_no_duplicates(spark, scratch_dir):
+    """A crash after a batch wrote its lines but before Spark committed it must not repeat them."""
+    import os
+
+    rows = feed_rows(seed=31)
+    write_minute_files(rows, f"{scratch_dir}/in")
+    out = f"{scratch_dir}/out"
+    args = (spark, f"{scratch_dir}/in", f"{out}/topic", f"{out}/dead", f"{out}/chk")
+    summary_stream.start_window_summary(*args, files_per_batch=1, trigger=REPLAY).wait()
+    first = published(spark, f"{out}/topic")
+    commits = f"{out}/chk/summary-60s-late0s/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Forget the commit of the last batch (in this test's own scratch folder), as a crash would.
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    summary_stream.start_window_summary(*args, files_per_batch=1, trigger=REPLAY).wait()
+    replayed = spark.read.parquet(f"{out}/topic").filter(F.col("batch_id") == last).count()
+    assert replayed > 0  # the replayed batch did publish lines, and published them once
+    assert published(spark, f"{out}/topic") == first == model(spark, rows, 0)
