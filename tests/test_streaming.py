@@ -116,3 +116,23 @@ def test_replayed_batch_after_crash_publishes_no_duplicates(spark, scratch_dir):
     replayed = spark.read.parquet(f"{out}/topic").filter(F.col("batch_id") == last).count()
     assert replayed > 0  # the replayed batch did publish lines, and published them once
     assert published(spark, f"{out}/topic") == first == model(spark, rows, 0)
+
+
+def test_ingest_batch_replayed_after_crash_writes_once(spark, scratch_dir):
+    import os
+
+    rows = feed_rows(seed=37)
+    write_minute_files(rows, f"{scratch_dir}/in")
+    args = (spark, f"{scratch_dir}/in", f"{scratch_dir}/records", f"{scratch_dir}/rejects", f"{scratch_dir}/chk")
+    ingest_stream.start_load_records(*args, files_per_batch=2, trigger=REPLAY).wait()
+    commits = f"{scratch_dir}/chk/ingest/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Forget the commit of the last batch (in this test's own scratch folder), as a crash would.
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    ingest_stream.start_load_records(*args, files_per_batch=2, trigger=REPLAY).wait()
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = sorted(tuple(r) for r in ingest_stream.read_records(spark, f"{scratch_dir}/records").collect())
+    assert got == sorted(tuple(r) for r in ingest.records(feed).collect())
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() + len(got) == len(rows)
