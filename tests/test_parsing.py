@@ -24,6 +24,7 @@ def feed_rows(spark, bodies, attributes=None):
 
 
 BODY_CASES = [
+    # Made-up bodies for the test, many deliberately malformed.
     ("a,5", ("a", 5, None)),
     ("a,+5", ("a", 5, None)),
     ("A,5", ("A", 5, None)),
@@ -72,12 +73,14 @@ def test_body_rules(spark):
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
+    # Deliberately corrupted bytes, made up for the test.
     got = ingest.classify(feed_rows(spark, [b"n\xff\xc3,7", b"k,\xf0\x9f\x98"])).orderBy("message_id").collect()
     assert (got[0].key, got[0].value, got[0].reason) == ("n��", 7, None)
     assert got[1].reason == "not_an_integer"
 
 
 TIME_CASES = [
+    # Made-up attribute values for the test, including unreadable ones.
     ({"timestamp_ms": "1793599200064"}, dt.datetime(2026, 11, 2, 6, 0, 0, 64000), "attribute_ms"),
     ({"timestamp_ms": "-1000"}, dt.datetime(1969, 12, 31, 23, 59, 59), "attribute_ms"),
     ({"timestamp_ms": "1793599455"}, dt.datetime(1970, 1, 21, 18, 13, 19, 455000), "attribute_ms"),
@@ -135,6 +138,7 @@ def test_redrive_has_no_publish_time_fallback(spark):
 
 
 LINE_CASES = [
+    # Made-up published lines for the test, several deliberately malformed.
     (b"28401121,a,8,9,4", (28401121, "a", 8, 9, 4)),
     (b"28401121, a ,8,9,4\n", (28401121, " a ", 8, 9, 4)),
     (b"28401121,,8,9,4\r\n", (28401121, "", 8, 9, 4)),

@@ -16,6 +16,7 @@ BASE = dt.datetime(2026, 11, 1, 22, 0, tzinfo=UTC)
 
 
 def message(mid, received, event=None, body="k,1"):
+    """A made-up delivery; without an event time it carries an unreadable one on purpose."""
     attrs = {"timestamp_ms": str(int(event.timestamp() * 1000))} if event else {"timestamp_ms": "soon"}
     return (str(mid), body.encode(), attrs, received, None, 1, received)
 

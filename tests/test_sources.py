@@ -55,6 +55,7 @@ def python_reason(body: str):
 
 def test_body_rules_match_python_on_generated_bodies(spark):
     rng = random.Random(2024)
+    # Random made-up bodies, mostly malformed on purpose.
     alphabet = ["a", "E", " ", "\t", ",", ",", "-", "+", "0", "7", "9", "\n", ".", "e", "٥", "é", "x"]
     bodies = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 9))) for _ in range(4000)]
     bodies += [f"k,{rng.choice(['', '+', '-'])}{rng.randrange(0, 10**rng.randrange(1, 13))}" for _ in range(1000)]

@@ -20,7 +20,10 @@ REPLAY = {"availableNow": True}
 
 
 def feed_rows(seed=3, minutes=12):
-    """Deliveries over a dozen arrival minutes with late, early and malformed messages."""
+    """Deliveries over a dozen arrival minutes with late, early and malformed messages.
+
+    All made up for the test; some bodies and times are deliberately broken.
+    """
     rng = random.Random(seed)
     rows, mid = [], 0
     for m in range(minutes):
