@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sized for very large inputs: many shuffle partitions, merged at run time to
+    # about 256 MB each, so small inputs still end up with few tasks.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (open windows and panes) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
