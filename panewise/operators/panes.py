@@ -11,10 +11,9 @@
 Numbering records inside a hot window must not put the whole window in one
 task. Records are first counted per millisecond of event time; a running sum
 over those counts (at most 60,000 rows per minute window) gives each
-millisecond its offset, and records are only ranked inside a chunk of whole
-milliseconds holding about a million records. The record number is the
-chunk's offset plus the local rank, exactly as a single sort of the window
-would give.
+millisecond its offset, and records are only ranked inside their own
+millisecond. The record number is the offset plus the local rank, exactly as
+a single sort of the window would give.
 """
 
 from __future__ import annotations
@@ -31,19 +30,17 @@ from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
 from panewise.operators.aggregates import attach_stats, summarize
 
 RECORD_ORDER = ("event_time", "message_id", "received_at")
-# Records ranked together in one task when numbering a window; bounds the per-task sort.
-CHUNK_ROWS = 1 << 20
 
 
-def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[str] = RECORD_ORDER,
-                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """Adds ``record_no`` (from 1) within each group, ordered by ``order``.
 
     ``order[0]`` must be a timestamp. Records are counted per millisecond of
-    it; a running sum over those counts gives every millisecond its offset in
-    the group, and consecutive milliseconds are gathered into chunks of about
-    ``chunk_rows`` records. Only a chunk is sorted in one task, and the record
-    number is the chunk's offset plus the rank inside the chunk.
+    it; a running sum over those counts (at most 60,000 rows per minute
+    window) gives every millisecond its offset in the group. The join that
+    hands each record its offset also partitions the records by millisecond,
+    so they are ranked inside their millisecond without another shuffle, and
+    the record number is the offset plus that rank.
     """
     groups = list(groups)
     with_ms = records.withColumn("event_ms", floor_div(F.unix_micros(order[0]), 1000))
@@ -52,16 +49,12 @@ def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[st
     offsets = per_ms.select(
         *groups, "event_ms",
         (F.sum("ms_records").over(running) - F.col("ms_records")).alias("ms_offset"),
-    ).withColumn("chunk", floor_div(F.col("ms_offset"), chunk_rows))
-    offsets = offsets.select(
-        *groups, "event_ms", "chunk",
-        F.min("ms_offset").over(Window.partitionBy(*groups, "chunk")).alias("chunk_offset"),
     )
-    local = Window.partitionBy(*groups, "chunk").orderBy(*order)
+    local = Window.partitionBy(*groups, "event_ms").orderBy(*order)
     return (
         with_ms.join(offsets, [*groups, "event_ms"], "inner")
-        .withColumn("record_no", F.col("chunk_offset") + F.row_number().over(local))
-        .drop("event_ms", "chunk", "chunk_offset")
+        .withColumn("record_no", F.col("ms_offset") + F.row_number().over(local))
+        .drop("event_ms", "ms_offset")
     )
 
 

@@ -87,8 +87,7 @@ def brute_numbers(rows, by_key):
     return numbered
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 7, 1 << 20])
-def test_cap_panes_match_sorted_numbering(spark, chunk_rows):
+def test_cap_panes_match_sorted_numbering(spark):
     rows = make_records(9)
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
     limit = 25
@@ -99,7 +98,7 @@ def test_cap_panes_match_sorted_numbering(spark, chunk_rows):
             cell[0] += value
             cell[2] += 1
         groups = ["window_start", "key"] if by_key else ["window_start"]
-        numbered = panes.number_records(df, groups, chunk_rows=chunk_rows)
+        numbered = panes.number_records(df, groups)
         got = defaultdict(lambda: [0, None, 0])
         for r in numbered.collect():
             cell = got[(r.window_start.replace(tzinfo=UTC), (r.record_no - 1) // limit, r.key)]
