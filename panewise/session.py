@@ -37,7 +37,13 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "panewise",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings these jobs assume (UTC, adaptive execution)."""
+    """A session with the settings these jobs assume (UTC, adaptive execution).
+
+    An already running session is returned as it is, so its settings are kept.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
