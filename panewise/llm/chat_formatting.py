@@ -55,10 +55,12 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
     for _ in range(math.ceil(math.log2(largest + 1)) + 1):
         if tables[-1].filter(F.col("up").isNotNull()).isEmpty():
             break
+        # Messages that see past their root are done; only the others are joined again.
         lower = tables[-1]
         upper = lower.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        tables.append(saved(lower.join(upper, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))))
+        moved = lower.filter("up IS NOT NULL").join(upper, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"))
+        tables.append(saved(moved.union(lower.filter("up IS NULL"))))
     return tables
 
 
