@@ -19,6 +19,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -75,10 +76,16 @@ class WordEncoder:
         return np.array(self.words.encode_ordinary(text), "<u4").tobytes()
 
 
+@cache
+def _encoder(folder: str) -> WordEncoder:
+    """One encoder per Python worker, so that remembered words serve all its tasks."""
+    return WordEncoder(folder)
+
+
 def cut_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str) -> DataFrame:
     """One row per piece of each row of ``docs`` (``doc_id, text``); a long document's first piece is the shorter one."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(tokenizer_dir)
+        encode = _encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):

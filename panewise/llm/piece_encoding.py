@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 BYTE_COST = 10.0
 CACHED_WORDS = 400_000
-WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+# Runs of letters and digits, or of other characters, each with the spaces before it; line ends alone.
+WORDS = re.compile(f"{MARK}*(?:[^\\W_²]+|(?:[^{MARK}\\w\\n]|[_²])+)|{MARK}+|\n")
 
 
 def zipf_score(rank: float) -> float:
@@ -58,8 +60,8 @@ class PieceCodec:
             for char in piece:
                 node = node.setdefault(char, {})
             node[""] = (i, scores[piece])
-        # No best path crosses a boundary that no piece spans, so words and line ends can be searched, and remembered, alone.
-        self.by_word = not any(MARK in p.lstrip(MARK) or "\n" in p for p in plain)
+        # No piece spans a boundary between words, so each word can be searched, and remembered, alone.
+        self.by_word = all(WORDS.fullmatch(piece) for piece in plain)
         self.cache: dict[str, bytes] = {}
 
     def search(self, text: str) -> Iterator[int]:
@@ -137,10 +139,16 @@ class PieceCodec:
         return text[1:].replace(MARK, " ")
 
 
+@cache
+def _codec(model_file: str) -> PieceCodec:
+    """One codec per Python worker, so that remembered words serve all its tasks."""
+    return PieceCodec(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): ``doc_id, ids``, and ``restored``: decoding them gives the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = _codec(model_file)
         for batch in batches:
             encoded, restored = [], []
             for value in batch.column("text"):
