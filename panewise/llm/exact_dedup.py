@@ -28,8 +28,6 @@ from panewise.llm.common import SPACE_CLASS, saved, small_side, whole_text
 
 DIGESTS_PER_FILTER = 250_000
 
-_BEST = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best")
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -53,7 +51,8 @@ def digests(docs: DataFrame) -> DataFrame:
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
     """One row per digest with its best document and row count; copies are combined before the shuffle."""
-    return rows.groupBy("digest").agg(_BEST, F.count(F.lit(1)).alias("n")).withColumn("key", F.xxhash64("digest"))
+    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best")
+    return rows.groupBy("digest").agg(best, F.count(F.lit(1)).alias("n")).withColumn("key", F.xxhash64("digest"))
 
 
 def _bucket(buckets: int) -> Column:
