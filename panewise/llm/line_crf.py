@@ -122,11 +122,13 @@ def score(model: LineModel, texts: list[str]) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN_DOCUMENTS, max_chars: int = TRAIN_CHARS) -> LineModel:
     """Fits a model on at most ``max_documents`` labelled rows (``labels``: doc_id, quality), picked by a hash.
 
-    Texts longer than ``max_chars`` are not used for fitting, which bounds what the driver holds.
+    Of these, texts longer than ``max_chars`` are not used for fitting, which
+    bounds what the driver holds.
     """
-    usable = docs.select("doc_id", "text").filter(F.length("text") <= max_chars).join(
-        labels.filter("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_documents).select("text", "quality").toPandas()
+    picked = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "quality").limit(max_documents)
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
+    sample = texts.join(F.broadcast(picked), "doc_id").select("text", "quality").limit(max_documents).toPandas()
     return fit(sample["text"].tolist(), sample["quality"].tolist())
 
 
