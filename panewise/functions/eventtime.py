@@ -1,8 +1,8 @@
 """Event time of a message, read from its ``timestamp_ms`` attribute.
 
 Producers write the attribute either as epoch milliseconds (an optional minus
-sign and ASCII digits) or as RFC 3339 text with ``Z`` or a numeric offset
-(at most 18 hours, the range of real zone offsets). Anything else, and any
+sign and ASCII digits) or as RFC 3339 text with ``Z`` or a numeric offset of up
+to 23:59. Anything else, and any
 instant outside years 0001-9999, is unreadable. When the attribute is missing
 the broker's publish time may stand in.
 
@@ -32,8 +32,9 @@ EPOCH_MILLIS_PATTERN = r"\A-?[0-9]+\z"
 # RFC 3339 date-time: fixed-width fields, optional fraction, Z or +hh:mm / -hh:mm.
 RFC3339_PATTERN = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+    r"(\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
+OFFSET_PATTERN = r"[+-][0-9]{2}:[0-9]{2}\z"
 
 
 def _in_years_1_to_9999(micros: Column) -> Column:
@@ -49,9 +50,13 @@ def parse_time_attribute(text: Column) -> Column:
         F.timestamp_micros(ms * F.lit(1000)),
     )
     # Validated RFC 3339 text is read by Spark's own ISO parser: it rejects impossible
-    # dates and times and keeps the fraction to the microsecond.
-    from_text = F.upper(text).try_cast("timestamp")
-    from_text = F.when(text.rlike(RFC3339_PATTERN) & _in_years_1_to_9999(F.unix_micros(from_text)), from_text)
+    # dates and times and keeps the fraction to the microsecond. It knows offsets up to 18 hours
+    # only, so the local time is read as UTC and the offset, in minutes, is taken off.
+    local = F.unix_micros(F.regexp_replace(F.upper(text), OFFSET_PATTERN, "Z").try_cast("timestamp"))
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    offset = F.when(text.rlike(OFFSET_PATTERN), F.when(F.substring(text, -6, 1) == "-", -minutes).otherwise(minutes)).otherwise(0)
+    micros = local - offset * F.lit(60_000_000)
+    from_text = F.when(text.rlike(RFC3339_PATTERN) & _in_years_1_to_9999(micros), F.timestamp_micros(micros))
     return F.when(is_ms, from_ms).otherwise(from_text)
 
 

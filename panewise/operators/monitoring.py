@@ -6,7 +6,7 @@ per-row classification, so each report costs one scan and one small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.timecols import floor_time
@@ -64,16 +64,20 @@ def delay_quantiles_by_hour(records: DataFrame) -> DataFrame:
 def redeliveries_by_hour(messages: DataFrame) -> DataFrame:
     """Per publish hour: deliveries, distinct message ids, repeats and the highest delivery attempt.
 
-    Copies of a message share its publish time, so each id falls in one hour.
+    An id may come back in a later hour: all its deliveries but one, of the first hour, are repeats.
+    Deliveries without an id are never repeats.
     """
+    per_id = (
+        messages.groupBy("message_id", floor_time(F.col("publish_time"), HOUR).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.max("delivery_attempt").alias("max_attempt"))
+    )
+    first = F.row_number().over(Window.partitionBy("message_id").orderBy("hour_start")) == 1
+    again = F.when(F.col("message_id").isNull(), 0).otherwise(F.col("deliveries") - first.cast("int"))
     return (
-        messages.groupBy(floor_time(F.col("publish_time"), HOUR).alias("hour_start"))
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("message_id").alias("messages"),
-            F.max("delivery_attempt").alias("max_attempt"),
-        )
-        .withColumn("repeats", F.col("deliveries") - F.col("messages"))
+        per_id.withColumn("repeats", again)
+        .groupBy("hour_start")
+        .agg(F.sum("deliveries").alias("deliveries"), F.count("message_id").alias("messages"),
+             F.sum("repeats").alias("repeats"), F.max("max_attempt").alias("max_attempt"))
         .select("hour_start", "deliveries", "messages", "repeats", "max_attempt")
     )
 

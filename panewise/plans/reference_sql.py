@@ -33,7 +33,7 @@ UTF8_TRUNCATED_HEX = (
     "|F[1-3][89AB][0-9A-F](?:[89AB][0-9A-F])?"
     "|F48[0-9A-F](?:[89AB][0-9A-F])?"
 )
-# RFC 3339 date-time; zone offsets beyond 18 hours are not real offsets and count as unreadable.
+# RFC 3339 date-time with a zone offset of up to 23:59.
 RFC3339 = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})"
 MIN_MS = -62135596800000
 END_MS = 253402300800000
@@ -82,8 +82,7 @@ parsed AS (
          CASE WHEN is_ms THEN TRY_CAST(ts_attr AS BIGINT) END AS ts_ms,
          CASE WHEN is_rfc AND hh <= 23 AND mi <= 59 AND ss <= 59
                    AND (upper(zone) = 'Z'
-                        OR (TRY_CAST(substr(zone, 2, 2) AS INTEGER) < 18 AND TRY_CAST(substr(zone, 5, 2) AS INTEGER) <= 59)
-                        OR substr(zone, 2, 5) = '18:00')
+                        OR (TRY_CAST(substr(zone, 2, 2) AS INTEGER) <= 23 AND TRY_CAST(substr(zone, 5, 2) AS INTEGER) <= 59))
               THEN epoch_us(try(make_timestamp(TRY_CAST(substr(ts_attr, 1, 4) AS BIGINT),
                                                TRY_CAST(substr(ts_attr, 6, 2) AS BIGINT),
                                                TRY_CAST(substr(ts_attr, 9, 2) AS BIGINT),
@@ -461,10 +460,10 @@ SELECT {_ts('w_us')} AS window_start, key, key_sum, window_max, window_count FRO
 """
 
 REDELIVERY_REPORT = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY publish_time) > 1 AS again FROM feed_messages)
 SELECT {_ts(_floor('epoch_us(publish_time)', 3_600_000_000))} AS hour_start, count(*) AS deliveries,
-       count(DISTINCT message_id) AS messages, count(*) - count(DISTINCT message_id) AS repeats,
-       max(delivery_attempt) AS max_attempt
-FROM feed_messages GROUP BY 1
+       count(DISTINCT message_id) AS messages, count_if(again) AS repeats, max(delivery_attempt) AS max_attempt
+FROM d GROUP BY 1
 """
 
 HOT_KEY_SHARE = f"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
 
@@ -20,10 +21,13 @@ SUMMARY_COLUMNS = ("window_start", "key", "key_sum", "window_max", "window_count
 MERGED_LINE_COLUMNS = ("emit_minute", "key", "key_sum", "panes", "last_published")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any other failure is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

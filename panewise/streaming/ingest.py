@@ -16,26 +16,27 @@ from pyspark.sql import functions as F
 
 from panewise.operators import ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
+from panewise.sources.tables import read_if_present
 from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, apply_trigger, classified_stream
 
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, records_dir: str, rejects_dir: str) -> None:
     """Write one classified micro-batch to both tables and check that it is covered."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    tables = ((records_dir, ingest.accepted(batch).select(*ingest.RECORD_COLUMNS)),
+              (rejects_dir, ingest.rejected(batch).select(*REJECT_COLUMNS)))
     try:
         totals = batch.agg(
             F.count(F.lit(1)).alias("input"),
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
         ).first()
-        write_batch_partition(ingest.accepted(batch).select(*ingest.RECORD_COLUMNS), records_dir, batch_id)
-        write_batch_partition(ingest.rejected(batch).select(*REJECT_COLUMNS), rejects_dir, batch_id)
+        for folder, rows in tables:
+            write_batch_partition(rows, folder, batch_id)
     finally:
         batch.unpersist()
     spark = batch.sparkSession
-    written = (
-        spark.read.parquet(records_dir).filter(F.col(BATCH_COLUMN) == batch_id).count()
-        + spark.read.parquet(rejects_dir).filter(F.col(BATCH_COLUMN) == batch_id).count()
-    )
+    # A batch without records, or without rejects, has no folder there; the schema is stated since a table may have no file yet.
+    parts = [read_if_present(spark, f"{folder}/{BATCH_COLUMN}={batch_id}", rows.schema) for folder, rows in tables]
+    written = sum(part.count() for part in parts if part is not None)
     if written != totals["input"]:
         raise ValueError(f"batch {batch_id}: {totals['input']} deliveries read, {written} rows written")
 

@@ -15,32 +15,25 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
+from panewise.sources.tables import read_if_present
 from panewise.streaming.summary import RunningJob, apply_trigger, classified_stream
 
 # The summary table is rewritten one hour of windows at a time.
 PARTITION_SECONDS = 3600
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def batch_mark(spark: SparkSession, records: DataFrame, batch_id: int, marks_dir: str):
     """Record the largest event time seen through this batch; return that of the batch two back.
 
     Marks are kept in microseconds, one partition per batch id.
     """
-    marks = _read_if_present(spark, marks_dir)
+    marks = read_if_present(spark, marks_dir)
     earlier = []
     if marks is not None:
         earlier = marks.filter(F.col(BATCH_COLUMN) < batch_id).orderBy(F.col(BATCH_COLUMN).desc()).limit(2).collect()
@@ -142,7 +135,7 @@ def merge_deltas(spark: SparkSession, deltas: DataFrame, table_dir: str, batch_i
     hours = [r.window_hour for r in deltas.select("window_hour").distinct().collect()]
     if not hours:
         return
-    current = _read_if_present(spark, table_dir)
+    current = read_if_present(spark, table_dir)
     if current is not None:
         current = current.filter(F.col("window_hour").isin(hours))
         done = {r.window_hour for r in current.filter(F.col(BATCH_COLUMN) >= batch_id)

@@ -20,6 +20,7 @@ length starts from fresh saved progress instead of clashing with old state.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +107,15 @@ def start_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic
     records = ingest.accepted(classified).select(*ingest.RECORD_COLUMNS)
     released = streaming_key_aggregates(records, window_seconds, lateness_seconds)
 
+    # Batch ids start again with every new saved progress, so each has its own part of the output.
+    part = f"run={window_seconds}s-late{lateness_seconds}s-{crc32(checkpoint_dir.encode()):08x}"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = closed_window_rows(batch).persist()
         try:
-            write_batch_partition(as_messages(rows), topic_dir, batch_id)
+            write_batch_partition(as_messages(rows), f"{topic_dir}/{part}", batch_id)
             if summary_dir:
-                write_batch_partition(rows.drop("line"), summary_dir, batch_id)
+                write_batch_partition(rows.drop("line"), f"{summary_dir}/{part}", batch_id)
         finally:
             rows.unpersist()
 
