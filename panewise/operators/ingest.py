@@ -89,3 +89,16 @@ def rejects(messages: DataFrame) -> DataFrame:
 def with_arrival_minute(df: DataFrame) -> DataFrame:
     """Arrival batch of a delivery: its ``received_at`` truncated to the UTC minute."""
     return df.withColumn("batch_minute", floor_time(F.col("received_at"), 60))
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """One record per ``message_id`` and its number of ``deliveries``.
+
+    The record received first stays; ties go to the smallest event time, key and value.
+    """
+    order = ("received_at", "event_time", "key", "value")
+    return (
+        records.groupBy("message_id")
+        .agg(F.min(F.struct(*order)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+        .select("message_id", "first.key", "first.value", "first.event_time", "first.received_at", "deliveries")
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise.functions.keyvalue import decode_utf8
+from panewise.functions.timecols import epoch_minute
+from panewise.operators.aggregates import INT32_RANGE, with_window, wrap_int32
 
 LINE_FIELDS = 5
 SIGNED_DIGITS = r"\A-?[0-9]+\z"
@@ -90,3 +92,28 @@ def pane_consistency(lines: DataFrame) -> DataFrame:
         )
         .withColumn("consistent", F.col("stat_pairs") == 1)
     )
+
+
+def reconcile(published: DataFrame, records: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Per emit minute and key: the published lines' total next to that of the records, and whether they agree.
+
+    Earlier runs added in 32 bits, so both totals wrap. Values are reduced
+    modulo 2^32 before they are added, which keeps any number of them in range.
+    """
+    def side(rows, minute, value, name):
+        return rows.groupBy(minute.alias("emit_minute"), "key").agg(
+            F.count(F.lit(1)).alias(name),
+            F.sum(F.pmod(value.cast("long"), F.lit(INT32_RANGE))).alias(f"{name}_sum"))
+
+    lines_side = side(published, F.col("emit_minute"), F.col("key_sum"), "panes")
+    feed_side = side(with_window(records, window_seconds), epoch_minute(F.col("window_end")), F.col("value"), "records")
+    both = lines_side.join(feed_side, ["emit_minute", "key"], "full_outer").select(
+        "emit_minute", "key",
+        F.coalesce("panes", F.lit(0)).alias("panes"), wrap_int32(F.col("panes_sum")).alias("published_sum"),
+        F.coalesce("records", F.lit(0)).alias("records"), wrap_int32(F.col("records_sum")).alias("recomputed_sum"),
+    )
+    status = (
+        F.when(F.col("panes") == 0, "not_published").when(F.col("records") == 0, "not_in_feed")
+        .when(F.col("published_sum") == F.col("recomputed_sum"), "match").otherwise("differs")
+    )
+    return both.withColumn("status", status)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from panewise.functions.timecols import floor_time
 from panewise.operators.ingest import with_arrival_minute
-from panewise.operators.replay import delay_millis
+from panewise.operators.replay import delay_millis, mark_late
 
+MINUTE = 60
 HOUR = 3600
+GATEWAY_ATTRIBUTE = "origin"
 QUANTILES = (0.5, 0.9, 0.99)
 # Rank error of percentile_approx is about 1/accuracy of the group's count.
 QUANTILE_ACCURACY = 10_000
@@ -97,3 +99,64 @@ def hot_key_share(per_key: DataFrame) -> DataFrame:
         )
         .withColumn("top_key_share", F.col("top_key_records") / F.col("records"))
     )
+
+
+def gateway_health(classified: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per publish hour and gateway: deliveries, rejected, without a usable time of their own, and late.
+
+    Whether a record is late depends on its arrival minute and window alone,
+    so deliveries are counted per minute and window before the watermarks of
+    ``batches`` are attached.
+    """
+    accepted = F.col("reason").isNull()
+    counts = (
+        with_arrival_minute(classified)
+        .groupBy(
+            floor_time(F.col("publish_time"), HOUR).alias("hour_start"),
+            F.try_element_at("attributes", F.lit(GATEWAY_ATTRIBUTE)).alias("gateway"),
+            "batch_minute",
+            F.when(accepted, floor_time(F.col("event_time"), MINUTE)).alias("window_start"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(~accepted).alias("rejected"),
+            F.count_if(F.col("time_source").isin("publish_time", "unreadable")).alias("untimed"),
+        )
+    )
+    return mark_late(counts, batches).groupBy("hour_start", "gateway").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("rejected").alias("rejected"),
+        F.sum("untimed").alias("untimed"),
+        F.sum(F.when(F.col("late"), F.col("deliveries")).otherwise(0)).alias("late"),
+    )
+
+
+def subscription_backlog(messages: DataFrame) -> DataFrame:
+    """Per arrival minute: deliveries, messages still awaiting their last delivery at its end, and the oldest of them.
+
+    A message waits from its first publish time until its last delivery. Both
+    ends become counts on the minute at whose end they first show, so the
+    running totals are taken over one row per minute, not per message.
+    """
+    def minute_showing(time):
+        return floor_time(F.timestamp_micros(F.unix_micros(time) - 1), MINUTE)
+
+    waits = messages.groupBy("message_id").agg(
+        F.min("publish_time").alias("since"), F.max("received_at").alias("until")).filter("since < until")
+    arrivals = with_arrival_minute(messages).groupBy(F.col("batch_minute").alias("arrival_minute")).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+    opened = waits.groupBy(minute_showing(F.col("since")).alias("arrival_minute")).agg(
+        F.count(F.lit(1)).alias("change"))
+    closed = waits.groupBy(minute_showing(F.col("until")).alias("arrival_minute")).agg(
+        (-F.count(F.lit(1))).alias("change"), F.min("since").alias("oldest"))
+    minutes = (
+        arrivals.unionByName(opened, allowMissingColumns=True).unionByName(closed, allowMissingColumns=True)
+        .groupBy("arrival_minute")
+        .agg(F.sum("deliveries").alias("deliveries"), F.sum("change").alias("change"), F.min("oldest").alias("oldest"))
+    )
+    # One row per minute of the feed's time span, ordered whole.
+    in_time = Window.orderBy("arrival_minute")
+    pending = F.coalesce(F.sum("change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    oldest = F.min("oldest").over(in_time.rowsBetween(1, Window.unboundedFollowing))
+    return minutes.select(
+        "arrival_minute", "deliveries", pending.alias("pending"), F.when(pending > 0, oldest).alias("oldest_published"),
+    ).filter(F.col("deliveries").isNotNull())

@@ -6,7 +6,8 @@
 * ``delta_panes`` groups on-time records by the arrival batch that brought
   them, which is what a discarding trigger emits batch by batch.
 * ``flush_panes`` reproduces a processing-time trigger that fires a fixed
-  delay after a pane's first record and re-arms on the next record.
+  delay after a pane's first record and re-arms on the next record;
+  ``early_lines`` are the lines it publishes.
 
 Numbering records inside a hot window must not put the whole window in one
 task. Records are first counted per millisecond of event time; a running sum
@@ -22,11 +23,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
+from panewise.functions.render import emit_minute, summary_line
+from panewise.functions.timecols import MICROS_PER_SECOND, add_seconds, floor_div
 from panewise.operators.aggregates import attach_stats, summarize
 
 RECORD_ORDER = ("event_time", "message_id", "received_at")
@@ -90,10 +92,11 @@ FLUSH_SCHEMA = T.StructType([
     T.StructField("opened_us", T.LongType()),
     T.StructField("key_sum", T.LongType()),
     T.StructField("records", T.LongType()),
+    T.StructField("pane_max", T.IntegerType()),
 ])
 
 
-def _pane_frame(ws, key, pane_index, opened, sums, counts) -> pd.DataFrame:
+def _pane_frame(ws, key, pane_index, opened, sums, counts, maxima) -> pd.DataFrame:
     return pd.DataFrame({
         "window_us": np.asarray(ws, dtype=np.int64),
         "key": pd.Series(key, dtype=object),
@@ -101,11 +104,13 @@ def _pane_frame(ws, key, pane_index, opened, sums, counts) -> pd.DataFrame:
         "opened_us": np.asarray(opened, dtype=np.int64),
         "key_sum": np.asarray(sums, dtype=np.int64),
         "records": np.asarray(counts, dtype=np.int64),
+        "pane_max": np.asarray(maxima, dtype=np.int32),
     })
 
 
 def _carry_frame(carry: dict) -> pd.DataFrame:
-    return _pane_frame([carry["ws"]], [carry["key"]], [carry["pane"]], [carry["opened"]], [carry["sum"]], [carry["n"]])
+    return _pane_frame([carry["ws"]], [carry["key"]], [carry["pane"]], [carry["opened"]], [carry["sum"]], [carry["n"]],
+                       [carry["max"]])
 
 
 def _openers(comp: np.ndarray, first: np.ndarray, ends: np.ndarray, delay_us: int) -> np.ndarray:
@@ -129,6 +134,7 @@ def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
     t = pdf["arrived_us"].to_numpy(dtype=np.int64)
     v = pdf["sum_at"].to_numpy(dtype=np.int64)
     c = pdf["n_at"].to_numpy(dtype=np.int64)
+    m = pdf["max_at"].to_numpy(dtype=np.int64)
     n = len(t)
     new_group = np.ones(n, dtype=bool)
     new_group[1:] = (ws[1:] != ws[:-1]) | (key[1:] != key[:-1])
@@ -160,13 +166,15 @@ def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
     out = []
     head = int(opens[0]) if opens.size else n
     if seeded:
-        carry = {**carry, "sum": carry["sum"] + int(v[:head].sum()), "n": carry["n"] + int(c[:head].sum())}
+        carry = {**carry, "sum": carry["sum"] + int(v[:head].sum()), "n": carry["n"] + int(c[:head].sum()),
+                 "max": int(m[:head].max(initial=carry["max"]))}
     if carry is not None and (opens.size or not seeded):
         out.append(_carry_frame(carry))
         carry = None
     if opens.size:
         sums = np.add.reduceat(v, opens)
         counts = np.add.reduceat(c, opens)
+        maxima = np.maximum.reduceat(m, opens)
         og = gid[opens]
         idx = np.arange(opens.size)
         group_first = np.maximum.accumulate(np.where(np.r_[True, og[1:] != og[:-1]], idx, 0))
@@ -175,9 +183,10 @@ def _walk_batch(pdf: pd.DataFrame, carry: dict | None, delay_us: int):
             rank = np.where(og == 0, rank + next_pane_of_carried, rank)
         last = opens.size - 1
         out.append(_pane_frame(ws[opens[:last]], key[opens[:last]], rank[:last], t[opens[:last]],
-                               sums[:last], counts[:last]))
+                               sums[:last], counts[:last], maxima[:last]))
         carry = {"ws": int(ws[opens[last]]), "key": key[opens[last]], "pane": int(rank[last]),
-                 "opened": int(t[opens[last]]), "sum": int(sums[last]), "n": int(counts[last])}
+                 "opened": int(t[opens[last]]), "sum": int(sums[last]), "n": int(counts[last]),
+                 "max": int(maxima[last])}
     return out, carry
 
 
@@ -196,31 +205,58 @@ def _walk_partition(delay_us: int):
     return walk
 
 
+def _delayed_panes(on_time: DataFrame, key: Column, delay_seconds: int) -> DataFrame:
+    """Panes per window and ``key``, opened by a record and closed ``delay_seconds`` later.
+
+    Plan: records that arrived at the same instant always share a pane, so they
+    are summed first, map-side and then spread over all tasks whatever their
+    key. Only one row per instant goes on to the task that walks a window and
+    key: a vectorised pass takes the openings of all groups in an Arrow batch
+    at once (one binary search per pane) and carries only the open pane's
+    running totals to the next batch, so memory stays bounded however many
+    records a hot key brings.
+    """
+    value = F.col("value").cast("long")
+    per_instant = on_time.groupBy(
+        F.unix_micros("window_start").alias("window_us"), key.alias("key"),
+        F.unix_micros("received_at").alias("arrived_us"),
+    ).agg(F.sum(value).alias("sum_at"), F.count(F.lit(1)).alias("n_at"), F.max(value).alias("max_at"))
+    ordered = per_instant.repartition("window_us", "key").sortWithinPartitions("window_us", "key", "arrived_us")
+    panes = ordered.mapInPandas(_walk_partition(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA)
+    return panes.select(
+        F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
+        F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records", "pane_max",
+    )
+
+
 def flush_panes(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Panes of a trigger firing ``delay_seconds`` of processing time after each pane's first record.
 
     ``received_at`` is the processing clock. A pane opens at the first record
     not yet in a pane and takes every record that arrives before the opening
     time plus the delay; the next record after that opens the next pane.
+    """
+    return _delayed_panes(on_time, F.col("key"), delay_seconds).drop("pane_max")
+
 
-    Plan: one shuffle puts each window and key in one partition; records that
-    arrived at the same instant always share a pane, so they are summed there
-    first (no further shuffle), and the instants are sorted by arrival. A
-    vectorised pass walks the openings of all groups in an Arrow batch at once
-    (one binary search per pane) and carries only the open pane's running
-    totals to the next batch, so memory stays bounded however many records a
-    hot key brings.
+def early_lines(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """The line each delayed pane publishes when it is due, ``delay_seconds`` after it opened.
+
+    The window's max and count come from panes of their own, which the same
+    trigger cuts over the records of all keys; a line takes the latest of them
+    due by its own time. They can thus cover other records than the key's sum.
     """
-    rows = on_time.select(
-        F.unix_micros("window_start").alias("window_us"), "key",
-        F.unix_micros("received_at").alias("arrived_us"), F.col("value").cast("long").alias("value"),
-    )
-    per_instant = rows.repartition("window_us", "key").groupBy("window_us", "key", "arrived_us").agg(
-        F.sum("value").alias("sum_at"), F.count(F.lit(1)).alias("n_at"),
-    )
-    ordered = per_instant.sortWithinPartitions("window_us", "key", "arrived_us")
-    panes = ordered.mapInPandas(_walk_partition(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA)
-    return panes.select(
-        F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
-        F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records",
+    per_key = flush_panes(on_time, delay_seconds).drop("records")
+    whole = _delayed_panes(on_time, F.lit(""), delay_seconds).select(
+        "window_start", "opened_at", F.struct("pane_max", "records").alias("stats"))
+    so_far = Window.partitionBy("window_start").orderBy("opened_at", F.col("key").isNotNull())
+    lines = (
+        per_key.unionByName(whole, allowMissingColumns=True)
+        .withColumn("stats", F.last("stats", ignorenulls=True).over(
+            so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .filter(F.col("key").isNotNull())
+        .select("window_start", "key", "pane_index", add_seconds(F.col("opened_at"), delay_seconds).alias("due_at"),
+                "key_sum", F.col("stats.pane_max").alias("window_max"), F.col("stats.records").alias("window_count"))
     )
+    return lines.withColumn("line", summary_line(emit_minute(F.col("due_at")), F.col("key"), F.col("key_sum"),
+                                                 F.col("window_max"), F.col("window_count")))

@@ -15,9 +15,10 @@ Scale: the batch table holds one row per arrival minute, so it grows with the
 time span, never with message volume. It is computed once per job and
 checkpointed, so its several uses do not parse the feed again. The running
 maximum over it is computed in day blocks (a window per day plus a short
-prefix over days), so no single task sees the whole history, and the
-per-minute watermarks reach the records through an equi-join that adaptive
-execution broadcasts while it is small.
+prefix over days), so no single task sees the whole history. The per-minute
+watermarks are broadcast to the records while the counted batch table is
+small (see ``BROADCAST_BATCHES``), so no record is shuffled by its arrival
+minute; beyond that Spark chooses the join.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from panewise.operators.ingest import with_arrival_minute
 from panewise.session import materialize_small
 
 BLOCK_SECONDS = 86_400
+# Two years of arrival minutes: 16 bytes each, about 20 MB as a broadcast table.
+BROADCAST_BATCHES = 1_000_000
 
 
 def arrival_batches(classified: DataFrame) -> DataFrame:
@@ -57,7 +60,23 @@ def batch_table(classified: DataFrame) -> DataFrame:
 
 def marks_for(batches: DataFrame, lateness_seconds: int) -> DataFrame:
     """``batch_minute`` and the watermark in force for a given lateness, from ``batch_table``."""
-    return batches.select("batch_minute", add_seconds(F.col("watermark"), -lateness_seconds).alias("watermark"))
+    marks = batches.select("batch_minute", add_seconds(F.col("watermark"), -lateness_seconds).alias("watermark"))
+    return F.broadcast(marks) if batches.count() <= BROADCAST_BATCHES else marks
+
+
+def numbered_batches(messages: DataFrame) -> DataFrame:
+    """One row per arrival minute with a delivery: ``batch_minute``, its ``deliveries`` and ``batch_index`` from 0."""
+    minutes = with_arrival_minute(messages).groupBy("batch_minute").agg(F.count(F.lit(1)).alias("deliveries"))
+    return materialize_small(minutes.withColumn(
+        "batch_index", F.row_number().over(Window.orderBy("batch_minute")).cast("long") - 1))
+
+
+def in_batches(messages: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every message, unchanged, after the index and minute of its arrival batch (from ``numbered_batches``)."""
+    index = batches.select("batch_minute", "batch_index")
+    index = F.broadcast(index) if batches.count() <= BROADCAST_BATCHES else index
+    return with_arrival_minute(messages).join(index, "batch_minute").select(
+        "batch_index", "batch_minute", *messages.columns)
 
 
 def batch_watermarks(batches: DataFrame, lateness_seconds: int = 0) -> DataFrame:
@@ -97,14 +116,8 @@ def flag_late(classified: DataFrame, lateness_seconds: int = 0, window_seconds:
               batches: DataFrame | None = None) -> DataFrame:
     """Accepted records with ``batch_minute``, window bounds, ``watermark`` and ``late``."""
     batches = batches if batches is not None else batch_table(classified)
-    marks = marks_for(batches, lateness_seconds)
-    recs = with_window(
-        with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds
-    )
-    joined = recs.join(marks, "batch_minute", "inner")
-    return joined.withColumn(
-        "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-    )
+    recs = with_window(with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds)
+    return mark_late(recs, batches, lateness_seconds, window_seconds)
 
 
 def flag_late_groups(classified: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60,
@@ -113,22 +126,28 @@ def flag_late_groups(classified: DataFrame, lateness_seconds: int = 0, window_se
 
     Lateness depends only on a record's batch and window, so summaries can
     aggregate first and attach watermarks to far fewer rows than there are
-    records: ``key_sum``, ``key_max`` and ``key_count`` per group. ``batches``
-    may pass in the ``batch_table`` of ``classified`` to share it.
+    records: ``key_sum``, ``key_max`` and ``key_count`` per group, or
+    ``key_count`` and ``max_delay_ms`` without keys. ``batches`` may pass in
+    the ``batch_table`` of ``classified`` to share it.
     """
     batches = batches if batches is not None else batch_table(classified)
-    marks = marks_for(batches, lateness_seconds)
     recs = with_window(with_arrival_minute(classified.filter(F.col("reason").isNull())), window_seconds)
     if by_key:
         groups = key_aggregates(recs, ("batch_minute", "window_start"))
     else:
-        groups = recs.groupBy("batch_minute", "window_start").agg(F.count(F.lit(1)).alias("key_count"))
-    joined = groups.withColumn("window_end", add_seconds(F.col("window_start"), window_seconds)).join(
-        marks, "batch_minute", "inner"
-    )
-    return joined.withColumn(
-        "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-    )
+        groups = recs.groupBy("batch_minute", "window_start").agg(
+            F.count(F.lit(1)).alias("key_count"), F.max(delay_millis()).alias("max_delay_ms"))
+    return mark_late(groups, batches, lateness_seconds, window_seconds)
+
+
+def mark_late(groups: DataFrame, batches: DataFrame, lateness_seconds: int = 0, window_seconds: int = 60) -> DataFrame:
+    """Adds ``window_end``, ``watermark`` and ``late`` to rows with a ``batch_minute`` and a ``window_start``.
+
+    Rows without a window (rejected messages) are never late.
+    """
+    ends = groups.withColumn("window_end", add_seconds(F.col("window_start"), window_seconds))
+    return ends.join(marks_for(batches, lateness_seconds), "batch_minute").withColumn(
+        "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
 
 
 def late_slack_micros() -> Column:

@@ -108,3 +108,19 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     inflates window counts and sums.
     """
     return monitoring.redeliveries_by_hour(feed(spark, tables_dir))
+
+
+def deduplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per published message, the one received first, with the number of its deliveries."""
+    return ingest.first_deliveries(ingest.records(feed(spark, tables_dir)))
+
+
+def deduplicate_records_into(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Write the deduplicated records table to ``table_dir``, replacing an earlier run's, and return it."""
+    write_table(deduplicate_records(spark, tables_dir), table_dir)
+    return read_table(spark, table_dir)
+
+
+def subscription_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival minute: how many messages still awaited their last delivery, and since when."""
+    return monitoring.subscription_backlog(feed(spark, tables_dir))

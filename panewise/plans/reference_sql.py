@@ -390,8 +390,12 @@ SELECT {_ts('w_us')} AS window_start, key, CAST(pane_index AS INTEGER) AS pane_i
 FROM assigned GROUP BY w_us, key, pane_index, opened_us
 """
 
-_LINES = f"""
-copies AS (SELECT * FROM summary_lines QUALIFY row_number() OVER (PARTITION BY message_id) = 1),
+
+
+def _typed_lines(topic: str) -> str:
+    """CTEs ending in ``good``: the well-formed lines of ``topic``, one per message."""
+    return f"""
+copies AS (SELECT * FROM {topic} QUALIFY row_number() OVER (PARTITION BY message_id) = 1),
 texts AS (SELECT message_id, publish_time, string_split(regexp_replace({_decoded('data')}, '\\r?\\n$', ''), ',') AS f
           FROM copies),
 lines AS (
@@ -408,6 +412,9 @@ good AS (
   WHERE n_fields = 5 AND emit_minute IS NOT NULL AND key_sum IS NOT NULL
     AND window_max IS NOT NULL AND window_count IS NOT NULL)"""
 
+
+_LINES = _typed_lines("summary_lines")
+
 PARSE_SUMMARY_LINES = f"""
 WITH {_LINES}
 SELECT message_id, emit_minute, key, key_sum, window_max, window_count, publish_time FROM good
@@ -475,3 +482,102 @@ SELECT {_ts('w_us')} AS window_start, CAST(records AS BIGINT) AS records, keys,
        c AS top_key_records, c / records AS top_key_share
 FROM g JOIN ranked USING (w_us) WHERE r = 1
 """
+
+PUBLISH_EARLY_PANES = f"""
+WITH RECURSIVE {FEED},{_flagged(0)},
+kept AS (
+  SELECT w_us, key AS k, recv_us, value FROM flagged WHERE NOT late
+  UNION ALL SELECT w_us, NULL, recv_us, value FROM flagged WHERE NOT late),
+opens AS (
+  SELECT w_us, k, 0 AS pane_index, min(recv_us) AS opened_us FROM kept GROUP BY w_us, k
+  UNION ALL
+  SELECT w_us, k, pane_index + 1, next_us FROM (
+    SELECT o.*, (SELECT min(recv_us) FROM kept n WHERE n.w_us = o.w_us AND n.k IS NOT DISTINCT FROM o.k
+                 AND n.recv_us >= o.opened_us + 60000000) AS next_us FROM opens o) WHERE next_us IS NOT NULL),
+panes AS (
+  SELECT o.w_us, o.k, pane_index, opened_us, CAST(sum(value) AS BIGINT) AS key_sum,
+         max(value) AS hi, count(*) AS n
+  FROM opens o JOIN kept r ON r.w_us = o.w_us AND r.k IS NOT DISTINCT FROM o.k
+   AND r.recv_us >= o.opened_us AND r.recv_us < o.opened_us + 60000000
+  GROUP BY ALL),
+latest AS (
+  SELECT p.w_us, p.k AS key, p.pane_index, p.opened_us + 60000000 AS due_us, p.key_sum,
+         arg_max(w.hi, w.opened_us) AS window_max, arg_max(w.n, w.opened_us) AS window_count
+  FROM panes p JOIN panes w ON w.w_us = p.w_us AND w.k IS NULL AND w.opened_us <= p.opened_us
+  WHERE p.k IS NOT NULL GROUP BY ALL)
+SELECT {_ts('w_us')} AS window_start, key, CAST(pane_index AS INTEGER) AS pane_index, {_ts('due_us')} AS due_at,
+       key_sum, window_max, window_count,
+       concat_ws(',', {_floor('due_us', 60_000_000)} // 60000000, key, key_sum, window_max, window_count) AS line
+FROM latest
+"""
+
+REPLAY_FEED = f"""
+WITH m AS (SELECT *, {_floor('epoch_us(received_at)', 60_000_000)} AS batch_us FROM feed_messages)
+SELECT dense_rank() OVER (ORDER BY batch_us) - 1 AS batch_index, {_ts('batch_us')} AS batch_minute,
+       message_id, data, attributes, publish_time, ordering_key, delivery_attempt, received_at
+FROM m
+"""
+
+REPAIR_LATE_WINDOWS = f"""
+WITH {FEED},{_flagged(0)},
+k AS (SELECT w_us, key, CAST(sum(value) AS BIGINT) AS s, CAST(sum(value) FILTER (NOT late) AS BIGINT) AS live_s
+      FROM flagged GROUP BY ALL),
+g AS (SELECT w_us, max(value) AS m, count(*) AS n, max(value) FILTER (NOT late) AS live_m,
+             count(*) FILTER (NOT late) AS live_n FROM flagged GROUP BY ALL)
+SELECT {_ts('w_us')} AS window_start, key, live_s AS live_key_sum, s AS key_sum,
+       CASE WHEN live_s IS NOT NULL THEN live_m END AS live_window_max, m AS window_max,
+       CASE WHEN live_s IS NOT NULL THEN live_n END AS live_window_count, n AS window_count
+FROM k JOIN g USING (w_us) WHERE n <> live_n
+"""
+
+DEDUPLICATE_RECORDS = f"""
+WITH {FEED},
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY message_id) AS deliveries
+  FROM classified WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, event_us, key, value) = 1)
+SELECT message_id, key, value, {_ts('event_us')} AS event_time, received_at, deliveries FROM ranked
+"""
+
+SUBSCRIPTION_BACKLOG = f"""
+WITH waits AS (
+  SELECT min(epoch_us(publish_time)) AS since, max(epoch_us(received_at)) AS until
+  FROM feed_messages GROUP BY message_id),
+minutes AS (SELECT {_floor('epoch_us(received_at)', 60_000_000)} AS m_us, count(*) AS deliveries
+            FROM feed_messages GROUP BY 1)
+SELECT {_ts('m_us')} AS arrival_minute, deliveries, count(since) AS pending, {_ts('min(since)')} AS oldest_published
+FROM minutes LEFT JOIN waits ON since <= m_us + 60000000 AND until > m_us + 60000000
+GROUP BY m_us, deliveries
+"""
+
+GATEWAY_HEALTH = f"""
+WITH {FEED},{_flagged(0)},
+hours AS (
+  SELECT c.*, {_floor('epoch_us(publish_time)', 3_600_000_000)} AS h_us,
+         coalesce({_floor('event_us', 60_000_000)} + 60000000 <= wm_us AND reason IS NULL, false) AS is_late
+  FROM classified c JOIN marks ON batch_us = {_floor('epoch_us(received_at)', 60_000_000)})
+SELECT {_ts('h_us')} AS hour_start, attributes['origin'] AS gateway, count(*) AS deliveries,
+       count(*) FILTER (reason IS NOT NULL) AS rejected,
+       count(*) FILTER (time_source IN ('publish_time', 'unreadable')) AS untimed, count(*) FILTER (is_late) AS late
+FROM hours GROUP BY 1, 2
+"""
+
+SUMMARY_RECONCILIATION = f"""
+WITH feed_part AS (
+  WITH {_classified("archive_messages", fallback=True)}
+  SELECT {_floor('event_us', 60_000_000)} // 60000000 + 1 AS emit_minute, key, count(*) AS records,
+         sum(CAST(value AS HUGEINT)) AS s
+  FROM classified WHERE reason IS NULL GROUP BY 1, 2),
+line_part AS (
+  WITH {_typed_lines("archive_lines")}
+  SELECT emit_minute, key, count(*) AS panes, sum(CAST(key_sum AS HUGEINT)) AS s FROM good GROUP BY 1, 2),
+both_sides AS (
+  SELECT emit_minute, key, coalesce(panes, 0) AS panes, coalesce(records, 0) AS records,
+         CAST(((l.s + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS published_sum,
+         CAST(((f.s + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS recomputed_sum
+  FROM line_part l FULL JOIN feed_part f USING (emit_minute, key))
+SELECT emit_minute, key, panes, published_sum, records, recomputed_sum,
+       CASE WHEN panes = 0 THEN 'not_published' WHEN records = 0 THEN 'not_in_feed'
+            WHEN published_sum = recomputed_sum THEN 'match' ELSE 'differs' END AS status
+FROM both_sides
+"""

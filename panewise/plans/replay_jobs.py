@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from panewise.functions.render import emit_minute, summary_line
 from panewise.functions.timecols import add_seconds
-from panewise.operators import aggregates, ingest, panes, replay
+from panewise.operators import aggregates, ingest, monitoring, panes, repairs, replay
 from panewise.plans.ingest_jobs import feed
+from panewise.sources import tables
 from panewise.sources.sinks import write_table
 
 WINDOW_SECONDS = 60
@@ -48,10 +49,11 @@ def write_late_records(spark: SparkSession, tables_dir: str, side_dir: str) -> D
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per one-minute window: records, how many the stream drops as late, and the largest delay."""
-    return flagged(spark, tables_dir).groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("late").alias("late_records"),
-        F.max(replay.delay_millis()).alias("max_delay_ms"),
+    groups = replay.flag_late_groups(ingest.classify(feed(spark, tables_dir)), 0, WINDOW_SECONDS, by_key=False)
+    return groups.groupBy("window_start").agg(
+        F.sum("key_count").alias("records"),
+        F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late_records"),
+        F.max("max_delay_ms").alias("max_delay_ms"),
     )
 
 
@@ -158,3 +160,43 @@ def flush_after_delay(spark: SparkSession, tables_dir: str, delay_seconds: int =
     """Early partial sums per window and key, one per processing-time pane of ``delay_seconds``."""
     on_time = flagged(spark, tables_dir).filter(~F.col("late"))
     return panes.flush_panes(on_time, delay_seconds)
+
+
+def publish_early_panes(spark: SparkSession, tables_dir: str, delay_seconds: int = FLUSH_DELAY_SECONDS) -> DataFrame:
+    """Early results: the line of each window and key's partial sum, ``delay_seconds`` after its pane opened."""
+    on_time = flagged(spark, tables_dir).filter(~F.col("late"))
+    return panes.early_lines(on_time, delay_seconds)
+
+
+def replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery of the stored feed with the arrival batch in which a replay hands it to a live job."""
+    messages = feed(spark, tables_dir)
+    return replay.in_batches(messages, replay.numbered_batches(messages))
+
+
+def gateway_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish hour and sending gateway: deliveries, and how many were rejected, untimed or late."""
+    classified = ingest.classify(feed(spark, tables_dir))
+    return monitoring.gateway_health(classified, replay.batch_table(classified))
+
+
+def repair_late_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the live summary table that late records would have changed, with the live and the true totals."""
+    groups = replay.flag_late_groups(ingest.classify(feed(spark, tables_dir)), 0, WINDOW_SECONDS)
+    return repairs.late_corrections(groups)
+
+
+def repair_late_windows_into(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Correct the summary table at ``table_dir`` to the true totals and return the corrections it needed.
+
+    The window hours that hold a wrong row are rewritten whole; a second run
+    finds nothing to correct and writes nothing.
+    """
+    truth = aggregates.summarize(aggregates.with_window(ingest.records(feed(spark, tables_dir)), WINDOW_SECONDS))
+    live = tables.read_summary_table(spark, table_dir)
+    corrections = repairs.table_corrections(live, truth).checkpoint()
+    hours = corrections.select(tables.window_hour(F.col("window_start")).alias("window_hour")).distinct()
+    wrong = truth.withColumn("window_hour", tables.window_hour(F.col("window_start"))).join(
+        hours, "window_hour", "left_semi")
+    tables.write_summary_table(wrong, table_dir)
+    return corrections

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from panewise.operators import aggregates, ingest, lines, redrive
 from panewise.plans.ingest_jobs import feed
 from panewise.sources import tables
-from panewise.sources.messages import read_topic, table_path
+from panewise.sources.messages import read_feed, read_topic, table_path
 from panewise.sources.sinks import write_table
 
 SUMMARY_LINES = "summary_lines"
 ERROR_MESSAGES = "error_messages"
+ARCHIVE_MESSAGES = "archive_messages"
+ARCHIVE_LINES = "archive_lines"
 WINDOW_SECONDS = 60
 
 
@@ -110,3 +112,10 @@ def window_summary_with_redrive_into(spark: SparkSession, tables_dir: str, table
     )
     tables.write_summary_table(affected.drop("window_hour"), table_dir)
     return tables.read_summary_table(spark, table_dir)
+
+
+def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per emit minute and key: what an earlier run published against a recomputation from the archived feed."""
+    published = lines.typed_lines(read_topic(spark, table_path(tables_dir, ARCHIVE_LINES)))
+    archived = ingest.records(read_feed(spark, table_path(tables_dir, ARCHIVE_MESSAGES)))
+    return lines.reconcile(published, archived, WINDOW_SECONDS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("feed_messages", "summary_lines", "error_messages")
+TABLES = ("feed_messages", "summary_lines", "error_messages", "archive_messages", "archive_lines")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -50,6 +50,13 @@ JOBS = {
     "error_topic_triage": (topic_jobs.error_topic_triage, reference_sql.ERROR_TOPIC_TRIAGE),
     "window_summary_with_redrive": (topic_jobs.window_summary_with_redrive,
                                     reference_sql.WINDOW_SUMMARY_WITH_REDRIVE),
+    "publish_early_panes": (replay_jobs.publish_early_panes, reference_sql.PUBLISH_EARLY_PANES),
+    "replay_feed": (replay_jobs.replay_feed, reference_sql.REPLAY_FEED),
+    "repair_late_windows": (replay_jobs.repair_late_windows, reference_sql.REPAIR_LATE_WINDOWS),
+    "gateway_health": (replay_jobs.gateway_health, reference_sql.GATEWAY_HEALTH),
+    "deduplicate_records": (ingest_jobs.deduplicate_records, reference_sql.DEDUPLICATE_RECORDS),
+    "subscription_backlog": (ingest_jobs.subscription_backlog, reference_sql.SUBSCRIPTION_BACKLOG),
+    "summary_reconciliation": (topic_jobs.summary_reconciliation, reference_sql.SUMMARY_RECONCILIATION),
 }
 
 
