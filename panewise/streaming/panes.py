@@ -4,7 +4,8 @@ Deltas and merges run in ``foreachBatch`` on raw records, where Spark does not
 drop late rows by itself. So each batch applies the stream's late rule
 explicitly: a small ``marks`` table keeps, per batch id, the largest event
 time seen so far, and batch ``n`` drops records whose window ends at or
-before the mark of batch ``n - 2`` minus the lateness. Every write replaces
+before the mark of batch ``n - 2`` minus the lateness. That is also the rule
+of the live summary, so a record is in its lines or in the late audit. Every write replaces
 only what its own batch id wrote, so replaying a batch after a restart
 changes nothing.
 """
@@ -22,37 +23,57 @@ from panewise.functions.timecols import MICROS_PER_SECOND, floor_div, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
 from panewise.sources.tables import read_if_present
-from panewise.streaming.summary import RunningJob, apply_trigger, classified_stream
+from panewise.streaming.summary import (
+    RunningJob,
+    apply_trigger,
+    classified_stream,
+    closable_stream,
+    late_rule_kept,
+)
 
 # The summary table is rewritten one hour of windows at a time.
 PARTITION_SECONDS = 3600
 
 
-def batch_mark(spark: SparkSession, records: DataFrame, batch_id: int, marks_dir: str):
-    """Record the largest event time seen through this batch; return that of the batch two back.
+MARK_SCHEMA = "records long, running_max_us long, previous_max_us long, watermark_us long, late_records long"
 
-    Marks are kept in microseconds, one partition per batch id.
+
+def batch_mark(spark: SparkSession, records: DataFrame, batch_id: int, marks_dir: str,
+               lateness_seconds: int = 0, window_seconds: int = 60) -> int | None:
+    """The batch's watermark in microseconds, or None for the first two batches.
+
+    It is the largest event time up to two batches earlier, minus the
+    lateness. One row per batch keeps what the next one needs, next to the
+    batch's records and how many of them are late, so the marks are also the
+    progress report of all batches. Only the previous batch's row is read.
     """
-    marks = read_if_present(spark, marks_dir)
-    earlier = []
-    if marks is not None:
-        earlier = marks.filter(F.col(BATCH_COLUMN) < batch_id).orderBy(F.col(BATCH_COLUMN).desc()).limit(2).collect()
-    previous_max = earlier[0]["running_max_us"] if earlier else None
-    two_back = earlier[1]["running_max_us"] if len(earlier) > 1 else None
-    batch_max = records.agg(F.max(F.unix_micros("event_time"))).first()[0]
-    running = max([t for t in (previous_max, batch_max) if t is not None], default=None)
-    write_batch_partition(spark.createDataFrame([(running,)], "running_max_us long"), marks_dir, batch_id)
-    return two_back
-
-
-def on_time_records(records: DataFrame, mark_us: int | None, lateness_seconds: int,
-                    window_seconds: int) -> DataFrame:
-    """Records whose window ends after the batch's watermark (the mark minus the lateness)."""
+    last = None
+    if batch_id > 0:
+        marks = read_if_present(spark, f"{marks_dir}/{BATCH_COLUMN}={batch_id - 1}", MARK_SCHEMA)
+        last = marks.first() if marks is not None else None
+    two_back = last["previous_max_us"] if last else None
+    watermark = None if two_back is None else two_back - lateness_seconds * MICROS_PER_SECOND
+    totals = aggregates.with_window(records, window_seconds).agg(
+        F.count(F.lit(1)).alias("records"), F.max(F.unix_micros("event_time")).alias("max_us"),
+        F.count_if(F.unix_micros("window_end") <= F.lit(watermark).cast("long")).alias("late"),
+    ).first()
+    previous = last["running_max_us"] if last else None
+    running = max((t for t in (previous, totals["max_us"]) if t is not None), default=None)
+    row = (totals["records"], running, previous, watermark, totals["late"])
+    write_batch_partition(spark.createDataFrame([row], MARK_SCHEMA), marks_dir, batch_id)
+    return watermark
+
+
+def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every batch of a pane or audit job: its records, the watermark in force and its late records."""
+    return spark.read.parquet(f"{state_dir}/marks").select(
+        BATCH_COLUMN, "records", F.timestamp_micros("watermark_us").alias("watermark"), "late_records")
+
+
+def on_time_records(records: DataFrame, watermark_us: int | None, window_seconds: int) -> DataFrame:
+    """Records whose window ends after the batch's watermark."""
     windowed = aggregates.with_window(records, window_seconds)
-    if mark_us is None:
-        return windowed
-    cut = F.lit(mark_us - lateness_seconds * MICROS_PER_SECOND)
-    return windowed.filter(F.unix_micros("window_end") > cut)
+    return windowed if watermark_us is None else windowed.filter(F.unix_micros("window_end") > watermark_us)
 
 
 def batch_deltas(on_time: DataFrame, records: DataFrame) -> DataFrame:
@@ -78,8 +99,8 @@ def start_delta_panes(spark: SparkSession, source_dir: str | DataFrame, panes_di
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks")
-            on_time = on_time_records(records, mark, lateness_seconds, window_seconds)
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
+            on_time = on_time_records(records, mark, window_seconds)
             write_batch_partition(batch_deltas(on_time, records), panes_dir, batch_id)
         finally:
             records.unpersist()
@@ -100,14 +121,10 @@ def start_late_record_audit(spark: SparkSession, source_dir: str | DataFrame, si
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks")
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
             windowed = aggregates.with_window(records, window_seconds)
-            if mark is None:
-                late = windowed.limit(0)
-            else:
-                cut = mark - lateness_seconds * MICROS_PER_SECOND
-                late = windowed.filter(F.unix_micros("window_end") <= F.lit(cut))
-            watermark = F.timestamp_micros(F.lit(None if mark is None else cut).cast("long"))
+            late = windowed.filter(F.unix_micros("window_end") <= F.lit(mark).cast("long"))
+            watermark = F.timestamp_micros(F.lit(mark).cast("long"))
             write_batch_partition(
                 late.select("message_id", "key", "value", "event_time", "received_at", "window_start",
                             watermark.alias("watermark")),
@@ -175,8 +192,8 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks")
-            on_time = on_time_records(records, mark, lateness_seconds, window_seconds)
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
+            on_time = on_time_records(records, mark, window_seconds)
             merge_deltas(spark, aggregates.key_aggregates(on_time, ("window_start",)), table_dir, batch_id)
         finally:
             records.unpersist()
@@ -269,7 +286,8 @@ def _stateful_panes(records: DataFrame, window_seconds: int, opens_new_pane) ->
 
 def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
                             *, delay_seconds: int = 60, window_seconds: int = 60,
-                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
+                            files_per_batch: int | None = None, trigger: dict | None = None,
+                            feed_ended: bool = False) -> RunningJob:
     """Start the stream that emits a window and key's partial sum per pane of ``delay_seconds``.
 
     ``received_at`` is the pane clock: a record at least ``delay_seconds``
@@ -277,30 +295,35 @@ def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, pa
     marks late are left out, as in the summary.
     """
     delay_us = delay_seconds * MICROS_PER_SECOND
-    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
+    records = ingest.accepted(closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended))
     panes = _stateful_panes(records, window_seconds, lambda opened, count, t: t >= opened + delay_us)
-    query = apply_trigger(
+    writer = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/flush").option("path", panes_dir),
         trigger,
-    ).start()
+    )
+    with late_rule_kept(spark, feed_ended):
+        query = writer.start()
     return RunningJob({"flush": query})
 
 
 def start_cap_panes_per_key(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
                             *, limit: int = 1000, window_seconds: int = 60,
-                            files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
+                            files_per_batch: int | None = None, trigger: dict | None = None,
+                            feed_ended: bool = False) -> RunningJob:
     """Start the stream that cuts each window and key into panes of at most ``limit`` records, in arrival order.
 
     A full pane is published as soon as the next record arrives; the last,
     partial pane when the window closes. No record is dropped, and a hot key
     never holds more than one open pane in state.
     """
-    records = ingest.accepted(classified_stream(spark, source_dir, files_per_batch))
+    records = ingest.accepted(closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended))
     panes = _stateful_panes(records, window_seconds, lambda opened, count, t: count >= limit)
-    query = apply_trigger(
+    writer = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/cap_panes").option("path", panes_dir),
         trigger,
-    ).start()
+    )
+    with late_rule_kept(spark, feed_ended):
+        query = writer.start()
     return RunningJob({"cap_panes": query})

@@ -12,6 +12,14 @@ Two streaming queries share one source:
 * ``dead_letter``: messages that cannot become records, with their reason,
   appended to the error folder by the exactly-once file sink.
 
+One late rule holds however the job runs: a batch drops the records whose
+window ends at or before the largest event time up to two batches earlier,
+minus the lateness. Spark's extra batches without data would move that mark
+on during a pause or a stop, and so drop records that an unbroken run keeps.
+Live jobs therefore run without them. The price is that a window is published
+by the next batch with data after its close; once a feed has ended, a last
+run with ``feed_ended`` publishes what its final event time closes.
+
 Both keep their progress under ``checkpoint_dir``. The summary's progress
 folder is named for its window length and lateness, so launching with a new
 length starts from fresh saved progress instead of clashing with old state.
@@ -19,6 +27,8 @@ length starts from fresh saved progress instead of clashing with old state.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -28,9 +38,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panewise.functions.render import emit_minute, summary_line
 from panewise.operators import aggregates, ingest
-from panewise.sources.messages import read_feed_stream
+from panewise.sources.messages import FEED_SCHEMA, read_feed_stream
 from panewise.sources.sinks import as_messages, write_batch_partition
+from panewise.sources.tables import read_if_present
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 REJECT_COLUMNS = ("message_id", "data", "attributes", "publish_time", "received_at", "reason")
 
 
@@ -58,6 +70,17 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
 
 
+@contextmanager
+def late_rule_kept(spark: SparkSession, feed_ended: bool) -> Iterator[None]:
+    """Queries started inside run batches without data only when the feed has ended."""
+    before = spark.conf.get(NO_DATA_BATCHES)
+    spark.conf.set(NO_DATA_BATCHES, str(feed_ended).lower())
+    try:
+        yield
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, before)
+
+
 def classified_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
     """The message stream, classified, with the ingest counters observed per micro-batch.
 
@@ -69,6 +92,21 @@ def classified_stream(spark: SparkSession, source: str | DataFrame, files_per_ba
     return ingest.classify(messages, metrics_name=ingest.INGEST_METRICS)
 
 
+def closable_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None,
+                    checkpoint_dir: str, feed_ended: bool) -> DataFrame:
+    """The classified stream joined by a folder of empty message files, each of which marks an end of the feed.
+
+    A query that finds no new data makes no batch, so after a stop it could not
+    close its last windows; an end mark is new data without a message.
+    """
+    ends = f"{checkpoint_dir}/feed_ends"
+    if feed_ended or read_if_present(spark, ends, FEED_SCHEMA) is None:
+        spark.createDataFrame([], FEED_SCHEMA).write.mode("append").parquet(ends)
+    messages = source if isinstance(source, DataFrame) else read_feed_stream(spark, source, files_per_batch)
+    marks = read_feed_stream(spark, ends)
+    return classified_stream(spark, messages.select(*marks.columns).unionByName(marks), files_per_batch)
+
+
 def streaming_key_aggregates(records: DataFrame, window_seconds: int, lateness_seconds: int) -> DataFrame:
     """Per (window, key) aggregate of a record stream, released once the watermark closes the window."""
     return (
@@ -93,38 +131,50 @@ def closed_window_rows(released: DataFrame, clock: Column | None = None) -> Data
     return summary.withColumn("line", line)
 
 
-def start_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic_dir: str, dead_letter_dir: str,
+def start_window_summary(spark: SparkSession, source_dir: str | DataFrame,
+                         topic: str | Callable[[DataFrame, int], None], dead_letter_dir: str,
                          checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                          files_per_batch: int | None = None, trigger: dict | None = None,
-                         summary_dir: str | None = None) -> RunningJob:
+                         summary_dir: str | None = None, feed_ended: bool = False) -> RunningJob:
     """Start the live summary over message files arriving in ``source_dir`` (or a message stream).
 
-    ``trigger`` takes ``DataStreamWriter.trigger`` keywords (default: every
-    60 seconds; ``{"availableNow": True}`` replays what is there and stops).
-    When ``summary_dir`` is given, the typed summary rows are kept there too.
+    ``topic`` is a folder for the published lines, or a function that sends one
+    batch of messages (``sources.sinks.kafka_topic``); a batch repeated after a
+    crash comes with the same batch id. ``trigger`` takes
+    ``DataStreamWriter.trigger`` keywords (default: every 60 seconds;
+    ``{"availableNow": True}`` replays what is there and stops). When
+    ``summary_dir`` is given, the typed summary rows are kept there too.
+    ``feed_ended`` also publishes the windows closed by the feed's last event time.
     """
-    classified = classified_stream(spark, source_dir, files_per_batch)
+    classified = closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended)
     records = ingest.accepted(classified).select(*ingest.RECORD_COLUMNS)
     released = streaming_key_aggregates(records, window_seconds, lateness_seconds)
 
     # Batch ids start again with every new saved progress, so each has its own part of the output.
     part = f"run={window_seconds}s-late{lateness_seconds}s-{crc32(checkpoint_dir.encode()):08x}"
 
+    def send_to_folder(messages: DataFrame, batch_id: int) -> None:
+        write_batch_partition(messages, f"{topic}/{part}", batch_id)
+
+    send = topic if callable(topic) else send_to_folder
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = closed_window_rows(batch).persist()
         try:
-            write_batch_partition(as_messages(rows), f"{topic_dir}/{part}", batch_id)
+            send(as_messages(rows), batch_id)
             if summary_dir:
                 write_batch_partition(rows.drop("line"), f"{summary_dir}/{part}", batch_id)
         finally:
             rows.unpersist()
 
-    summary_query = apply_trigger(
+    summary_writer = apply_trigger(
         released.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/summary-{window_seconds}s-late{lateness_seconds}s")
         .foreachBatch(publish),
         trigger,
-    ).start()
+    )
+    with late_rule_kept(spark, feed_ended):
+        summary_query = summary_writer.start()
     dead_letters = ingest.rejected(classified).select(*REJECT_COLUMNS)
     dead_letter_query = apply_trigger(
         dead_letters.writeStream.outputMode("append").format("parquet")
@@ -135,27 +185,8 @@ def start_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic
     return RunningJob({"summary": summary_query, "dead_letter": dead_letter_query})
 
 
-def run_window_summary(spark: SparkSession, source_dir: str | DataFrame, topic_dir: str, dead_letter_dir: str,
+def run_window_summary(spark: SparkSession, source_dir: str | DataFrame,
+                       topic: str | Callable[[DataFrame, int], None], dead_letter_dir: str,
                        checkpoint_dir: str, **options) -> None:
     """Entry point: start the job and run until it is stopped or fails."""
-    start_window_summary(spark, source_dir, topic_dir, dead_letter_dir, checkpoint_dir, **options).wait()
-
-
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """The query's recent micro-batches as rows: batch id, watermark in force, rows read and dropped.
-
-    Built from Spark's own progress events (at most the last few hundred
-    batches), so it costs nothing on the data path. ``records`` and
-    ``rejected`` come from the ingest counters observed in each batch.
-    """
-    rows = []
-    for p in query.recentProgress:
-        metrics = (p.get("observedMetrics") or {}).get(ingest.INGEST_METRICS)
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators") or [])
-        watermark = (p.get("eventTime") or {}).get("watermark")
-        records = metrics["records"] if metrics is not None else None
-        rejected = metrics["rejected"] if metrics is not None else None
-        rows.append((p["batchId"], watermark, p.get("numInputRows", 0), records, rejected, dropped))
-    schema = ("batch_id long, watermark string, deliveries long, records long, rejected long, "
-              "rows_dropped_by_watermark long")
-    return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))
+    start_window_summary(spark, source_dir, topic, dead_letter_dir, checkpoint_dir, **options).wait()

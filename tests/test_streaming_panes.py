@@ -60,7 +60,7 @@ def test_live_flush_panes_equal_model(spark, scratch_dir):
     rows = feed_rows(seed=19, minutes=15)
     write_minute_files(rows, f"{scratch_dir}/in")
     panes_stream.start_flush_after_delay(
-        spark, f"{scratch_dir}/in", f"{scratch_dir}/panes", f"{scratch_dir}/chk", files_per_batch=1, trigger=REPLAY,
+        spark, f"{scratch_dir}/in", f"{scratch_dir}/panes", f"{scratch_dir}/chk", files_per_batch=1, trigger=REPLAY, feed_ended=True,
     ).wait()
     columns = ["window_start", "key", "pane_index", "opened_at", "key_sum", "records"]
     got = rows_of(spark.read.parquet(f"{scratch_dir}/panes"), columns)
@@ -78,7 +78,7 @@ def test_live_capped_panes_lose_nothing(spark, scratch_dir):
     write_minute_files(rows, f"{scratch_dir}/in")
     panes_stream.start_cap_panes_per_key(
         spark, f"{scratch_dir}/in", f"{scratch_dir}/panes", f"{scratch_dir}/chk", limit=3,
-        files_per_batch=1, trigger=REPLAY,
+        files_per_batch=1, trigger=REPLAY, feed_ended=True,
     ).wait()
     got = spark.read.parquet(f"{scratch_dir}/panes")
     assert got.filter("records > 3").count() == 0

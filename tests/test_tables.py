@@ -10,7 +10,6 @@ from panewise.operators import ingest, replay
 from panewise.plans import ingest_jobs, replay_jobs, summary_jobs, topic_jobs
 from panewise.sources.messages import FEED_SCHEMA
 from panewise.streaming import panes as panes_stream
-from panewise.streaming import summary as summary_stream
 
 
 def rows_of(df, columns=None):
@@ -67,14 +66,9 @@ def test_live_late_audit_and_progress_metrics(spark, scratch_dir):
     model = replay.flag_late(classified).filter("late").select(*columns)
     assert rows_of(spark.read.parquet(f"{scratch_dir}/late"), columns) == rows_of(model)
 
-    job = summary_stream.start_window_summary(
-        spark, f"{scratch_dir}/in", f"{scratch_dir}/topic", f"{scratch_dir}/dead", f"{scratch_dir}/chk2",
-        files_per_batch=1, trigger={"availableNow": True},
-    )
-    job.wait()
-    report = summary_stream.progress_report(spark, job.queries["summary"]).collect()
-    assert report
-    assert sum(r.deliveries for r in report) == len(rows)
-    assert sum((r.records or 0) + (r.rejected or 0) for r in report) == len(rows)
-    marks = [r.watermark for r in report if r.watermark is not None]
-    assert marks == sorted(marks)
+    progress = panes_stream.read_progress(spark, f"{scratch_dir}/state").orderBy("batch_id").collect()
+    counts = replay.flag_late_groups(classified, by_key=False).groupBy("batch_minute").agg(
+        F.sum("key_count").alias("records"), F.max("watermark").alias("watermark"),
+        F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late"))
+    expected = [tuple(r)[1:] for r in counts.orderBy("batch_minute").collect()]
+    assert [tuple(r)[1:] for r in progress if r.records] == expected
