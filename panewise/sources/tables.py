@@ -1,11 +1,9 @@
 """Result tables kept up to date in place: the window summary and merged summary lines.
 
-Without a transactional table format, updates rewrite whole partitions with
-dynamic partition overwrite: the summary table is partitioned by the hour of
-its windows, the merged-lines table by the hour of the emit minute. A
-partition is rebuilt from its old content plus the change, staged through a
-checkpoint in the shared checkpoint folder so the job never reads and
-overwrites the same files at once.
+The summary table is partitioned by the hour of its windows, and an update
+recomputes and replaces whole hours, so running it again after a crash mends
+them. The merged-lines table only grows: it holds the lines themselves and
+adds them up when it is read.
 """
 
 from __future__ import annotations
@@ -16,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
+from panewise.operators.lines import merge_panes
 
 SUMMARY_COLUMNS = ("window_start", "key", "key_sum", "window_max", "window_count")
-MERGED_LINE_COLUMNS = ("emit_minute", "key", "key_sum", "panes", "last_published")
+LINE_COLUMNS = ("message_id", "emit_minute", "key", "key_sum", "publish_time")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -53,50 +52,18 @@ def read_summary_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_summary_lines(spark: SparkSession, typed_lines: DataFrame, table_dir: str) -> None:
-    """Upsert well-formed lines into the (emit_minute, key) table, each message id counted once.
+    """Add well-formed lines to the merged-lines table, each message id once.
 
-    Each emit-hour partition holds its totals and the ids of the lines they
-    count, rewritten together, so reading the same messages again, or in
-    another order, leaves the table unchanged.
+    Only lines the table lacks are appended, and nothing is rewritten: reading
+    the same messages again, in another order or after a crash, adds nothing.
     """
-    lines = (
-        typed_lines.dropDuplicates(["message_id"])
-        .select("message_id", "emit_minute", "key", "key_sum", "publish_time")
-        .withColumn("emit_hour", floor_div(F.col("emit_minute"), 60))
-    )
-    touched = [r.emit_hour for r in lines.select("emit_hour").distinct().collect()]
-    current = read_if_present(spark, table_dir)
-    if current is not None:
-        current = current.filter(F.col("emit_hour").isin(touched))
-        seen = current.filter(F.col("message_id").isNotNull()).select("message_id", "emit_hour")
-        lines = lines.join(seen, ["message_id", "emit_hour"], "left_anti")
-    hours = [r.emit_hour for r in lines.select("emit_hour").distinct().collect()]
-    if not hours:
-        return
-    new_totals = lines.groupBy("emit_hour", "emit_minute", "key").agg(
-        F.sum("key_sum").alias("key_sum"), F.count(F.lit(1)).alias("panes"),
-        F.max("publish_time").alias("last_published"),
-    )
-    old = current.filter(F.col("emit_hour").isin(hours)) if current is not None else None
-    if old is not None:
-        new_totals = new_totals.unionByName(
-            old.filter(F.col("message_id").isNull()).select(*new_totals.columns)
-        )
-    totals = new_totals.groupBy("emit_hour", "emit_minute", "key").agg(
-        F.sum("key_sum").alias("key_sum"), F.sum("panes").alias("panes"),
-        F.max("last_published").alias("last_published"),
-    ).withColumn("message_id", F.lit(None).cast("string"))
-    ids = lines.select("emit_hour", "message_id")
-    if old is not None:
-        ids = ids.unionByName(old.filter(F.col("message_id").isNotNull()).select("emit_hour", "message_id"))
-    ids = ids.select(
-        "emit_hour", F.lit(None).cast("long").alias("emit_minute"), F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("long").alias("key_sum"), F.lit(None).cast("long").alias("panes"),
-        F.lit(None).cast("timestamp").alias("last_published"), "message_id",
-    )
-    _overwrite_partitions(totals.unionByName(ids).checkpoint(), table_dir, "emit_hour")
+    new = typed_lines.select(*LINE_COLUMNS)
+    present = read_if_present(spark, table_dir)
+    if present is not None:
+        new = new.join(present.select("message_id"), "message_id", "left_anti").select(*LINE_COLUMNS)
+    new.checkpoint().write.mode("append").parquet(table_dir)
 
 
 def read_merged_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    table = spark.read.parquet(table_dir)
-    return table.filter(F.col("message_id").isNull()).select(*MERGED_LINE_COLUMNS)
+    """Per emit minute and key: the pane deltas added up; a line that two writers added counts once."""
+    return merge_panes(spark.read.parquet(table_dir).dropDuplicates(["message_id"]))

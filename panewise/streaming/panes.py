@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panewise.functions.timecols import MICROS_PER_SECOND, floor_div, floor_time
+from panewise.functions.timecols import MICROS_PER_SECOND, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
 from panewise.sources.tables import read_if_present
@@ -31,9 +31,6 @@ from panewise.streaming.summary import (
     late_rule_kept,
 )
 
-# The summary table is rewritten one hour of windows at a time.
-PARTITION_SECONDS = 3600
-
 
 MARK_SCHEMA = "records long, running_max_us long, previous_max_us long, watermark_us long, late_records long"
 
@@ -140,46 +137,14 @@ def start_late_record_audit(spark: SparkSession, source_dir: str | DataFrame, si
     return RunningJob({"late_audit": query})
 
 
-def merge_deltas(spark: SparkSession, deltas: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge one batch's per-(window, key) deltas into the summary table, by window hour.
+def merge_deltas(deltas: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add one batch's per-(window, key) aggregates to the summary table.
 
-    A partition remembers the batch that last rewrote it; partitions this
-    batch already rewrote are left alone, so a replayed batch adds nothing.
+    The table keeps each batch's rows in a partition of their own and adds them
+    up when it is read. A batch replaces nothing but its own partition, so a
+    crash at any point, followed by the replay of the batch, leaves the right totals.
     """
-    deltas = deltas.withColumn(
-        "window_hour", floor_div(F.unix_micros("window_start"), PARTITION_SECONDS * MICROS_PER_SECOND)
-    )
-    hours = [r.window_hour for r in deltas.select("window_hour").distinct().collect()]
-    if not hours:
-        return
-    current = read_if_present(spark, table_dir)
-    if current is not None:
-        current = current.filter(F.col("window_hour").isin(hours))
-        done = {r.window_hour for r in current.filter(F.col(BATCH_COLUMN) >= batch_id)
-                .select("window_hour").distinct().collect()}
-        hours = [h for h in hours if h not in done]
-        if not hours:
-            return
-        current = current.filter(F.col("window_hour").isin(hours))
-        deltas = deltas.filter(F.col("window_hour").isin(hours))
-    parts = deltas.select("window_hour", "window_start", "key", "key_sum", "key_max", "key_count")
-    if current is not None:
-        parts = parts.unionByName(
-            current.select("window_hour", "window_start", "key", "key_sum", "key_max", "key_count")
-        )
-    merged = aggregates.rollup(parts, ("window_hour", "window_start"))
-    whole = Window.partitionBy("window_start")
-    table = merged.select(
-        "window_start", "key", "key_sum", "key_max", "key_count",
-        F.max("key_max").over(whole).alias("window_max"),
-        F.sum("key_count").over(whole).alias("window_count"),
-        F.lit(batch_id).cast("long").alias(BATCH_COLUMN),
-        "window_hour",
-    ).checkpoint()
-    (
-        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_hour").parquet(table_dir)
-    )
+    write_batch_partition(deltas.select("window_start", "key", "key_sum", "key_max", "key_count"), table_dir, batch_id)
 
 
 def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame, table_dir: str,
@@ -194,7 +159,7 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame
         try:
             mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
             on_time = on_time_records(records, mark, window_seconds)
-            merge_deltas(spark, aggregates.key_aggregates(on_time, ("window_start",)), table_dir, batch_id)
+            merge_deltas(aggregates.key_aggregates(on_time, ("window_start",)), table_dir, batch_id)
         finally:
             records.unpersist()
 
@@ -206,7 +171,8 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame
 
 
 def read_summary_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("window_start", "key", "key_sum", "window_max", "window_count")
+    """The table's current totals per window and key."""
+    return aggregates.attach_stats(aggregates.rollup(spark.read.parquet(table_dir), ("window_start",)))
 
 
 FLUSH_OUTPUT = T.StructType([

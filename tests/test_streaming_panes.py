@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 from streams import write_minute_files
@@ -47,7 +48,7 @@ def test_live_upsert_equals_model_and_ignores_replayed_batches(spark, scratch_di
     table = spark.read.parquet(f"{scratch_dir}/table")
     last = table.agg(F.max("batch_id")).first()[0]
     deltas = table.filter(F.col("batch_id") == last).select("window_start", "key", "key_sum", "key_max", "key_count")
-    panes_stream.merge_deltas(spark, deltas, f"{scratch_dir}/table", last)
+    panes_stream.merge_deltas(deltas.checkpoint(), f"{scratch_dir}/table", last)
     after = rows_of(panes_stream.read_summary_table(spark, f"{scratch_dir}/table"),
                     ["window_start", "key", "key_sum", "window_max", "window_count"])
     assert before == after
@@ -56,6 +57,22 @@ def test_live_upsert_equals_model_and_ignores_replayed_batches(spark, scratch_di
     assert after == rows_of(model, ["window_start", "key", "key_sum", "window_max", "window_count"])
 
 
+def test_merge_cut_short_ends_with_the_right_totals(spark, scratch_dir):
+    """A crash that removed a batch's rows before it wrote them anew is mended by the replay of that batch."""
+    def deltas(value):
+        return spark.sql(f"SELECT TIMESTAMP '2024-01-01 00:00:00Z' AS window_start, 'a' AS key, {value}L AS key_sum, "
+                         f"{value} AS key_max, 1L AS key_count")
+
+    table = f"{scratch_dir}/table"
+    panes_stream.merge_deltas(deltas(3), table, 0)
+    panes_stream.merge_deltas(deltas(4), table, 1)
+    for name in os.listdir(f"{table}/batch_id=1"):
+        os.remove(f"{table}/batch_id=1/{name}")
+    panes_stream.merge_deltas(deltas(4), table, 1)
+    got = panes_stream.read_summary_table(spark, table).drop("window_start").collect()
+    assert [tuple(r) for r in got] == [("a", 7, 4, 2)]
+
+
 def test_live_flush_panes_equal_model(spark, scratch_dir):
     rows = feed_rows(seed=19, minutes=15)
     write_minute_files(rows, f"{scratch_dir}/in")
