@@ -12,7 +12,6 @@ changes nothing.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,14 +192,21 @@ FLUSH_STATE = T.StructType([
 ])
 
 
-def _pane_step(opens_new_pane):
+def _per_instant(frame: pd.DataFrame) -> pd.DataFrame:
+    """Records that arrived at the same instant as one row: their sum and number."""
+    return frame.groupby("arrived_us", as_index=False).agg(
+        {"window_us": "first", "window_end_us": "first", "message_id": "min", "value": "sum", "records": "sum"})
+
+
+def _pane_step(opens_new_pane, shorten=lambda frame: frame):
     """Per (window, key) state machine over records in arrival order.
 
     State is the open pane only: its index, opening time, sum and size.
     ``opens_new_pane(opened_us, count, arrived_us)`` says whether a record
     starts the next pane. A pane is published when the next one opens, and the
     last one when the watermark passes the window's end, which also releases
-    the group's state.
+    the group's state. ``shorten`` may merge rows of each Arrow batch that
+    always share a pane, before the key's whole micro-batch is put together.
     """
     def step(group_key, frames, state: GroupState):
         key = group_key[1]
@@ -210,19 +216,19 @@ def _pane_step(opens_new_pane):
             out.append((window_us, key, pane, opened, total, count))
             state.remove()
         else:
-            pdf = pd.concat(list(frames), ignore_index=True).sort_values(["arrived_us", "message_id"], kind="stable")
+            pdf = pd.concat([shorten(f) for f in frames], ignore_index=True).sort_values(["arrived_us", "message_id"], kind="stable")
             window_us, window_end_us = int(pdf["window_us"].iloc[0]), int(pdf["window_end_us"].iloc[0])
             if state.exists:
                 _, _, pane, opened, total, count = state.get
             else:
                 pane, opened, total, count = -1, None, 0, 0
-            for t, v in zip(pdf["arrived_us"].to_numpy(np.int64), pdf["value"].to_numpy(np.int64)):
-                if opened is not None and not opens_new_pane(opened, count, int(t)):
-                    total, count = total + int(v), count + 1
+            for t, v, n in zip(pdf["arrived_us"].tolist(), pdf["value"].tolist(), pdf["records"].tolist()):
+                if opened is not None and not opens_new_pane(opened, count, t):
+                    total, count = total + v, count + n
                     continue
                 if opened is not None:
                     out.append((window_us, key, pane, opened, total, count))
-                pane, opened, total, count = pane + 1, int(t), int(v), 1
+                pane, opened, total, count = pane + 1, t, v, n
             state.update((window_us, window_end_us, pane, opened, total, count))
             state.setTimeoutTimestamp(max(window_end_us // 1000, state.getCurrentWatermarkMs() + 1))
         if out:
@@ -230,7 +236,7 @@ def _pane_step(opens_new_pane):
     return step
 
 
-def _stateful_panes(records: DataFrame, window_seconds: int, opens_new_pane) -> DataFrame:
+def _stateful_panes(records: DataFrame, window_seconds: int, step) -> DataFrame:
     grouped = (
         records.withWatermark("event_time", "0 seconds")
         .select(F.window("event_time", f"{window_seconds} seconds").alias("window"), "key", "message_id",
@@ -239,11 +245,12 @@ def _stateful_panes(records: DataFrame, window_seconds: int, opens_new_pane) ->
             "window", "key", "message_id",
             F.unix_micros("window.start").alias("window_us"), F.unix_micros("window.end").alias("window_end_us"),
             F.unix_micros("received_at").alias("arrived_us"), F.col("value").cast("long").alias("value"),
+            F.lit(1).cast("long").alias("records"),
         )
         .groupBy("window", "key")
     )
     return grouped.applyInPandasWithState(
-        _pane_step(opens_new_pane), FLUSH_OUTPUT, FLUSH_STATE, "append", GroupStateTimeout.EventTimeTimeout,
+        step, FLUSH_OUTPUT, FLUSH_STATE, "append", GroupStateTimeout.EventTimeTimeout,
     ).select(
         F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
         F.timestamp_micros("opened_us").alias("opened_at"), "key_sum", "records",
@@ -262,7 +269,8 @@ def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, pa
     """
     delay_us = delay_seconds * MICROS_PER_SECOND
     records = ingest.accepted(closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended))
-    panes = _stateful_panes(records, window_seconds, lambda opened, count, t: t >= opened + delay_us)
+    panes = _stateful_panes(
+        records, window_seconds, _pane_step(lambda opened, count, t: t >= opened + delay_us, _per_instant))
     writer = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/flush").option("path", panes_dir),
@@ -284,7 +292,7 @@ def start_cap_panes_per_key(spark: SparkSession, source_dir: str | DataFrame, pa
     never holds more than one open pane in state.
     """
     records = ingest.accepted(closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended))
-    panes = _stateful_panes(records, window_seconds, lambda opened, count, t: count >= limit)
+    panes = _stateful_panes(records, window_seconds, _pane_step(lambda opened, count, t: count >= limit))
     writer = apply_trigger(
         panes.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/cap_panes").option("path", panes_dir),
