@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         live.add_argument(flag, required=True)
     live.add_argument("--window-seconds", type=int, default=60)
     live.add_argument("--lateness-seconds", type=int, default=0)
+    live.add_argument("--feed-ended", action="store_true",
+                      help="take what is left of an ended feed, publish its last windows and stop")
     ingest = sub.add_parser("live-ingest", help="the live ingest into records and rejects tables, until stopped")
     for flag in ("--source", "--records", "--rejects", "--checkpoint"):
         ingest.add_argument(flag, required=True)
@@ -60,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         summary_stream.run_window_summary(
             spark, args.source, args.topic, args.dead_letter, args.checkpoint,
             window_seconds=args.window_seconds, lateness_seconds=args.lateness_seconds,
+            feed_ended=args.feed_ended, trigger={"availableNow": True} if args.feed_ended else None,
         )
     else:
         ingest_stream.start_load_records(spark, args.source, args.records, args.rejects, args.checkpoint).wait()
