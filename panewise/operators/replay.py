@@ -55,7 +55,8 @@ def batch_table(classified: DataFrame) -> DataFrame:
     Computed once and checkpointed, so every later use reads this small table;
     a lateness ``L`` is the same watermark minus ``L``.
     """
-    return materialize_small(batch_watermarks(arrival_batches(classified), 0))
+    # The watermarks use the per-minute rows twice; computed first, they take one pass over the feed.
+    return materialize_small(batch_watermarks(materialize_small(arrival_batches(classified)), 0))
 
 
 def marks_for(batches: DataFrame, lateness_seconds: int) -> DataFrame:
