@@ -1,100 +1,150 @@
-"""Deletes passages of whole lines that an earlier document, or the same one, already has.
-
-A window is the shortest run of lines from a given line on that holds 50 words,
-so equal passages have equal windows. Winnowing keeps of each window only the
-line with the smallest hash as a fingerprint: any repeated passage of 50 words
-is certain to share one. Fingerprints that occur once are dropped. From the
-positions of the others, matches are extended both ways through the windows that
-chose the position, each compared with its first occurrence. Windows that
-occurred before, in the order of doc_id and line, are deleted; neighbouring ones
-add up to the whole repeated run.
-
-Blank lines are ignored in comparisons and stay. Null text stays null. Rows that
-share a doc_id are one document; a row without one is left as it is.
+"""Deletes passages that an earlier document, or an earlier place of the same one, already has.
+
+A passage may start anywhere and is wrapped differently in every document, so a
+line here is any run of 35 words, wherever the text breaks. Winnowing keeps, of
+every 16 neighbouring lines, the one with the smallest hash as a fingerprint:
+any repeated passage of 50 words is certain to share one, and nothing shorter
+than a line is ever touched. The positions of equal fingerprints are joined with
+their first one, in the order of doc_id and place. Each match is extended both
+ways by up to 15 words, as far as the next fingerprint of the same passage can
+be, and the later text is deleted; neighbouring matches add up to the whole
+repeated run.
+
+The words around a line are compared by four bits each, so that a match can end
+a word late in one of 16 cases. White space is ignored in comparisons. Null text
+stays null. Rows that share a doc_id are one document; a row without one is left
+as it is.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewise.llm.common import saved
+from panewise.llm.common import WORD_PATTERN, saved
 
 MIN_WORDS = 50
+# Words compared on each side of a line; at four bits each they fit a non-negative long.
+MARGIN = 15
 
-FINGERPRINTS = "doc_id long, mark long, windows array<struct<hash:long,first:int,last:int>>"
-
-
-def line_windows(text: str, min_words: int) -> list[tuple[int, int, int, int, int]]:
-    """(position of the chosen line, its hash, hash of the window, first line, last line) per window of a text."""
-    from xxhash import xxh64_intdigest
-
-    signed = lambda data: xxh64_intdigest(data) - (1 << 63)
-    lines = [(number, line.strip().encode(), len(line.split())) for number, line in enumerate(text.split("\n")) if line.strip()]
-    hashes = [signed(line) for _, line, _ in lines]
-    windows, end, words, lowest = [], 0, 0, []
-    for start in range(len(lines)):
-        while end < len(lines) and words < min_words:
-            # Candidates for the minimum, hashes rising; of equal hashes the last line counts.
-            while lowest and hashes[lowest[-1]] >= hashes[end]:
-                lowest.pop()
-            lowest.append(end)
-            words += lines[end][2]
-            end += 1
-        if words < min_words:
-            break
-        while lowest[0] < start:
-            lowest.pop(0)
-        content = b"".join(h.to_bytes(8, "little", signed=True) for h in hashes[start:end])
-        windows.append((lowest[0], hashes[lowest[0]], signed(content), lines[start][0], lines[end - 1][0]))
-        words -= lines[start][2]
-    return windows
+WORDS = re.compile(WORD_PATTERN)
+CACHED_WORDS = 1_000_000
+BASE = 0x9E3779B97F4A7C15
+
+
+class WordHashes(dict):
+    """64-bit hash of every word asked for, remembered for the next text."""
+
+    def __missing__(self, word: bytes) -> int:
+        from xxhash import xxh64_intdigest
+
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+
+@cache
+def _word_hashes() -> WordHashes:
+    """One store per Python worker."""
+    return WordHashes()
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def line_hashes(words: np.ndarray, line_words: int) -> np.ndarray:
+    """Hash of the ``line_words`` word hashes from every word on, by a polynomial modulo 2^64."""
+    size = 1 << len(words).bit_length()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, size)[:len(words)], dtype=np.uint64)))
+    lines = (sums[line_words:] - sums[:-line_words]) * _powers(pow(BASE, -1, 1 << 64), size)[:len(words) - line_words + 1]
+    return (lines ^ (lines >> np.uint64(32))) * np.uint64(BASE)
+
+
+def chosen_lines(lines: np.ndarray, window: int) -> np.ndarray:
+    """Positions of the smallest hash of every ``window`` neighbouring lines."""
+    smallest = np.lib.stride_tricks.sliding_window_view(lines, window).argmin(axis=1)
+    at = np.unique(smallest + np.arange(len(smallest)))
+    # One word repeated over and over gives equal lines; of these one in a window is enough.
+    return at[(at % window == 0) | (lines[at] != lines[at - 1])]
+
+
+def text_marks(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
+    """``at, mark, before, after`` of the chosen lines of a UTF-8 text: place, hash, and the words around."""
+    known, words = _word_hashes(), text.split()
+    line_words, window = min_words - MARGIN, MARGIN + 1
+    if len(words) < min_words:
+        return (np.zeros(0, np.int64),) * 4
+    hashes = np.fromiter((known[word] for word in words), np.uint64, len(words))
+    lines = line_hashes(hashes, line_words)
+    at = chosen_lines(lines, window)
+    bits = np.pad((hashes >> np.uint64(60)).astype(np.int64), MARGIN)
+    beside = lambda first, step: sum(bits[at + MARGIN + first + step * k] << (4 * k) for k in range(MARGIN))
+    return at, lines[at].view(np.int64), beside(-1, -1), beside(line_words, 1)
 
 
 def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per chosen line: its hash ``mark`` and the windows that chose it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per chosen line: ``doc_id``, its place ``at``, its hash ``mark`` and the words ``before`` and ``after``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                chosen: dict[int, tuple] = {}
-                for at, mark, content, first, last in line_windows(text, min_words):
-                    chosen.setdefault(at, (doc_id, mark, []))[2].append({"hash": content, "first": first, "last": last})
-                rows += chosen.values()
-            yield pd.DataFrame(rows, columns=["doc_id", "mark", "windows"])
+            found = [text_marks(text.as_py(), min_words) for text in batch.column("text")]
+            if found:
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(at) for at, *_ in found])
+                at, *rest = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (ids, at.astype(np.int32), *rest)],
+                                                 ["doc_id", "at", "mark", "before", "after"])
+
+    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
+    return texts.mapInArrow(run, "doc_id long, at int, mark long, before long, after long")
+
 
-    return docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, FINGERPRINTS)
+def _alike(a: Column, b: Column) -> Column:
+    """How many words, from the line outwards, two margins have in common."""
+    differing = a.bitwiseXOR(b)
+    return F.least(F.floor(F.bit_count(differing.bitwiseAND(-differing) - 1) / 4).cast("int"), F.lit(MARGIN))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``runs``, the first and last line numbers of windows that occurred before."""
-    marks = saved(fingerprints(docs, min_words))
-    common = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark")
-    windows = saved(marks.join(common, "mark", "left_semi").select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.*"))
-    place = F.struct("doc_id", "first")
-    firsts = windows.groupBy("hash").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash", "origin")
-    later = windows.join(firsts, "hash").filter(place > F.col("origin"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    """``doc_id`` and ``runs``: first word and end of the passages that occurred before."""
+    marks = fingerprints(docs, min_words)
+    origin = F.min(F.struct("doc_id", "at", "before", "after")).alias("origin")
+    firsts = marks.groupBy("mark").agg(origin, F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark", "origin")
+    later = marks.join(firsts, "mark").filter(F.struct("doc_id", "at") > F.struct("origin.doc_id", "origin.at"))
+    run = F.struct((F.col("at") - _alike(F.col("before"), F.col("origin.before"))).alias("first"),
+                   (F.col("at") + min_words - MARGIN + _alike(F.col("after"), F.col("origin.after"))).alias("end"))
+    return later.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
 
 
 def without_runs(text: str | None, runs: list | None) -> tuple[str | None, int]:
-    """The text without the lines of ``runs``, blank ones excepted, and how many those were."""
+    """The text without the words of ``runs`` and the white space after them, and how many words those were."""
     if text is None or runs is None:
         return text, 0
-    lines = text.split("\n")
-    gone, reached = set(), -1
-    for first, last in sorted((r["first"], r["last"]) for r in runs):
-        gone.update(i for i in range(max(first, reached + 1), last + 1) if lines[i].strip())
-        reached = max(reached, last)
-    return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+    starts = [word.start() for word in WORDS.finditer(text)]
+    kept, dropped, reached = [], 0, 0
+    for first, end in sorted((r["first"], r["end"]) for r in runs):
+        first, end = max(first, reached), min(end, len(starts))
+        if first < end:
+            kept.append(text[starts[reached] if reached else 0:starts[first]])
+            dropped, reached = dropped + end - first, end
+    if reached < len(starts):
+        kept.append(text[starts[reached]:])
+    return "".join(kept), dropped
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id, text``): ``doc_id``, the shortened ``text`` and ``n_dropped`` lines."""
+    """One row per row of ``docs`` (``doc_id, text``): ``doc_id``, the shortened ``text`` and ``n_dropped`` words."""
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             shortened = [without_runs(text, runs) for text, runs in zip(batch["text"], batch["runs"])]

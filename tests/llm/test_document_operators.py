@@ -168,6 +168,28 @@ def test_repeated_passages_go_and_short_lines_stay(docs, rows):
     assert texts[5] == source[5] and texts[7] == "" and texts[10] == "intro\nend" and texts[0] is None and texts[4] == source[4]
 
 
+def test_passages_inside_lines_go_from_all_but_their_first_document(spark):
+    # Invented words; every third document gets one of four passages, wrapped anew, somewhere between its own words.
+    rng = np.random.default_rng(4)
+    words = lambda n: [f"w{x}" for x in rng.integers(0, 10**9, n)]
+    passages = [words(n) for n in (50, 51, 80, 400)]
+    own = {i: words(int(rng.integers(0, 300))) for i in range(60)}
+    texts, cut = {}, {}
+    for i, plain in own.items():
+        cut[i] = int(rng.integers(0, len(plain) + 1))
+        middle = passages[i // 3 % 4] if i % 3 == 0 else []
+        texts[i] = "".join(w + str(rng.choice([" ", "\n", "  "])) for w in plain[:cut[i]] + middle + plain[cut[i]:])
+    result = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    for i, r in result.items():
+        if i % 3 or i < 12:
+            assert (r.text, r.n_dropped) == (texts[i], 0)
+        else:
+            # Each end of a passage may take a word or two of the document's own along.
+            left, passage = r.text.split(), passages[i // 3 % 4]
+            assert not set(left) & set(passage) and set(left) <= set(own[i]) and len(own[i]) - len(left) <= 6
+            assert r.n_dropped == len(texts[i].split()) - len(left)
+
+
 def test_pieces_match_the_library_and_decode(docs, rows):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
