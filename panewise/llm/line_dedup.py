@@ -1,17 +1,17 @@
 """Deletes passages that an earlier document, or an earlier place of the same one, already has.
 
 A passage may start anywhere and is wrapped differently in every document, so a
-line here is any run of 35 words, wherever the text breaks. Winnowing keeps, of
-every 16 neighbouring lines, the one with the smallest hash as a fingerprint:
+line here is any run of 29 words, wherever the text breaks. Winnowing keeps, of
+every 22 neighbouring lines, the one with the smallest hash as a fingerprint:
 any repeated passage of 50 words is certain to share one, and nothing shorter
 than a line is ever touched. The positions of equal fingerprints are joined with
 their first one, in the order of doc_id and place. Each match is extended both
-ways by up to 15 words, as far as the next fingerprint of the same passage can
+ways by up to 21 words, as far as the next fingerprint of the same passage can
 be, and the later text is deleted; neighbouring matches add up to the whole
 repeated run.
 
-The words around a line are compared by four bits each, so that a match can end
-a word late in one of 16 cases. White space is ignored in comparisons. Null text
+The words around a line are compared by three bits each, so that a match can end
+a word late in one of eight cases. White space is ignored in comparisons. Null text
 stays null. Rows that share a doc_id are one document; a row without one is left
 as it is.
 """
@@ -31,67 +31,75 @@ from pyspark.sql import functions as F
 from panewise.llm.common import WORD_PATTERN, saved
 
 MIN_WORDS = 50
-# Words compared on each side of a line; at four bits each they fit a non-negative long.
-MARGIN = 15
+# Words compared on each side of a line, and bits of each; together they fit a non-negative long.
+MARGIN, WORD_BITS = 21, 3
 
 WORDS = re.compile(WORD_PATTERN)
-CACHED_WORDS = 1_000_000
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
-class WordHashes(dict):
-    """64-bit hash of every word asked for, remembered for the next text."""
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
 
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxh64_intdigest(word)
-        return value
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the parts of ``values`` (uint64) between ``starts`` and ``ends``, by a polynomial modulo 2^64."""
+    size = 1 << len(values).bit_length()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(BASE, size)[:len(values)], out=sums[1:])
+    spans = (sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts]
+    spans = (spans ^ (spans >> np.uint64(32))) * np.uint64(BASE)
+    return spans ^ (spans >> np.uint64(29))
 
 
-@cache
-def _word_hashes() -> WordHashes:
-    """One store per Python worker."""
-    return WordHashes()
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of the words of a UTF-8 text."""
+    data = np.frombuffer(text, np.uint8)
+    spaces = np.ones(len(data) + 2, dtype=bool)
+    spaces[1:-1] = SPACES[data]
+    edges = np.flatnonzero(spaces[1:] != spaces[:-1])
+    return span_hashes(data.astype(np.uint64) + np.uint64(1), edges[::2], edges[1::2])
 
 
-@cache
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+def _padded(values: np.ndarray, n: int) -> np.ndarray:
+    """``values`` with ``n`` zeros on either side."""
+    padded = np.zeros(len(values) + 2 * n, values.dtype)
+    padded[n:n + len(values)] = values
+    return padded
 
 
-def line_hashes(words: np.ndarray, line_words: int) -> np.ndarray:
-    """Hash of the ``line_words`` word hashes from every word on, by a polynomial modulo 2^64."""
-    size = 1 << len(words).bit_length()
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, size)[:len(words)], dtype=np.uint64)))
-    lines = (sums[line_words:] - sums[:-line_words]) * _powers(pow(BASE, -1, 1 << 64), size)[:len(words) - line_words + 1]
-    return (lines ^ (lines >> np.uint64(32))) * np.uint64(BASE)
+def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """``extreme`` (minimum or maximum) of every ``window`` neighbouring values, from ever longer parts."""
+    part, size, n = values, 1, len(values) - window + 1
+    while 2 * size <= window:
+        part, size = extreme(part[:-size], part[size:]), 2 * size
+    return extreme(part[:n], part[window - size:][:n])
 
 
 def chosen_lines(lines: np.ndarray, window: int) -> np.ndarray:
     """Positions of the smallest hash of every ``window`` neighbouring lines."""
-    smallest = np.lib.stride_tricks.sliding_window_view(lines, window).argmin(axis=1)
-    at = np.unique(smallest + np.arange(len(smallest)))
+    smallest = _padded(_sliding(np.minimum, lines, window), window - 1)
+    at = np.flatnonzero(lines == _sliding(np.maximum, smallest, window))
     # One word repeated over and over gives equal lines; of these one in a window is enough.
     return at[(at % window == 0) | (lines[at] != lines[at - 1])]
 
 
 def text_marks(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
     """``at, mark, before, after`` of the chosen lines of a UTF-8 text: place, hash, and the words around."""
-    known, words = _word_hashes(), text.split()
-    line_words, window = min_words - MARGIN, MARGIN + 1
+    words, line_words = word_hashes(text), min_words - MARGIN
     if len(words) < min_words:
         return (np.zeros(0, np.int64),) * 4
-    hashes = np.fromiter((known[word] for word in words), np.uint64, len(words))
-    lines = line_hashes(hashes, line_words)
-    at = chosen_lines(lines, window)
-    bits = np.pad((hashes >> np.uint64(60)).astype(np.int64), MARGIN)
-    beside = lambda first, step: sum(bits[at + MARGIN + first + step * k] << (4 * k) for k in range(MARGIN))
-    return at, lines[at].view(np.int64), beside(-1, -1), beside(line_words, 1)
+    first = np.arange(len(words) - line_words + 1)
+    lines = span_hashes(words, first, first + line_words)
+    at = chosen_lines(lines, MARGIN + 1)
+    codes, away = _padded((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), MARGIN), np.arange(MARGIN)
+    beside = lambda nearest, step: codes[(at + nearest)[:, None] + step * away] @ (1 << WORD_BITS * away)
+    return at, lines[at].view(np.int64), beside(MARGIN - 1, -1), beside(MARGIN + line_words, 1)
 
 
 def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
@@ -113,7 +121,7 @@ def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
 def _alike(a: Column, b: Column) -> Column:
     """How many words, from the line outwards, two margins have in common."""
     differing = a.bitwiseXOR(b)
-    return F.least(F.floor(F.bit_count(differing.bitwiseAND(-differing) - 1) / 4).cast("int"), F.lit(MARGIN))
+    return F.least(F.floor(F.bit_count(differing.bitwiseAND(-differing) - 1) / WORD_BITS).cast("int"), F.lit(MARGIN))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
