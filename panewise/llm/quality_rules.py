@@ -4,7 +4,9 @@ Each document gets counts of words, symbols, repeated lines and repeated word
 runs. Instead of one fixed cutoff for the whole corpus, every (language,
 source) pair gets its own: quantile sketches of the symbol and repeated-line
 rates are built per pair with map-side partial aggregation, and a document is
-rejected when a rate lies far outside its pair's usual range. Pairs with few
+rejected when a rate lies far above its pair's usual range. That range is taken
+from the lowest quarter of the rates alone, so junk cannot widen it unless it
+makes up three quarters of a source. Pairs with few
 documents use the merged sketch of their language, and languages with few
 documents the merged sketch of everything.
 
@@ -25,8 +27,10 @@ MAX_REPEAT_PERCENT = 30
 
 # A pair of language and source needs this many documents for a sketch of its own.
 MIN_GROUP_DOCUMENTS = 200
-# A rate is out of range beyond the median plus so many interquartile ranges plus the slack.
-FENCE_RANGES = 6.0
+# A rate is out of range beyond the lower quartile, plus so many times its distance from the
+# 5 % quantile, plus the slack. For bell-shaped rates this is eight standard deviations above the median.
+LOWEST, LOW = 0.05, 0.25
+FENCE_RANGES = 9.0
 SYMBOL_SLACK = 0.15
 LINE_SLACK = 0.3
 
@@ -85,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def _cut(sketch: Column, slack: float) -> Column:
     at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-    return at(0.5) + FENCE_RANGES * (at(0.75) - at(0.25)) + slack
+    return at(LOW) + FENCE_RANGES * (at(LOW) - at(LOWEST)) + slack
 
 
 def thresholds(measured: DataFrame) -> DataFrame:

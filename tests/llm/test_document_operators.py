@@ -128,6 +128,20 @@ def test_quality_counts(docs, rows):
     assert found == collections.Counter((i, *brute.quality_counts(t).values()) for i, t in rows)
 
 
+def _cuts(spark, sources):
+    """The (symbol, repeated-line) cutoffs by source, for lists of rates that are made up for the tests."""
+    rows = [("en", source, float(rate), min(float(rate), 1.0)) for source, rates in sources.items() for rate in rates]
+    measured = spark.createDataFrame(rows, "lang string, source string, symbol_rate double, dup_line_rate double")
+    return {r.source: (r.symbol_cut, r.dup_line_cut) for r in quality_rules.thresholds(measured).collect()}
+
+
+@pytest.mark.parametrize("junk", [20, 30, 35, 60])
+def test_junk_does_not_raise_the_limits_of_its_source(spark, junk):
+    rates = [3.0] * (4 * junk) + [0.01 * (i % 5) for i in range(400 - 4 * junk)]
+    symbols, lines = _cuts(spark, {"hot": rates, "clean": [0.0] * 400})["hot"]
+    assert 0.04 <= symbols < 1 and 0.04 <= lines < 1
+
+
 def test_known_secrets_and_redaction(docs, rows):
     from pyspark.sql import functions as F
 
