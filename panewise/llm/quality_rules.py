@@ -6,9 +6,9 @@ source) pair gets its own: quantile sketches of the symbol and repeated-line
 rates are built per pair with map-side partial aggregation, and a document is
 rejected when a rate lies far above its pair's usual range. That range is taken
 from the lowest quarter of the rates alone, so junk cannot widen it unless it
-makes up three quarters of a source. Pairs with few
-documents use the merged sketch of their language, and languages with few
-documents the merged sketch of everything.
+makes up three quarters of a source. A few documents say little about what is
+usual, so a pair's cutoff is a mean of its own and its language's, in which its
+own weighs more with every document; languages lean on the whole corpus alike.
 
 Null or empty text has no words and is rejected; null language or source
 values form groups of their own.
@@ -25,8 +25,8 @@ RUN_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A pair of language and source needs this many documents for a sketch of its own.
-MIN_GROUP_DOCUMENTS = 200
+# The cutoff of the wider group weighs as much as so many documents of a group's own.
+PRIOR_DOCUMENTS = 5
 # A rate is out of range beyond the lower quartile, plus so many times its distance from the
 # 5 % quantile, plus the slack. For bell-shaped rates this is eight standard deviations above the median.
 LOWEST, LOW = 0.05, 0.25
@@ -92,6 +92,10 @@ def _cut(sketch: Column, slack: float) -> Column:
     return at(LOW) + FENCE_RANGES * (at(LOW) - at(LOWEST)) + slack
 
 
+def _blended(own: Column, n: Column, wider: Column) -> Column:
+    return (own * n + wider * PRIOR_DOCUMENTS) / (n + PRIOR_DOCUMENTS)
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """One row per (language, source): the largest symbol and repeated-line rates that pass there."""
     pairs = measured.groupBy("lang", "source").agg(
@@ -101,10 +105,13 @@ def thresholds(measured: DataFrame) -> DataFrame:
         F.col("lang").alias("of_lang"), F.col("m").alias("lang_n"), *(f"lang_{r}" for r in _RATES))
     everything = pairs.agg(*merged("all")).drop("m")
     joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(everything))
-    sketch = lambda r: (F.when(F.col("n") >= MIN_GROUP_DOCUMENTS, F.col(r))
-                        .when(F.col("lang_n") >= MIN_GROUP_DOCUMENTS, F.col(f"lang_{r}")).otherwise(F.col(f"all_{r}")))
-    return joined.select("lang", "source", _cut(sketch("symbol_rate"), SYMBOL_SLACK).alias("symbol_cut"),
-                         _cut(sketch("dup_line_rate"), LINE_SLACK).alias("dup_line_cut"))
+
+    def cut(rate: str, slack: float) -> Column:
+        own, language, corpus = (_cut(F.col(f"{of}{rate}"), slack) for of in ("", "lang_", "all_"))
+        return _blended(own, F.col("n"), _blended(language, F.col("lang_n"), corpus))
+
+    return joined.select("lang", "source", cut("symbol_rate", SYMBOL_SLACK).alias("symbol_cut"),
+                         cut("dup_line_rate", LINE_SLACK).alias("dup_line_cut"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

@@ -142,6 +142,14 @@ def test_junk_does_not_raise_the_limits_of_its_source(spark, junk):
     assert 0.04 <= symbols < 1 and 0.04 <= lines < 1
 
 
+def test_small_sources_have_limits_of_their_own(spark):
+    markup = lambda n: [0.3 + 0.05 * (i % 7) for i in range(n)]
+    cuts = _cuts(spark, {"prose": [0.0] * 2_000, "single": [3.0], **{str(n): markup(n) for n in (15, 50, 199, 200)}})
+    assert all(cuts[str(n)][0] >= max(markup(n)) for n in (15, 50, 199, 200))
+    assert abs(cuts["199"][0] - cuts["200"][0]) < 0.02
+    assert cuts["single"][0] < 3
+
+
 def test_known_secrets_and_redaction(docs, rows):
     from pyspark.sql import functions as F
 
