@@ -6,7 +6,9 @@ long lower-case hexadecimal runs (``hex``). Beyond those, any long run of key
 characters that mixes letters and digits is a candidate: a window slides over
 it, character counts are updated by the one character that enters and the one
 that leaves, and the candidate is reported (``entropy``) if the Shannon entropy
-of a window reaches the limit of the candidate's character class. An allow-list
+of a window reaches the limit of the candidate's character class. Parts between
+separators that hold digits and letters of one case only are also held to the
+limit of their own, smaller alphabet. An allow-list
 suppresses harmless candidates such as UUIDs and placeholders; it never hides
 the known shapes.
 
@@ -33,8 +35,10 @@ SHAPES = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 1, 16), "hex": (HEX, 1, 2
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])([A-Za-z0-9+/_-]{20,})"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-# Bits per character that a window of a random string of the class usually exceeds.
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+# Bits per character that a window of a random string of the class usually exceeds. Strings of digits and
+# letters of one case have fewer symbols to draw from; 99 in 100 random ones of 20 characters reach their limit.
+HEX_BITS, BASE32_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.3, 3.4, 3.7
+ONE_CASE = r"(?<![A-Za-z0-9+])([a-z0-9]{20,}|[A-Z0-9]{20,})(?![A-Za-z0-9+])"
 
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
@@ -95,12 +99,20 @@ def window_entropy(value: Column) -> Column:
     return let(codes, slide)
 
 
+def _one_case_random(part: Column) -> Column:
+    """Whether a part of digits and letters of one case reaches the limit of its alphabet."""
+    limit = (F.when(part.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
+             .when(part.rlike("^([2-7a-z]+|[2-7A-Z]+)$"), BASE32_BITS).otherwise(ONE_CASE_BITS))
+    return F.when(part.rlike("[0-9]") & part.rlike("[A-Za-z]"), window_entropy(part) >= limit).otherwise(False)
+
+
 def _random_looking(value: Column) -> Column:
-    limit = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= limit)
+    parts = F.regexp_extract_all(value, F.lit(ONE_CASE), F.lit(1))
+    return F.when(allowed, F.lit(False)).when(F.exists(parts, _one_case_random), F.lit(True)).otherwise(
+        window_entropy(value) >= MIXED_BITS)
 
 
 def secret_spans(text: Column) -> Column:

@@ -167,6 +167,15 @@ def test_entropy_finds_random_strings_but_not_allowed_ones(spark):
     assert [[tuple(s) for s in r.spans] for r in found] == [[(4, 3, 28)], [], [], []]
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz234567"])
+def test_random_keys_of_one_letter_case_are_found(spark, alphabet):
+    # Made-up keys, each with a digit and a letter.
+    rng = np.random.default_rng(6)
+    keys = ["".join(rng.choice(list(alphabet), 18)) + alphabet[0] + alphabet[-1] for _ in range(1_000)]
+    texts = spark.createDataFrame([(i, f"see {key} now") for i, key in enumerate(keys)], "doc_id long, text string")
+    assert secret_scans.scan_secrets(texts).filter("size(spans) > 0").count() >= 980
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     placed = collections.defaultdict(list)
     for r in hilbert_sharding.shard_rows(docs, 4).collect():
