@@ -8,9 +8,9 @@ it, character counts are updated by the one character that enters and the one
 that leaves, and the candidate is reported (``entropy``) if the Shannon entropy
 of a window reaches the limit of the candidate's character class. Parts between
 separators that hold digits and letters of one case only are also held to the
-limit of their own, smaller alphabet. An allow-list
-suppresses harmless candidates such as UUIDs and placeholders; it never hides
-the known shapes.
+limit of their own, smaller alphabet. An allow-list takes harmless parts such as
+UUIDs and placeholders out of a candidate before the test; it hides neither what
+is joined to them nor the known shapes.
 
 Null or empty text has no spans. Positions are code points, the end exclusive.
 """
@@ -40,11 +40,14 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 HEX_BITS, BASE32_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.3, 3.4, 3.7
 ONE_CASE = r"(?<![A-Za-z0-9+])([a-z0-9]{20,}|[A-Z0-9]{20,})(?![A-Za-z0-9+])"
 
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"(?i)example|placeholder|xxxx|0123456789|abcdefgh",
-    r"^[a-z]+([-_/][a-z]+)+[-_/]?[0-9]+$",  # slugs and paths of plain words with a number
-)
+# Harmless parts of a candidate, up to the next separator; what stands beside them is still tested.
+HARMLESS = "|".join((
+    "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",  # the sample key of a cloud provider's manual
+    r"(?<![A-Za-z0-9+])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9+])",  # UUIDs
+    r"(?<![A-Za-z0-9+])[A-Za-z0-9+]*(?i:example|placeholder|xxxx|0123456789|abcdefgh)[A-Za-z0-9+]*",
+))
+# Slugs and paths of plain words with a number.
+SLUG = r"^[-_/]?[a-z]+([-_/][a-z]+)+[-_/]?[0-9]+[-_/]?$"
 
 PLACEHOLDER = "[SECRET]"
 
@@ -107,12 +110,13 @@ def _one_case_random(part: Column) -> Column:
 
 
 def _random_looking(value: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    parts = F.regexp_extract_all(value, F.lit(ONE_CASE), F.lit(1))
-    return F.when(allowed, F.lit(False)).when(F.exists(parts, _one_case_random), F.lit(True)).otherwise(
-        window_entropy(value) >= MIXED_BITS)
+    """Whether anything in a candidate looks random, apart from its harmless parts."""
+    def random(rest: Column) -> Column:
+        parts = F.regexp_extract_all(rest, F.lit(ONE_CASE), F.lit(1))
+        return F.when(F.exists(parts, _one_case_random), F.lit(True)).otherwise(window_entropy(rest) >= MIXED_BITS)
+
+    tested = lambda rest: (F.length(rest) >= WINDOW) & rest.rlike("[0-9]") & rest.rlike("[A-Za-z]") & ~rest.rlike(SLUG)
+    return F.exists(F.filter(F.split(value, HARMLESS, -1), tested), random)
 
 
 def secret_spans(text: Column) -> Column:

@@ -176,6 +176,16 @@ def test_random_keys_of_one_letter_case_are_found(spark, alphabet):
     assert secret_scans.scan_secrets(texts).filter("size(spans) > 0").count() >= 980
 
 
+def test_harmless_words_do_not_hide_keys_joined_to_them(spark):
+    # Made-up keys.
+    mixed, one_case, uuid = "kJ8vQz2LmX9pRt4WsB7nYc3FhD6gTa1ZeU5iNo0K", "k8vqz2lmx9prt4wsb7nyc3fhd6g", "3f2b8c1e-9d4a-4f6b-8e7c-1a2b3c4d5e6f"
+    hidden = [f"example-bucket/{mixed}", f"/srv/example/{one_case}", f"{mixed}_placeholder", f"{uuid}/{mixed}"]
+    harmless = [f"users/{uuid}", "example-bucket-of-plain-words-2024", "/srv/example/some-plain-words-7", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"]
+    texts = spark.createDataFrame([(i, f"see {text} now") for i, text in enumerate(hidden + harmless)], "doc_id long, text string")
+    found = secret_scans.scan_secrets(texts).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.spans] for r in found] == [[(4, 3, 4 + len(text))] for text in hidden] + [[]] * len(harmless)
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     placed = collections.defaultdict(list)
     for r in hilbert_sharding.shard_rows(docs, 4).collect():
