@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panewise.llm import (
     exact_dedup, hilbert_sharding, line_crf, line_dedup, packing, piece_encoding, quality_rules, secret_scans, simhash,
+    substring_dedup, token_alignment,
 )
 from panewise.llm.chat_formatting import as_replies, format_branches, read_back
 from panewise.llm.common import documents, tokenizer_folder
@@ -15,6 +16,7 @@ SHARDS = 40
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 4
 GOOD_FROM = 0.3
+REPEATED_BYTES = 200
 # One document in five is never trained on.
 HOLD_OUT = 5
 
@@ -89,3 +91,17 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         digest(F.zip_with("roles", "texts", lambda r, t: F.concat(r, F.lit("\n"), t, F.lit("\n")))).alias("turns_sha256"),
         F.length(F.array_join("learned", "")).cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "formatted", "loss_spans")
+
+
+def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that stand elsewhere too."""
+    cut = substring_dedup.remove_repeats(documents(spark, tables_dir), REPEATED_BYTES)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.withColumn("n_removed", removed).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual those overlaps are in all of them."""
+    return token_alignment.align_tokenizers(documents(spark, tables_dir), tokenizer_folder())
