@@ -205,23 +205,28 @@ def _walk_partition(delay_us: int):
     return walk
 
 
-def _delayed_panes(on_time: DataFrame, key: Column, delay_seconds: int) -> DataFrame:
-    """Panes per window and ``key``, opened by a record and closed ``delay_seconds`` later.
-
-    Plan: records that arrived at the same instant always share a pane, so they
-    are summed first, map-side and then spread over all tasks whatever their
-    key. Only one row per instant goes on to the task that walks a window and
-    key: a vectorised pass takes the openings of all groups in an Arrow batch
-    at once (one binary search per pane) and carries only the open pane's
-    running totals to the next batch, so memory stays bounded however many
-    records a hot key brings.
+def arrivals(on_time: DataFrame, key: Column) -> DataFrame:
+    """Records of a window and ``key`` that arrived at the same instant, as one row.
+
+    They always share a pane. Summing them first, map-side and then spread over
+    all tasks whatever their key, leaves one row per instant to be walked.
     """
     value = F.col("value").cast("long")
-    per_instant = on_time.groupBy(
+    return on_time.groupBy(
         F.unix_micros("window_start").alias("window_us"), key.alias("key"),
         F.unix_micros("received_at").alias("arrived_us"),
     ).agg(F.sum(value).alias("sum_at"), F.count(F.lit(1)).alias("n_at"), F.max(value).alias("max_at"))
-    ordered = per_instant.repartition("window_us", "key").sortWithinPartitions("window_us", "key", "arrived_us")
+
+
+def delayed_panes(instants: DataFrame, delay_seconds: int) -> DataFrame:
+    """Panes per window and key over ``arrivals``, opened by a record and closed ``delay_seconds`` later.
+
+    The task that walks a window and key takes the openings of all groups in an
+    Arrow batch at once (one binary search per pane) and carries only the open
+    pane's running totals to the next batch, so memory stays bounded however
+    many records a hot key brings.
+    """
+    ordered = instants.repartition("window_us", "key").sortWithinPartitions("window_us", "key", "arrived_us")
     panes = ordered.mapInPandas(_walk_partition(delay_seconds * MICROS_PER_SECOND), FLUSH_SCHEMA)
     return panes.select(
         F.timestamp_micros("window_us").alias("window_start"), "key", "pane_index",
@@ -236,7 +241,7 @@ def flush_panes(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
     not yet in a pane and takes every record that arrives before the opening
     time plus the delay; the next record after that opens the next pane.
     """
-    return _delayed_panes(on_time, F.col("key"), delay_seconds).drop("pane_max")
+    return delayed_panes(arrivals(on_time, F.col("key")), delay_seconds).drop("pane_max")
 
 
 def early_lines(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
@@ -246,12 +251,16 @@ def early_lines(on_time: DataFrame, delay_seconds: int = 60) -> DataFrame:
     trigger cuts over the records of all keys; a line takes the latest of them
     due by its own time. They can thus cover other records than the key's sum.
     """
-    per_key = flush_panes(on_time, delay_seconds).drop("records")
-    whole = _delayed_panes(on_time, F.lit(""), delay_seconds).select(
-        "window_start", "opened_at", F.struct("pane_max", "records").alias("stats"))
+    return pane_lines(flush_panes(on_time, delay_seconds), delayed_panes(arrivals(on_time, F.lit("")), delay_seconds), delay_seconds)
+
+
+def pane_lines(per_key: DataFrame, whole: DataFrame, delay_seconds: int) -> DataFrame:
+    """Lines of the panes ``per_key``, each with the latest of the panes ``whole`` of its window."""
+    per_key = per_key.select("window_start", "key", "pane_index", "opened_at", "key_sum")
+    stats = whole.select("window_start", "opened_at", F.struct("pane_max", "records").alias("stats"))
     so_far = Window.partitionBy("window_start").orderBy("opened_at", F.col("key").isNotNull())
     lines = (
-        per_key.unionByName(whole, allowMissingColumns=True)
+        per_key.unionByName(stats, allowMissingColumns=True)
         .withColumn("stats", F.last("stats", ignorenulls=True).over(
             so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .filter(F.col("key").isNotNull())

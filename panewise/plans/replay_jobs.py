@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.render import emit_minute, summary_line
-from panewise.functions.timecols import add_seconds
+from panewise.functions.timecols import add_seconds, floor_time
 from panewise.operators import aggregates, ingest, monitoring, panes, repairs, replay
 from panewise.plans.ingest_jobs import feed
 from panewise.sources import tables
@@ -19,6 +19,7 @@ from panewise.sources.sinks import write_table
 
 WINDOW_SECONDS = 60
 DECLARED_WINDOW_SECONDS = 10
+ROLLUP_SECONDS = 300
 DECLARED_LATENESS_SECONDS = 300
 FLUSH_DELAY_SECONDS = 60
 SWEEP_LATENESS_MINUTES = (0, 1, 2, 5, 10, 30)
@@ -115,6 +116,37 @@ def closed_summary(classified: DataFrame, lateness_seconds: int, window_seconds:
     return summary.filter(end <= closes_by).withColumn("window_end", end)
 
 
+def closed_rollup(classified: DataFrame, window_seconds: int, rollup_seconds: int) -> DataFrame:
+    """The closed windows' summary windowed once more, for larger windows that the stream has closed by its end."""
+    batches = replay.batch_table(classified)
+    per_key = aggregates.rollup(on_time_groups(classified, 0, window_seconds, batches), ("window_start",))
+    larger = per_key.withColumn("window_start", floor_time(F.col("window_start"), rollup_seconds))
+    end = add_seconds(F.col("window_start"), rollup_seconds)
+    summary = aggregates.attach_stats(aggregates.rollup(larger, ("window_start",)))
+    return summary.filter(end <= replay.last_event_time(batches)).withColumn("window_end", end)
+
+
+def drained_summary(classified: DataFrame, window_seconds: int) -> DataFrame:
+    """The summary of every window, and whether the feed's own time closed it or only the drain at its end."""
+    batches = replay.batch_table(classified)
+    summary = aggregates.attach_stats(aggregates.rollup(on_time_groups(classified, 0, window_seconds, batches), ("window_start",)))
+    closed = add_seconds(F.col("window_start"), window_seconds) <= replay.last_event_time(batches)
+    return summary.withColumn("closed_by", F.when(closed, "event_time").otherwise("drain"))
+
+
+def live_rollup(spark: SparkSession, tables_dir: str, seconds: int = ROLLUP_SECONDS) -> DataFrame:
+    """The live summary's one-minute windows windowed again: per closed five minutes and key, sum, max and count."""
+    return closed_rollup(ingest.classify(feed(spark, tables_dir)), WINDOW_SECONDS, seconds).select(
+        "window_start", "window_end", "key", "key_sum", "window_max", "window_count")
+
+
+def drain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the live summary publishes of a feed that ends: every window, also those still open at the end."""
+    summary = drained_summary(ingest.classify(feed(spark, tables_dir)), WINDOW_SECONDS)
+    line = summary_line(emit_minute(), F.col("key"), F.col("key_sum"), F.col("window_max"), F.col("window_count"))
+    return summary.withColumn("line", line)
+
+
 def window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per closed one-minute window and key, on-time sum, window max and count, and the line.
 

@@ -23,11 +23,13 @@ from panewise.operators import aggregates, ingest
 from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
 from panewise.sources.tables import read_if_present
 from panewise.streaming.summary import (
+    NO_DATA_BATCHES,
     RunningJob,
     apply_trigger,
     classified_stream,
     closable_stream,
-    late_rule_kept,
+    on_time_records,
+    setting,
 )
 
 
@@ -66,12 +68,6 @@ def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
         BATCH_COLUMN, "records", F.timestamp_micros("watermark_us").alias("watermark"), "late_records")
 
 
-def on_time_records(records: DataFrame, watermark_us: int | None, window_seconds: int) -> DataFrame:
-    """Records whose window ends after the batch's watermark."""
-    windowed = aggregates.with_window(records, window_seconds)
-    return windowed if watermark_us is None else windowed.filter(F.unix_micros("window_end") > watermark_us)
-
-
 def batch_deltas(on_time: DataFrame, records: DataFrame) -> DataFrame:
     """Per window and key: this batch's sum, with the batch-and-window max and count.
 
@@ -192,12 +188,6 @@ FLUSH_STATE = T.StructType([
 ])
 
 
-def _per_instant(frame: pd.DataFrame) -> pd.DataFrame:
-    """Records that arrived at the same instant as one row: their sum and number."""
-    return frame.groupby("arrived_us", as_index=False).agg(
-        {"window_us": "first", "window_end_us": "first", "message_id": "min", "value": "sum", "records": "sum"})
-
-
 def _pane_step(opens_new_pane, shorten=lambda frame: frame):
     """Per (window, key) state machine over records in arrival order.
 
@@ -257,30 +247,6 @@ def _stateful_panes(records: DataFrame, window_seconds: int, step) -> DataFrame:
     )
 
 
-def start_flush_after_delay(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
-                            *, delay_seconds: int = 60, window_seconds: int = 60,
-                            files_per_batch: int | None = None, trigger: dict | None = None,
-                            feed_ended: bool = False) -> RunningJob:
-    """Start the stream that emits a window and key's partial sum per pane of ``delay_seconds``.
-
-    ``received_at`` is the pane clock: a record at least ``delay_seconds``
-    after its pane opened starts the next pane. Records Spark's watermark
-    marks late are left out, as in the summary.
-    """
-    delay_us = delay_seconds * MICROS_PER_SECOND
-    records = ingest.accepted(closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended))
-    panes = _stateful_panes(
-        records, window_seconds, _pane_step(lambda opened, count, t: t >= opened + delay_us, _per_instant))
-    writer = apply_trigger(
-        panes.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/flush").option("path", panes_dir),
-        trigger,
-    )
-    with late_rule_kept(spark, feed_ended):
-        query = writer.start()
-    return RunningJob({"flush": query})
-
-
 def start_cap_panes_per_key(spark: SparkSession, source_dir: str | DataFrame, panes_dir: str, checkpoint_dir: str,
                             *, limit: int = 1000, window_seconds: int = 60,
                             files_per_batch: int | None = None, trigger: dict | None = None,
@@ -298,6 +264,6 @@ def start_cap_panes_per_key(spark: SparkSession, source_dir: str | DataFrame, pa
         .option("checkpointLocation", f"{checkpoint_dir}/cap_panes").option("path", panes_dir),
         trigger,
     )
-    with late_rule_kept(spark, feed_ended):
+    with setting(spark, NO_DATA_BATCHES, feed_ended):
         query = writer.start()
     return RunningJob({"cap_panes": query})

@@ -2,23 +2,18 @@
 
 Two streaming queries share one source:
 
-* ``summary``: parsed records, a watermark on event time, and one streaming
-  aggregate per (window, key) in append mode. A window's rows are released
-  together, in the micro-batch whose watermark passes the window's end, so
-  the batch function can attach the window's max and count and publish one
-  line per key. Lines go to the topic folder partitioned by batch id and
-  replace that partition when a batch is replayed after a restart, so no
-  line is lost or repeated.
+* ``summary``: every batch adds its on-time records to the open windows, one
+  row per window and key, and publishes the windows that have closed, each key
+  with its window's largest value and count. On a feed that has fallen quiet a
+  window is published without another message. Should an on-time record still
+  arrive for it, that record is published as a further line of the same window,
+  so that lines add up to what an unbroken run counts.
 * ``dead_letter``: messages that cannot become records, with their reason,
   appended to the error folder by the exactly-once file sink.
 
-One late rule holds however the job runs: a batch drops the records whose
-window ends at or before the largest event time up to two batches earlier,
-minus the lateness. Spark's extra batches without data would move that mark
-on during a pause or a stop, and so drop records that an unbroken run keeps.
-Live jobs therefore run without them. The price is that a window is published
-by the next batch with data after its close; once a feed has ended, a last
-run with ``feed_ended`` publishes what its final event time closes.
+``streaming.turns`` has the late rule and the clock. Lines go to the topic folder
+partitioned by run and batch id and replace that partition when a batch is
+repeated after a crash, so no line is lost or repeated.
 
 Both keep their progress under ``checkpoint_dir``. The summary's progress
 folder is named for its window length and lateness, so launching with a new
@@ -27,20 +22,22 @@ length starts from fresh saved progress instead of clashing with old state.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panewise.functions.render import emit_minute, summary_line
+from panewise.functions.timecols import add_seconds, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.messages import FEED_SCHEMA, read_feed_stream
 from panewise.sources.sinks import as_messages, write_batch_partition
 from panewise.sources.tables import read_if_present
+from panewise.streaming.turns import close_windows, run_part, take_turn, with_ticks
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 REJECT_COLUMNS = ("message_id", "data", "attributes", "publish_time", "received_at", "reason")
@@ -51,14 +48,21 @@ class RunningJob:
     """Handles of the streaming queries that make up one job."""
 
     queries: dict[str, StreamingQuery]
+    closing: Callable[[], RunningJob] | None = None
 
     def wait(self, timeout_seconds: float | None = None) -> None:
-        """Block until every query ends (or the timeout passes); re-raise a query's failure."""
+        """Block until every query ends (or the timeout passes); re-raise a query's failure.
+
+        Over an ended feed, the job's closing step follows once all have ended.
+        """
         for query in self.queries.values():
             if timeout_seconds is None:
                 query.awaitTermination()
             else:
                 query.awaitTermination(timeout_seconds)
+        if self.closing and not any(query.isActive for query in self.queries.values()):
+            closing, self.closing = self.closing, None
+            closing().wait(timeout_seconds)
 
     def stop(self) -> None:
         for query in self.queries.values():
@@ -71,14 +75,14 @@ def apply_trigger(writer, trigger: dict | None):
 
 
 @contextmanager
-def late_rule_kept(spark: SparkSession, feed_ended: bool) -> Iterator[None]:
-    """Queries started inside run batches without data only when the feed has ended."""
-    before = spark.conf.get(NO_DATA_BATCHES)
-    spark.conf.set(NO_DATA_BATCHES, str(feed_ended).lower())
+def setting(spark: SparkSession, key: str, value: bool) -> Iterator[None]:
+    """A session setting for the queries started inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value).lower())
     try:
         yield
     finally:
-        spark.conf.set(NO_DATA_BATCHES, before)
+        spark.conf.set(key, before)
 
 
 def classified_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
@@ -107,35 +111,61 @@ def closable_stream(spark: SparkSession, source: str | DataFrame, files_per_batc
     return classified_stream(spark, messages.select(*marks.columns).unionByName(marks), files_per_batch)
 
 
-def streaming_key_aggregates(records: DataFrame, window_seconds: int, lateness_seconds: int) -> DataFrame:
-    """Per (window, key) aggregate of a record stream, released once the watermark closes the window."""
-    return (
-        records.withWatermark("event_time", f"{lateness_seconds} seconds")
-        .groupBy(F.window("event_time", f"{window_seconds} seconds"), "key")
-        .agg(
-            F.sum(F.col("value").cast("long")).alias("key_sum"),
-            F.max("value").alias("key_max"),
-            F.count(F.lit(1)).alias("key_count"),
-        )
-    )
+def on_time_records(records: DataFrame, watermark_us: int | None, window_seconds: int) -> DataFrame:
+    """Records whose window ends after the batch's watermark."""
+    windowed = aggregates.with_window(records, window_seconds)
+    return windowed if watermark_us is None else windowed.filter(F.unix_micros("window_end") > watermark_us)
+
+
+def start_turns(spark: SparkSession, name: str, source: str | DataFrame, checkpoint_dir: str,
+                step: Callable[[DataFrame, int, bool], None], *, files_per_batch: int | None = None,
+                trigger: dict | None = None, ended: bool = False) -> RunningJob:
+    """Run ``step(classified batch, batch id, whether the feed has ended)`` at every trigger.
+
+    For an ended feed, one more batch follows what ``availableNow`` finds.
+    """
+    messages = source if isinstance(source, DataFrame) else read_feed_stream(spark, source, files_per_batch)
+
+    def start(last: bool) -> StreamingQuery:
+        def run(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                step(batch, batch_id, last)
+            finally:
+                batch.unpersist()
+
+        stream = classified_stream(spark, with_ticks(spark, messages), None)
+        writer = stream.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(run)
+        return apply_trigger(writer, trigger).start()
+
+    def close() -> RunningJob:
+        # The ticking stream counts whole seconds.
+        time.sleep(1.1)
+        return RunningJob({name: start(True)})
 
+    return RunningJob({name: start(False)}, close if ended else None)
 
-def closed_window_rows(released: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Summary rows and lines for the windows released in one micro-batch."""
-    per_key = released.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "key", "key_sum", "key_max", "key_count",
-    )
-    summary = aggregates.attach_stats(per_key, ("window_start", "window_end"))
-    line = summary_line(emit_minute(clock), F.col("key"), F.col("key_sum"), F.col("window_max"), F.col("window_count"))
-    return summary.withColumn("line", line)
+
+def with_lines(closed: DataFrame, window_seconds: int) -> DataFrame:
+    """Summary rows and lines of the windows that one batch released."""
+    summary = aggregates.attach_stats(closed, ("window_start", "closed")).select(
+        "window_start", add_seconds(F.col("window_start"), window_seconds).alias("window_end"), "key", "key_sum", "window_max",
+        "window_count", F.when(F.col("closed"), "event_time").otherwise("drain").alias("closed_by"))
+    return summary.withColumn("line", summary_line(
+        emit_minute(), F.col("key"), F.col("key_sum"), F.col("window_max"), F.col("window_count")))
+
+
+def folder_or_sender(topic: str | Callable[[DataFrame, int], None], part: str) -> Callable[[DataFrame, int], None]:
+    """What publishes one batch of messages: the given function, or a writer of the topic folder's own part."""
+    return topic if callable(topic) else lambda messages, batch_id: write_batch_partition(messages, f"{topic}/{part}", batch_id)
 
 
 def start_window_summary(spark: SparkSession, source_dir: str | DataFrame,
                          topic: str | Callable[[DataFrame, int], None], dead_letter_dir: str,
                          checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
-                         files_per_batch: int | None = None, trigger: dict | None = None,
-                         summary_dir: str | None = None, feed_ended: bool = False) -> RunningJob:
+                         rollup_seconds: int | None = None, files_per_batch: int | None = None,
+                         trigger: dict | None = None, summary_dir: str | None = None, quiet_seconds: int = 60,
+                         feed_ended: bool = False, drain: bool = False) -> RunningJob:
     """Start the live summary over message files arriving in ``source_dir`` (or a message stream).
 
     ``topic`` is a folder for the published lines, or a function that sends one
@@ -144,45 +174,47 @@ def start_window_summary(spark: SparkSession, source_dir: str | DataFrame,
     ``DataStreamWriter.trigger`` keywords (default: every 60 seconds;
     ``{"availableNow": True}`` replays what is there and stops). When
     ``summary_dir`` is given, the typed summary rows are kept there too.
-    ``feed_ended`` also publishes the windows closed by the feed's last event time.
-    """
-    classified = closable_stream(spark, source_dir, files_per_batch, checkpoint_dir, feed_ended)
-    records = ingest.accepted(classified).select(*ingest.RECORD_COLUMNS)
-    released = streaming_key_aggregates(records, window_seconds, lateness_seconds)
-
-    # Batch ids start again with every new saved progress, so each has its own part of the output.
-    part = f"run={window_seconds}s-late{lateness_seconds}s-{crc32(checkpoint_dir.encode()):08x}"
 
-    def send_to_folder(messages: DataFrame, batch_id: int) -> None:
-        write_batch_partition(messages, f"{topic}/{part}", batch_id)
-
-    send = topic if callable(topic) else send_to_folder
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = closed_window_rows(batch).persist()
+    After ``quiet_seconds`` without a delivery, closed windows are published
+    without another message. With ``rollup_seconds``, closed windows are not
+    published but windowed once more, and each larger window is published when it
+    closes. Once ``availableNow`` has taken all there is, ``feed_ended`` also
+    publishes the windows closed by the feed's last event time, and ``drain`` all
+    that are open.
+    """
+    name = f"summary-{window_seconds}s-late{lateness_seconds}s" + (f"-rollup{rollup_seconds}s" if rollup_seconds else "")
+    part = run_part(spark, f"{checkpoint_dir}/{name}-run")
+    state = f"{checkpoint_dir}/{name}-state"
+    send = folder_or_sender(topic, part)
+
+    def publish(batch: DataFrame, batch_id: int, ended: bool) -> None:
+        turn = take_turn(batch, batch_id, f"{state}/turns", window_seconds=window_seconds, lateness_seconds=lateness_seconds)
+        closed_by, drained = turn.closed_by(lateness_seconds, quiet_seconds, ended), ended and drain
+        new = aggregates.key_aggregates(on_time_records(ingest.accepted(batch), turn.watermark_us, window_seconds))
+        closed = close_windows(new, f"{state}/open", batch_id, window_seconds, closed_by, drained)
+        if rollup_seconds:
+            larger = closed.withColumn("window_start", floor_time(F.col("window_start"), rollup_seconds))
+            closed = close_windows(larger, f"{state}/open-rollup", batch_id, rollup_seconds, closed_by, drained)
+        rows = with_lines(closed, rollup_seconds or window_seconds).persist()
         try:
-            send(as_messages(rows), batch_id)
-            if summary_dir:
-                write_batch_partition(rows.drop("line"), f"{summary_dir}/{part}", batch_id)
+            # A quiet turn publishes nothing; a repeated one has the rows that it had.
+            if not rows.isEmpty():
+                send(as_messages(rows), batch_id)
+                if summary_dir:
+                    write_batch_partition(rows.drop("line"), f"{summary_dir}/{part}", batch_id)
         finally:
             rows.unpersist()
 
-    summary_writer = apply_trigger(
-        released.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/summary-{window_seconds}s-late{lateness_seconds}s")
-        .foreachBatch(publish),
-        trigger,
-    )
-    with late_rule_kept(spark, feed_ended):
-        summary_query = summary_writer.start()
-    dead_letters = ingest.rejected(classified).select(*REJECT_COLUMNS)
-    dead_letter_query = apply_trigger(
+    job = start_turns(spark, name, source_dir, checkpoint_dir, publish, files_per_batch=files_per_batch, trigger=trigger,
+                      ended=feed_ended or drain)
+    dead_letters = ingest.rejected(classified_stream(spark, source_dir, files_per_batch)).select(*REJECT_COLUMNS)
+    job.queries["dead_letter"] = apply_trigger(
         dead_letters.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/dead_letter")
         .option("path", dead_letter_dir),
         trigger,
     ).start()
-    return RunningJob({"summary": summary_query, "dead_letter": dead_letter_query})
+    return job
 
 
 def run_window_summary(spark: SparkSession, source_dir: str | DataFrame,

@@ -73,23 +73,6 @@ def test_merge_cut_short_ends_with_the_right_totals(spark, scratch_dir):
     assert [tuple(r) for r in got] == [("a", 7, 4, 2)]
 
 
-def test_live_flush_panes_equal_model(spark, scratch_dir):
-    rows = feed_rows(seed=19, minutes=15)
-    write_minute_files(rows, f"{scratch_dir}/in")
-    panes_stream.start_flush_after_delay(
-        spark, f"{scratch_dir}/in", f"{scratch_dir}/panes", f"{scratch_dir}/chk", files_per_batch=1, trigger=REPLAY, feed_ended=True,
-    ).wait()
-    columns = ["window_start", "key", "pane_index", "opened_at", "key_sum", "records"]
-    got = rows_of(spark.read.parquet(f"{scratch_dir}/panes"), columns)
-    classified = ingest.classify(spark.createDataFrame(rows, FEED_SCHEMA))
-    on_time = replay.flag_late(classified).filter(~F.col("late"))
-    model = rows_of(panes.flush_panes(on_time, 60), columns)
-    # Panes of windows the stream has not closed by its end are still open in state.
-    last = classified.filter("reason is null").agg(F.max("event_time")).first()[0]
-    closed = [r for r in model if r[0] + dt.timedelta(minutes=1) <= last]
-    assert got == closed
-
-
 def test_live_capped_panes_lose_nothing(spark, scratch_dir):
     rows = feed_rows(seed=29, minutes=15)
     write_minute_files(rows, f"{scratch_dir}/in")
