@@ -27,7 +27,7 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def advance(on_time: DataFrame, key: Column, folder: str, batch_id: int, turn: Turn, delay_seconds: int,
-            window_seconds: int, ended: bool) -> DataFrame:
+            window_seconds: int) -> DataFrame:
     """Add a batch's records to the open panes per window and ``key``; returns the published ones.
 
     Those that fall due with this batch are ``new``; earlier ones are still there
@@ -43,7 +43,7 @@ def advance(on_time: DataFrame, key: Column, folder: str, batch_id: int, turn: T
     first = before.groupBy(*group).agg(F.max(F.col("pane_index") + F.col("published").cast("int")).alias("first"))
     reached = lambda time, seconds, now_us: F.coalesce(F.unix_micros(add_seconds(F.col(time), seconds)) <= F.lit(now_us).cast("long"), F.lit(False))
     numbered = cut.join(first, group, "left").withColumn("pane_index", F.col("pane_index") + F.coalesce("first", F.lit(0))).drop("first")
-    rows = numbered.withColumn("published", reached("opened_at", delay_seconds, turn.clock_us) | F.lit(ended)).withColumn(
+    rows = numbered.withColumn("published", reached("opened_at", delay_seconds, turn.clock_us) | F.lit(bool(turn.ended))).withColumn(
         "new", F.lit(True)).unionByName(before.filter("published").withColumn("new", F.lit(False)))
     # The last pane's number is needed while records can still be on time for the window, and any pane by keys whose
     # own pane opened during it.
@@ -70,12 +70,12 @@ def start_early_panes(spark: SparkSession, source: str | DataFrame, checkpoint_d
     send = folder_or_sender(topic, part) if topic else None
 
     def publish(batch: DataFrame, batch_id: int, ended: bool) -> None:
-        turn = take_turn(batch, batch_id, f"{state}/turns", window_seconds=window_seconds)
+        turn = take_turn(batch, batch_id, f"{state}/turns", ended, window_seconds=window_seconds)
         on_time = on_time_records(ingest.accepted(batch), turn.watermark_us, window_seconds)
-        due = advance(on_time, F.col("key"), f"{state}/keys", batch_id, turn, delay_seconds, window_seconds, ended).filter("new")
+        due = advance(on_time, F.col("key"), f"{state}/keys", batch_id, turn, delay_seconds, window_seconds).filter("new")
         if send:
             # The window's statistics have panes of their own, of which the latest published one stays for later lines.
-            whole = advance(on_time, F.lit(""), f"{state}/windows", batch_id, turn, delay_seconds, window_seconds, ended)
+            whole = advance(on_time, F.lit(""), f"{state}/windows", batch_id, turn, delay_seconds, window_seconds)
             lines = panes.pane_lines(due, whole, delay_seconds).persist()
             if not lines.isEmpty():
                 send(as_messages(lines), batch_id)

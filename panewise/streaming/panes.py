@@ -6,8 +6,8 @@ explicitly: a small ``marks`` table keeps, per batch id, the largest event
 time seen so far, and batch ``n`` drops records whose window ends at or
 before the mark of batch ``n - 2`` minus the lateness. That is also the rule
 of the live summary, so a record is in its lines or in the late audit. Every write replaces
-only what its own batch id wrote, so replaying a batch after a restart
-changes nothing.
+only what its own run and batch id wrote: replaying a batch after a restart
+changes nothing, and a job started with fresh progress adds to what is there.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from panewise.streaming.summary import (
     on_time_records,
     setting,
 )
+from panewise.streaming.turns import run_part
 
 
 MARK_SCHEMA = "records long, running_max_us long, previous_max_us long, watermark_us long, late_records long"
@@ -86,14 +87,15 @@ def start_delta_panes(spark: SparkSession, source_dir: str | DataFrame, panes_di
                       *, window_seconds: int = 60, lateness_seconds: int = 0,
                       files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that writes, per micro-batch, only what that batch adds to each window."""
+    run = run_part(spark, f"{checkpoint_dir}/delta_panes-run")
     classified = classified_stream(spark, source_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks/{run}", lateness_seconds, window_seconds)
             on_time = on_time_records(records, mark, window_seconds)
-            write_batch_partition(batch_deltas(on_time, records), panes_dir, batch_id)
+            write_batch_partition(batch_deltas(on_time, records), f"{panes_dir}/{run}", batch_id)
         finally:
             records.unpersist()
 
@@ -108,19 +110,20 @@ def start_late_record_audit(spark: SparkSession, source_dir: str | DataFrame, si
                             checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                             files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that writes every record the summary drops as late, with the watermark, to a side table."""
+    run = run_part(spark, f"{checkpoint_dir}/late_audit-run")
     classified = classified_stream(spark, source_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks/{run}", lateness_seconds, window_seconds)
             windowed = aggregates.with_window(records, window_seconds)
             late = windowed.filter(F.unix_micros("window_end") <= F.lit(mark).cast("long"))
             watermark = F.timestamp_micros(F.lit(mark).cast("long"))
             write_batch_partition(
                 late.select("message_id", "key", "value", "event_time", "received_at", "window_start",
                             watermark.alias("watermark")),
-                side_dir, batch_id,
+                f"{side_dir}/{run}", batch_id,
             )
         finally:
             records.unpersist()
@@ -147,14 +150,15 @@ def start_upsert_window_summary(spark: SparkSession, source_dir: str | DataFrame
                                 checkpoint_dir: str, *, window_seconds: int = 60, lateness_seconds: int = 0,
                                 files_per_batch: int | None = None, trigger: dict | None = None) -> RunningJob:
     """Start the stream that keeps a (window, key) summary table current, merging each batch."""
+    run = run_part(spark, f"{checkpoint_dir}/upsert-run")
     classified = classified_stream(spark, source_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest.accepted(batch).select(*ingest.RECORD_COLUMNS).persist()
         try:
-            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks", lateness_seconds, window_seconds)
+            mark = batch_mark(spark, records, batch_id, f"{state_dir}/marks/{run}", lateness_seconds, window_seconds)
             on_time = on_time_records(records, mark, window_seconds)
-            merge_deltas(aggregates.key_aggregates(on_time, ("window_start",)), table_dir, batch_id)
+            merge_deltas(aggregates.key_aggregates(on_time, ("window_start",)), f"{table_dir}/{run}", batch_id)
         finally:
             records.unpersist()
 

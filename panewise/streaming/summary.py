@@ -188,8 +188,8 @@ def start_window_summary(spark: SparkSession, source_dir: str | DataFrame,
     send = folder_or_sender(topic, part)
 
     def publish(batch: DataFrame, batch_id: int, ended: bool) -> None:
-        turn = take_turn(batch, batch_id, f"{state}/turns", window_seconds=window_seconds, lateness_seconds=lateness_seconds)
-        closed_by, drained = turn.closed_by(lateness_seconds, quiet_seconds, ended), ended and drain
+        turn = take_turn(batch, batch_id, f"{state}/turns", ended, window_seconds=window_seconds, lateness_seconds=lateness_seconds)
+        closed_by, drained = turn.closed_by(lateness_seconds, quiet_seconds), bool(turn.ended) and drain
         new = aggregates.key_aggregates(on_time_records(ingest.accepted(batch), turn.watermark_us, window_seconds))
         closed = close_windows(new, f"{state}/open", batch_id, window_seconds, closed_by, drained)
         if rollup_seconds:

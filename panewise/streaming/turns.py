@@ -54,14 +54,15 @@ class Turn:
     clock_us: int              # the feed's clock
     heard_us: int              # that clock at the latest delivery
     wall_us: int
+    ended: int                 # 1 if the batch closes an ended feed
 
-    def closed_by(self, lateness_seconds: int = 0, quiet_seconds: int = QUIET_SECONDS, ended: bool = False) -> int | None:
+    def closed_by(self, lateness_seconds: int = 0, quiet_seconds: int = QUIET_SECONDS) -> int | None:
         """Windows that end up to here can be published.
 
         No later record can be on time for them; on a quiet or ended feed, that
         the feed has passed them is enough.
         """
-        quiet = ended or self.clock_us - self.heard_us >= quiet_seconds * MICROS_PER_SECOND
+        quiet = self.ended or self.clock_us - self.heard_us >= quiet_seconds * MICROS_PER_SECOND
         passed = self.newest_us if quiet else self.before_us
         return None if passed is None else passed - lateness_seconds * MICROS_PER_SECOND
 
@@ -92,7 +93,8 @@ def run_part(spark: SparkSession, folder: str) -> str:
     return f"run={row[0]}"
 
 
-def take_turn(batch: DataFrame, batch_id: int, folder: str, *, window_seconds: int = 60, lateness_seconds: int = 0) -> Turn:
+def take_turn(batch: DataFrame, batch_id: int, folder: str, ended: bool = False, *, window_seconds: int = 60,
+              lateness_seconds: int = 0) -> Turn:
     """The turn of a classified micro-batch; a repeated batch gets the turn it had."""
     spark = batch.sparkSession
 
@@ -119,7 +121,7 @@ def take_turn(batch: DataFrame, batch_id: int, folder: str, *, window_seconds: i
         clock, heard = last.clock_us + max(0, now - last.wall_us), last.heard_us
     else:
         clock = heard = 0
-    turn = Turn(totals["deliveries"], totals["records"], totals["late"], newest, before_us, watermark, clock, heard, now)
+    turn = Turn(totals["deliveries"], totals["records"], totals["late"], newest, before_us, watermark, clock, heard, now, int(ended))
     write_batch_partition(spark.createDataFrame([astuple(turn)], TURN_SCHEMA), folder, batch_id)
     return turn
 

@@ -13,7 +13,7 @@ from test_streaming import feed_rows, published
 from panewise.operators import aggregates, ingest, panes, replay
 from panewise.plans import replay_jobs
 from panewise.sources.messages import FEED_SCHEMA
-from panewise.streaming import early_panes, summary
+from panewise.streaming import early_panes, ingest as live_ingest, panes as live_panes, summary
 
 REPLAY = {"availableNow": True}
 SOON = {"processingTime": "1 second"}
@@ -121,3 +121,28 @@ def test_fresh_progress_keeps_what_an_earlier_run_published(spark, scratch_dir):
                                      f"{scratch_dir}/{checkpoint}", trigger=REPLAY, drain=True).wait()
     lines = published(spark, f"{scratch_dir}/topic")
     assert lines and lines[::2] == lines[1::2]
+
+
+def test_fresh_progress_adds_to_every_live_table(spark, scratch_dir):
+    """The second run reads other messages with saved progress of its own; a stop in between makes no run."""
+    rows = feed_rows(seed=41, minutes=6)
+    out = lambda name: f"{scratch_dir}/{name}"
+    for run, (start, stop) in enumerate([(0, 3), (3, 6)]):
+        source, chk = out(f"in{run}"), out(f"chk{run}")
+        for minute in range(start, stop):
+            write_minute_files(rows, source, minute, minute + 1)
+            live_ingest.start_load_records(spark, source, out("records"), out("rejects"), chk, counters_dir=out("counters"),
+                                           trigger=REPLAY).wait()
+        for job, table in ((live_panes.start_delta_panes, "deltas"), (live_panes.start_late_record_audit, "late"),
+                           (live_panes.start_upsert_window_summary, "summary")):
+            job(spark, source, out(table), out(f"{table}-state"), chk, files_per_batch=1, trigger=REPLAY).wait()
+    classified = ingest.classify(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert spark.read.parquet(out("records")).count() == ingest.accepted(classified).count()
+    assert spark.read.parquet(out("rejects")).count() == ingest.rejected(classified).count()
+    counters = spark.read.parquet(out("counters"))
+    assert counters.count() == 6 and counters.agg(F.sum("deliveries")).first()[0] == len(rows)
+    kept = spark.read.parquet(out("summary")).agg(F.sum("key_count")).first()[0]
+    assert kept == spark.read.parquet(out("deltas")).select("run", "batch_id", "window_start", "pane_count").distinct().agg(
+        F.sum("pane_count")).first()[0]
+    late = spark.read.schema("message_id string").option("recursiveFileLookup", "true").parquet(out("late")).count()
+    assert kept + late == ingest.accepted(classified).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from panewise.sources.messages import FEED_SCHEMA
 from panewise.streaming import panes as panes_stream
 
 REPLAY = {"availableNow": True}
-UTC = dt.timezone.utc
 
 
 def rows_of(df, columns):
@@ -48,7 +47,8 @@ def test_live_upsert_equals_model_and_ignores_replayed_batches(spark, scratch_di
     table = spark.read.parquet(f"{scratch_dir}/table")
     last = table.agg(F.max("batch_id")).first()[0]
     deltas = table.filter(F.col("batch_id") == last).select("window_start", "key", "key_sum", "key_max", "key_count")
-    panes_stream.merge_deltas(deltas.checkpoint(), f"{scratch_dir}/table", last)
+    (run,) = glob.glob(f"{scratch_dir}/table/run=*")
+    panes_stream.merge_deltas(deltas.checkpoint(), run, last)
     after = rows_of(panes_stream.read_summary_table(spark, f"{scratch_dir}/table"),
                     ["window_start", "key", "key_sum", "window_max", "window_count"])
     assert before == after
