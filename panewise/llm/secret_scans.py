@@ -46,8 +46,8 @@ HARMLESS = "|".join((
     r"(?<![A-Za-z0-9+])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9+])",  # UUIDs
     r"(?<![A-Za-z0-9+])[A-Za-z0-9+]*(?i:example|placeholder|xxxx|0123456789|abcdefgh)[A-Za-z0-9+]*",
 ))
-# Slugs and paths of plain words with a number.
-SLUG = r"^[-_/]?[a-z]+([-_/][a-z]+)+[-_/]?[0-9]+[-_/]?$"
+# Slugs and paths of plain words with a number. The possessive repeat keeps Java's matcher from recursing for every word.
+SLUG = r"^[-_/]?[a-z]+(?:[-_/][a-z]+)++[-_/]?[0-9]+[-_/]?$"
 
 PLACEHOLDER = "[SECRET]"
 
