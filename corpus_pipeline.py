@@ -6,8 +6,12 @@ written as Parquet below the cluster's checkpoint folder and read again, so a
 lost executor costs one stage at most.
 
 Stages take and return the columns of ``documents``; the last one returns the
-packing table. Decisions are made per doc_id: rows that share one stay or go
-together, and a row without one is never removed.
+packing table. Decisions are made per doc_id. Of rows that repeat one, the
+exact-duplicate stage keeps a single row; a row without one is never removed.
+
+The stages' tables stay in the folder given as ``output_dir``, or in a new one
+below the checkpoint folder; whoever runs the pipeline removes them when the
+result is no longer needed.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.llm import exact_dedup, packing, quality_rules, secret_scans, simhash
-from panewise.llm.common import documents, saved, small_side, tokenizer_folder
+from panewise.llm.common import documents, let, saved, small_side, tokenizer_folder
 from panewise.session import fresh_output_dir
 
 SHINGLE_WORDS = 4
@@ -33,8 +37,20 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _without(docs, quality_rules.quality_verdicts(docs).filter("NOT kept"))
 
 
+def _once(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with one row for every doc_id that ``ids`` holds several times."""
+    repeated = saved(ids.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    n = repeated.count()
+    if not n:
+        return docs
+    side = small_side(repeated, n)
+    others = docs.join(side, "doc_id", "left_anti").select(*docs.columns)
+    return others.union(docs.join(side, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, exact_dedup.deduplicate(docs).filter("doc_id != keep_id"))
+    groups = saved(exact_dedup.deduplicate(docs).select("doc_id", "keep_id"))
+    return _once(_without(docs, groups.filter("doc_id != keep_id")), groups)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +59,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a placeholder for every secret; ``n_chars`` follows where a text changed."""
-    cleaned = docs.withColumn("redacted", secret_scans.redacted(F.col("text")))
-    changed = F.col("redacted") != F.col("text")
-    size = F.when(changed, F.length("redacted").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")
-    return cleaned.select(*({"text": F.col("redacted").alias("text"), "n_chars": size}.get(c, F.col(c)) for c in docs.columns))
+    cleaned = let(F.struct(F.col("text").alias("before"), secret_scans.redacted(F.col("text")).alias("after")), lambda t: F.struct(
+        t["after"].alias("text"),
+        F.when(t["after"] != t["before"], F.length(t["after"]).cast("long")).otherwise(F.col("n_chars")).alias("n_chars")))
+    # One column of the result holds both, so that no name of the table can clash with a helper's.
+    whole = docs.select(cleaned.alias("cleaned"), F.struct(*docs.columns).alias("row"))
+    return whole.select(*(F.col(f"{'cleaned' if c in ('text', 'n_chars') else 'row'}.{c}").alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +80,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The packing table of the ``documents`` table in ``sf_dir`` after all stages."""
-    folder = fresh_output_dir(spark, "corpus")
+    folder = output_dir or fresh_output_dir(spark, "corpus")
     docs = documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
