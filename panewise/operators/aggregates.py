@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.timecols import add_seconds, floor_time
+from panewise.session import materialize_small
 
+# Two years of one-minute windows: some 30 bytes each, about 30 MB as a broadcast table.
+BROADCAST_WINDOWS = 1_000_000
 INT32_RANGE = 2**32
 INT32_MIN = -(2**31)
 
@@ -67,6 +70,20 @@ def attach_stats(per_key: DataFrame, groups: Sequence[str] = ("window_start",),
     )
 
 
+def attach_joined_stats(per_key: DataFrame, groups: Sequence[str] = ("window_start",)) -> DataFrame:
+    """The result of ``attach_stats``, for windows with more keys than one task should hold.
+
+    The per-key rows are saved, so that their totals per window and the rows
+    themselves come from one pass over the records. Windows are few next to keys:
+    while their number is small they are broadcast and no per-key row moves, else
+    adaptive execution splits a large window's join.
+    """
+    rows = materialize_small(per_key)
+    stats = materialize_small(window_stats(rows, groups))
+    stats = F.broadcast(stats) if stats.count() <= BROADCAST_WINDOWS else stats
+    return rows.join(stats, list(groups)).select(*groups, "key", "key_sum", "window_max", "window_count")
+
+
 def summarize(windowed: DataFrame, groups: Sequence[str] = ("window_start",),
               max_name: str = "window_max", count_name: str = "window_count") -> DataFrame:
     """Per group and key: the key's sum next to the group's largest value and record count."""

@@ -11,10 +11,11 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.keyvalue import decode_utf8
+from panewise.functions.render import summary_line
 from panewise.functions.timecols import epoch_minute
 from panewise.operators.aggregates import INT32_RANGE, with_window, wrap_int32
 
@@ -94,7 +95,7 @@ def pane_consistency(lines: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(published: DataFrame, records: DataFrame, window_seconds: int = 60) -> DataFrame:
+def _both_totals(published: DataFrame, records: DataFrame, window_seconds: int) -> DataFrame:
     """Per emit minute and key: the published lines' total next to that of the records, and whether they agree.
 
     Earlier runs added in 32 bits, so both totals wrap. Values are reduced
@@ -102,7 +103,7 @@ def reconcile(published: DataFrame, records: DataFrame, window_seconds: int = 60
     """
     def side(rows, minute, value, name):
         return rows.groupBy(minute.alias("emit_minute"), "key").agg(
-            F.count(F.lit(1)).alias(name),
+            F.count(F.lit(1)).alias(name), F.max(value).alias(f"{name}_max"),
             F.sum(F.pmod(value.cast("long"), F.lit(INT32_RANGE))).alias(f"{name}_sum"))
 
     lines_side = side(published, F.col("emit_minute"), F.col("key_sum"), "panes")
@@ -110,10 +111,26 @@ def reconcile(published: DataFrame, records: DataFrame, window_seconds: int = 60
     both = lines_side.join(feed_side, ["emit_minute", "key"], "full_outer").select(
         "emit_minute", "key",
         F.coalesce("panes", F.lit(0)).alias("panes"), wrap_int32(F.col("panes_sum")).alias("published_sum"),
-        F.coalesce("records", F.lit(0)).alias("records"), wrap_int32(F.col("records_sum")).alias("recomputed_sum"),
+        F.coalesce("records", F.lit(0)).alias("records"), wrap_int32(F.col("records_sum")).alias("recomputed_sum"), "records_max",
     )
     status = (
         F.when(F.col("panes") == 0, "not_published").when(F.col("records") == 0, "not_in_feed")
         .when(F.col("published_sum") == F.col("recomputed_sum"), "match").otherwise("differs")
     )
     return both.withColumn("status", status)
+
+
+def reconcile(published: DataFrame, records: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """What was published per emit minute and key against what the records give."""
+    return _both_totals(published, records, window_seconds).drop("records_max")
+
+
+def corrections(published: DataFrame, records: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """The panes that are missing: added to what was published, they give the totals of the records."""
+    window = Window.partitionBy("emit_minute")
+    missing = F.coalesce("recomputed_sum", F.lit(0)).cast("long") - F.coalesce("published_sum", F.lit(0)).cast("long")
+    rows = _both_totals(published, records, window_seconds).select(
+        "emit_minute", "key", "status", wrap_int32(missing).alias("key_sum"),
+        F.max("records_max").over(window).alias("window_max"), F.sum("records").over(window).alias("window_count"))
+    line = summary_line(F.col("emit_minute"), F.col("key"), F.col("key_sum"), F.col("window_max"), F.col("window_count"))
+    return rows.filter(F.col("status").isin("not_published", "differs")).drop("status").withColumn("line", line)

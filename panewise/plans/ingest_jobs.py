@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.operators import ingest, monitoring
+from panewise.operators import ingest, json_fields, keys, monitoring
 from panewise.session import fresh_output_dir
 from panewise.sources.messages import read_feed, table_path
 from panewise.sources.sinks import read_table, write_table
@@ -124,3 +124,25 @@ def deduplicate_records_into(spark: SparkSession, tables_dir: str, table_dir: st
 def subscription_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival minute: how many messages still awaited their last delivery, and since when."""
     return monitoring.subscription_backlog(feed(spark, tables_dir))
+
+
+def load_json_messages(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the fields of all messages that are JSON objects to a table, one row per leaf, and return it."""
+    out = table_dir or fresh_output_dir(spark, "json_fields")
+    write_table(json_fields.json_fields(ingest.classify(feed(spark, tables_dir))), out)
+    return read_table(spark, out)
+
+
+def current_key_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup table of all keys: latest value by event time, and running totals."""
+    return keys.merged_state(keys.state_parts(ingest.records(feed(spark, tables_dir))))
+
+
+def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, the spans in which it kept reporting without a pause of five minutes."""
+    return keys.sessions(ingest.records(feed(spark, tables_dir)))
+
+
+def key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that differ from another only in case, outer white space or Unicode form."""
+    return keys.spellings(ingest.records(feed(spark, tables_dir)))

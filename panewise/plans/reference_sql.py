@@ -581,3 +581,58 @@ SELECT emit_minute, key, panes, published_sum, records, recomputed_sum,
             WHEN published_sum = recomputed_sum THEN 'match' ELSE 'differs' END AS status
 FROM both_sides
 """
+
+PUBLISH_CORRECTIONS = f"""
+WITH totals AS ({SUMMARY_RECONCILIATION}),
+stats AS (
+  WITH {_classified("archive_messages", fallback=True)}
+  SELECT {_floor('event_us', 60_000_000)} // 60000000 + 1 AS emit_minute, max(value) AS window_max, count(*) AS window_count
+  FROM classified WHERE reason IS NULL GROUP BY 1),
+missing AS (
+  SELECT emit_minute, key, CAST(coalesce(recomputed_sum, 0) AS BIGINT) - coalesce(published_sum, 0) AS s
+  FROM totals WHERE status IN ('not_published', 'differs')),
+panes AS (
+  SELECT emit_minute, key, CAST(((s + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS key_sum
+  FROM missing)
+SELECT emit_minute, key, key_sum, window_max, window_count,
+       concat(emit_minute, ',', key, ',', key_sum, ',', window_max, ',', window_count) AS line
+FROM panes JOIN stats USING (emit_minute)
+"""
+
+LIVE_ROLLUP = f"""
+WITH {FEED},{_flagged(0)},
+kept AS (SELECT *, {_floor('w_us', 300_000_000)} AS five_us FROM flagged WHERE NOT late),
+k AS (SELECT five_us, key, CAST(sum(value) AS BIGINT) AS key_sum FROM kept GROUP BY ALL),
+g AS (SELECT five_us, max(value) AS window_max, count(*) AS window_count FROM kept GROUP BY ALL)
+SELECT {_ts('five_us')} AS window_start, {_ts('five_us + 300000000')} AS window_end, key, key_sum, window_max, window_count
+FROM k JOIN g USING (five_us)
+WHERE five_us + 300000000 <= (SELECT max(event_us) FROM classified WHERE reason IS NULL)
+"""
+
+CURRENT_KEY_STATE = f"""
+WITH {FEED},
+ranked AS (
+  SELECT *, epoch_us(received_at) AS recv,
+         row_number() OVER (PARTITION BY key ORDER BY event_us DESC, received_at DESC, value DESC) AS place
+  FROM classified WHERE reason IS NULL)
+SELECT key, max(value) FILTER (WHERE place = 1) AS last_value, {_ts('max(event_us)')} AS last_event_time,
+       {_ts('min(event_us)')} AS first_event_time, {_ts('max(recv)')} AS last_received_at, count(*) AS records,
+       CAST(sum(value) AS BIGINT) AS key_sum
+FROM ranked GROUP BY key
+"""
+
+KEY_SESSIONS = f"""
+WITH {FEED},
+gaps AS (
+  SELECT key, value, event_us, event_us - lag(event_us) OVER (PARTITION BY key ORDER BY event_us) AS gap
+  FROM classified WHERE reason IS NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap >= 300000000) OVER (
+    PARTITION BY key ORDER BY event_us RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM gaps),
+spans AS (
+  SELECT key, min(event_us) AS start_us, max(event_us) AS end_us, count(*) AS records, CAST(sum(value) AS BIGINT) AS key_sum
+  FROM numbered GROUP BY key, session)
+SELECT key, {_ts('start_us')} AS session_start, {_ts('end_us')} AS session_end, records, key_sum,
+       {_ts('lead(start_us) OVER (PARTITION BY key ORDER BY start_us)')} AS next_start
+FROM spans
+"""

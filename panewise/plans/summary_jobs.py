@@ -59,7 +59,8 @@ def window_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each per-key window sum next to its own window's max and count."""
-    return aggregates.summarize(aggregates.with_window(records(spark, tables_dir), WINDOW_SECONDS))
+    per_key = aggregates.key_aggregates(aggregates.with_window(records(spark, tables_dir), WINDOW_SECONDS))
+    return aggregates.attach_joined_stats(per_key)
 
 
 def window_summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from panewise.operators import aggregates, ingest, lines, redrive
 from panewise.plans.ingest_jobs import feed
 from panewise.sources import tables
 from panewise.sources.messages import read_feed, read_topic, table_path
-from panewise.sources.sinks import write_table
+from panewise.sources.sinks import as_messages, write_table
 
 SUMMARY_LINES = "summary_lines"
 ERROR_MESSAGES = "error_messages"
@@ -114,8 +114,26 @@ def window_summary_with_redrive_into(spark: SparkSession, tables_dir: str, table
     return tables.read_summary_table(spark, table_dir)
 
 
+def _published_and_archived(spark: SparkSession, tables_dir: str, lines_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    topic = read_topic(spark, lines_dir or table_path(tables_dir, ARCHIVE_LINES))
+    return lines.typed_lines(topic), ingest.records(read_feed(spark, table_path(tables_dir, ARCHIVE_MESSAGES)))
+
+
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per emit minute and key: what an earlier run published against a recomputation from the archived feed."""
-    published = lines.typed_lines(read_topic(spark, table_path(tables_dir, ARCHIVE_LINES)))
-    archived = ingest.records(read_feed(spark, table_path(tables_dir, ARCHIVE_MESSAGES)))
-    return lines.reconcile(published, archived, WINDOW_SECONDS)
+    return lines.reconcile(*_published_and_archived(spark, tables_dir), WINDOW_SECONDS)
+
+
+def publish_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One further pane for every total that an earlier run left out or got wrong."""
+    return lines.corrections(*_published_and_archived(spark, tables_dir), WINDOW_SECONDS)
+
+
+def publish_corrections_into(spark: SparkSession, tables_dir: str, lines_dir: str) -> DataFrame:
+    """Add the missing panes to the topic at ``lines_dir``, which holds the published lines; a second run adds none."""
+    missing = lines.corrections(*_published_and_archived(spark, tables_dir, lines_dir), WINDOW_SECONDS).checkpoint()
+    messages = as_messages(missing).select(
+        F.concat(F.lit("correction-"), F.sha2("data", 256)).alias("message_id"), "data", "attributes",
+        F.current_timestamp().alias("publish_time"))
+    messages.write.mode("append").parquet(lines_dir)
+    return missing

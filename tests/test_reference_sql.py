@@ -57,6 +57,10 @@ JOBS = {
     "deduplicate_records": (ingest_jobs.deduplicate_records, reference_sql.DEDUPLICATE_RECORDS),
     "subscription_backlog": (ingest_jobs.subscription_backlog, reference_sql.SUBSCRIPTION_BACKLOG),
     "summary_reconciliation": (topic_jobs.summary_reconciliation, reference_sql.SUMMARY_RECONCILIATION),
+    "publish_corrections": (topic_jobs.publish_corrections, reference_sql.PUBLISH_CORRECTIONS),
+    "live_rollup": (replay_jobs.live_rollup, reference_sql.LIVE_ROLLUP),
+    "current_key_state": (ingest_jobs.current_key_state, reference_sql.CURRENT_KEY_STATE),
+    "key_sessions": (ingest_jobs.key_sessions, reference_sql.KEY_SESSIONS),
 }
 
 
