@@ -1,7 +1,7 @@
 """Shards ordered along a Hilbert curve through the documents' metadata.
 
 Language, source and text size are each cut into 16 ranges of about equal row
-counts. The Hilbert index of a document's cell orders the table so that
+counts; languages and sources by their whole values in string order. The Hilbert index of a document's cell orders the table so that
 neighbours agree in all three dimensions at once, and the ordered rows are cut
 into shards whose row counts differ by at most one. Each shard then covers a
 narrow range of every dimension, so that readers can skip whole files by their
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewise.llm.common import saved, whole_text
+from panewise.llm.common import saved, small_side, whole_text
 
 BITS = 4
 DIMENSIONS = 3
@@ -62,10 +62,18 @@ def hilbert_index(*axes: Column) -> Column:
     return F.element_at(F.transform(F.array(_rotated(F.array(*(a.cast("int") for a in axes)))), index), 1)
 
 
-def _text_rank(value: Column) -> Column:
-    """The first seven bytes as a number, in the order of the strings; null counts as empty."""
-    head = F.substring(F.hex(F.encode(F.coalesce(value, F.lit("")), "UTF-8")), 1, 14)
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+def _value_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Every value of ``column`` with its range number: rows are counted per value, and the ordered values cut by count."""
+    values = saved(rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column).withColumn("part", F.spark_partition_id()))
+    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per partition of the values.
+    parts = values.groupBy("part").agg(F.sum("n").alias("n"))
+    parts = parts.select("part", before(Window.orderBy("part")).alias("part_start"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    start = F.col("part_start") + before(Window.partitionBy("part").orderBy(column))
+    # A value lies where its middle row does.
+    ranged = values.join(F.broadcast(parts), "part").withColumn("middle", start + F.expr("n div 2")).select(
+        column, F.expr(f"CAST(middle * {1 << BITS} div total AS INT)").alias(f"{column}_cell"))
+    return small_side(ranged, values.count())
 
 
 def shard_rows(docs: DataFrame, shards: int) -> DataFrame:
@@ -79,13 +87,12 @@ def shard_rows(docs: DataFrame, shards: int) -> DataFrame:
     rows = saved(docs.select(
         "doc_id", (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(text).cast("long").alias("text_crc32"),
-        _text_rank(F.col("lang")).alias("x0"), _text_rank(F.col("source")).alias("x1"),
-        F.octet_length(text).cast("long").alias("x2")))
-    inner = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    cuts = rows.agg(*(F.percentile_approx(f"x{d}", inner, 1000).alias(f"cuts{d}") for d in range(DIMENSIONS)))
-    cell = lambda d: F.size(F.filter(F.col(f"cuts{d}"), lambda cut: cut < F.col(f"x{d}")))
-    placed = rows.join(F.broadcast(cuts)).select(
-        "doc_id", "size", "text_crc32", hilbert_index(*(cell(d) for d in range(DIMENSIONS))).alias("hilbert"),
+        F.coalesce("lang", F.lit("")).alias("of_lang"), F.coalesce("source", F.lit("")).alias("of_source")))
+    cuts = rows.agg(F.percentile_approx("size", [k / (1 << BITS) for k in range(1, 1 << BITS)], 1000).alias("cuts"))
+    ranged = rows.join(_value_ranges(rows, "of_lang"), "of_lang").join(_value_ranges(rows, "of_source"), "of_source").join(F.broadcast(cuts))
+    size_cell = F.size(F.filter("cuts", lambda cut: cut < F.col("size")))
+    placed = ranged.select(
+        "doc_id", "size", "text_crc32", hilbert_index(F.col("of_lang_cell"), F.col("of_source_cell"), size_cell).alias("hilbert"),
         F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
     # First rank of every bucket: buckets are added up inside their cell, cells (4096 at most) along the curve.

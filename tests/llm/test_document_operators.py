@@ -273,3 +273,11 @@ def test_line_marginals_equal_enumeration():
         weight = {y: np.exp(evidence[a:b] @ y + sum(pairs[s, t] for s, t in zip(y, y[1:]))) for y in product((0, 1), repeat=b - a)}
         expected = sum(w * np.array(y) for y, w in weight.items()) / sum(weight.values())
         assert np.allclose(good[a:b], expected)
+
+
+def test_sources_with_a_common_start_are_kept_apart(spark):
+    """Every shard covers few of 16 made-up sources whose names differ at their end only."""
+    rows = [(i, f"text {i}", "en", f"https://site{i % 16}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    sharded = hilbert_sharding.shard_rows(docs, 16).join(docs, "doc_id").groupBy("shard").agg({"source": "collect_set"}).collect()
+    assert len(sharded) == 16 and all(len(row[1]) <= 4 for row in sharded)
