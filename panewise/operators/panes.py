@@ -30,11 +30,28 @@ from pyspark.sql import types as T
 from panewise.functions.render import emit_minute, summary_line
 from panewise.functions.timecols import MICROS_PER_SECOND, add_seconds, floor_div
 from panewise.operators.aggregates import attach_stats, summarize
+from panewise.session import materialize_small
 
 RECORD_ORDER = ("event_time", "message_id", "received_at")
+# More records than this in one millisecond of a window are not ranked by one task.
+CROWDED_RECORDS = 1_000_000
 
 
-def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+def _ranked_by_range(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds ``record_no`` (from 1) within each group by sorting ranges of the records, whatever a group's size."""
+    ordered = materialize_small(
+        records.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+        .withColumn("at", F.monotonically_increasing_id()))
+    part = F.shiftright("at", 33)
+    parts = ordered.groupBy(*groups, part.alias("part")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(*groups, "part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return ordered.withColumn("part", part).join(starts, [*groups, "part"]).withColumn(
+        "record_no", F.col("before") + F.col("at") - F.col("first") + 1).select(*records.columns, "record_no")
+
+
+def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[str] = RECORD_ORDER,
+                   crowded: int | None = None) -> DataFrame:
     """Adds ``record_no`` (from 1) within each group, ordered by ``order``.
 
     ``order[0]`` must be a timestamp. Records are counted per millisecond of
@@ -42,27 +59,33 @@ def number_records(records: DataFrame, groups: Sequence[str], order: Sequence[st
     window) gives every millisecond its offset in the group. The join that
     hands each record its offset also partitions the records by millisecond,
     so they are ranked inside their millisecond without another shuffle, and
-    the record number is the offset plus that rank.
+    the record number is the offset plus that rank. Milliseconds with more than
+    ``crowded`` records, of which there are few, are sorted over many tasks instead.
     """
     groups = list(groups)
+    instant = [*groups, "event_ms"]
     with_ms = records.withColumn("event_ms", floor_div(F.unix_micros(order[0]), 1000))
-    per_ms = with_ms.groupBy(*groups, "event_ms").agg(F.count(F.lit(1)).alias("ms_records"))
+    per_ms = with_ms.groupBy(*instant).agg(F.count(F.lit(1)).alias("ms_records"))
+    per_ms = per_ms if crowded is None else materialize_small(per_ms)
     running = Window.partitionBy(*groups).orderBy("event_ms")
-    offsets = per_ms.select(
-        *groups, "event_ms",
-        (F.sum("ms_records").over(running) - F.col("ms_records")).alias("ms_offset"),
-    )
-    local = Window.partitionBy(*groups, "event_ms").orderBy(*order)
-    return (
-        with_ms.join(offsets, [*groups, "event_ms"], "inner")
-        .withColumn("record_no", F.col("ms_offset") + F.row_number().over(local))
-        .drop("event_ms", "ms_offset")
-    )
+    offsets = per_ms.select(*instant, (F.sum("ms_records").over(running) - F.col("ms_records")).alias("ms_offset"))
+
+    def numbered(rows: DataFrame, rank: Column) -> DataFrame:
+        return rows.join(offsets, instant).withColumn("record_no", F.col("ms_offset") + rank).select(*records.columns, "record_no")
+
+    local = F.row_number().over(Window.partitionBy(*instant).orderBy(*order))
+    busy = None if crowded is None else per_ms.filter(F.col("ms_records") > crowded).select(*instant)
+    if busy is None or busy.isEmpty():
+        return numbered(with_ms, local)
+    # At most one in ``crowded`` records stands for such a millisecond.
+    busy = F.broadcast(busy)
+    ranked = _ranked_by_range(with_ms.join(busy, instant, "left_semi"), instant, order)
+    return numbered(with_ms.join(busy, instant, "left_anti"), local).union(numbered(ranked, F.col("record_no")))
 
 
 def cap_panes(windowed: DataFrame, limit: int = 1000) -> DataFrame:
     """Per window, pane and key: ``key_sum``, with ``pane_max``/``pane_count`` over the pane."""
-    numbered = number_records(windowed, ["window_start"])
+    numbered = number_records(windowed, ["window_start"], crowded=CROWDED_RECORDS)
     paned = numbered.withColumn("pane", floor_div(F.col("record_no") - 1, limit).cast("int"))
     return summarize(paned, ("window_start", "pane"), max_name="pane_max", count_name="pane_count")
 

@@ -8,28 +8,17 @@ adds them up when it is read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_div
 from panewise.operators.lines import merge_panes
+from panewise.sources.sinks import read_if_present
 
 SUMMARY_COLUMNS = ("window_start", "key", "key_sum", "window_max", "window_count")
 LINE_COLUMNS = ("message_id", "emit_minute", "key", "key_sum", "publish_time")
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet; any other failure is raised."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     (
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -60,7 +60,7 @@ def start_early_panes(spark: SparkSession, source: str | DataFrame, checkpoint_d
     """Start the job that publishes partial sums ``delay_seconds`` after their pane opened.
 
     ``topic`` takes one line per pane, as messages without key or attributes: a
-    folder, or a function that sends one batch (``sources.sinks.kafka_topic``).
+    folder, or a function that sends one batch (``sources.sinks.sent_once``).
     ``panes_dir`` takes the panes as rows. A batch repeated after a crash sends the
     same lines under the same batch id. ``feed_ended`` publishes what is open at
     the end of what ``availableNow`` takes.

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators import ingest
-from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.sources.tables import read_if_present
+from panewise.sources.sinks import BATCH_COLUMN, read_if_present, write_batch_partition
 from panewise.streaming.summary import REJECT_COLUMNS, RunningJob, apply_trigger, classified_stream
 from panewise.streaming.turns import run_part
 

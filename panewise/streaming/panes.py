@@ -20,8 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panewise.functions.timecols import MICROS_PER_SECOND, floor_time
 from panewise.operators import aggregates, ingest
-from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.sources.tables import read_if_present
+from panewise.sources.sinks import BATCH_COLUMN, read_if_present, write_batch_partition
 from panewise.streaming.summary import (
     NO_DATA_BATCHES,
     RunningJob,

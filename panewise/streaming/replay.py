@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panewise.operators import replay
+from panewise.sources.sinks import read_if_present
 from panewise.sources.messages import FEED_SCHEMA
-from panewise.sources.tables import read_if_present
 from panewise.streaming.summary import RunningJob
 
 BATCH_FOLDER = "arrival_batch"

@@ -35,8 +35,7 @@ from panewise.functions.render import emit_minute, summary_line
 from panewise.functions.timecols import add_seconds, floor_time
 from panewise.operators import aggregates, ingest
 from panewise.sources.messages import FEED_SCHEMA, read_feed_stream
-from panewise.sources.sinks import as_messages, write_batch_partition
-from panewise.sources.tables import read_if_present
+from panewise.sources.sinks import as_messages, read_if_present, write_batch_partition
 from panewise.streaming.turns import close_windows, run_part, take_turn, with_ticks
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -169,7 +168,7 @@ def start_window_summary(spark: SparkSession, source_dir: str | DataFrame,
     """Start the live summary over message files arriving in ``source_dir`` (or a message stream).
 
     ``topic`` is a folder for the published lines, or a function that sends one
-    batch of messages (``sources.sinks.kafka_topic``); a batch repeated after a
+    batch of messages (``sources.sinks.sent_once``); a batch repeated after a
     crash comes with the same batch id. ``trigger`` takes
     ``DataStreamWriter.trigger`` keywords (default: every 60 seconds;
     ``{"availableNow": True}`` replays what is there and stops). When

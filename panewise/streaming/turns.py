@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from panewise.functions.timecols import MICROS_PER_SECOND, add_seconds
 from panewise.operators import aggregates
 from panewise.sources.messages import FEED_SCHEMA
-from panewise.sources.sinks import BATCH_COLUMN, write_batch_partition
-from panewise.sources.tables import read_if_present
+from panewise.sources.sinks import BATCH_COLUMN, read_if_present, write_batch_partition
 
 OPEN_SCHEMA = "window_start timestamp, key string, key_sum long, key_max int, key_count long"
 # Lets availableNow take files in several batches although the ticking stream cannot; a query reads it while it runs.

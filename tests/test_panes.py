@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import types as T
 
-from panewise.operators import panes
+from panewise.operators import aggregates, panes
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 11, 2, 6, 0, tzinfo=UTC)
@@ -130,3 +130,18 @@ def test_cap_panes_laws(spark):
     for row in rows:
         windows[row[5]] += 1
     assert dict(counts) == dict(windows)
+
+
+def test_crowded_milliseconds_are_numbered_alike(spark, monkeypatch):
+    """Most of the made-up records bear one and the same time."""
+
+
+    rng = random.Random(6)
+    rows = [(str(rng.randrange(10**6)), f"k{i % 5}", i, 1_000_000 * (60 if i % 4 else i % 90), i) for i in range(3000)]
+    records = spark.createDataFrame(rows, "message_id string, key string, value int, us long, at long").selectExpr(
+        "message_id", "key", "value", "timestamp_micros(us) AS event_time", "timestamp_micros(at) AS received_at").repartition(5)
+    windowed = aggregates.with_window(records)
+    table = lambda: sorted(tuple(r) for r in panes.cap_panes(windowed, 70).collect())
+    expected = table()
+    monkeypatch.setattr(panes, "CROWDED_RECORDS", 100)
+    assert table() == expected

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from streams import write_minute_files
 from test_streaming import feed_rows
 
 from panewise.operators import ingest, replay
 from panewise.plans import ingest_jobs, replay_jobs, summary_jobs, topic_jobs
+from panewise.sources import sinks
 from panewise.sources.messages import FEED_SCHEMA
 from panewise.streaming import panes as panes_stream
 
@@ -72,3 +74,24 @@ def test_live_late_audit_and_progress_metrics(spark, scratch_dir):
         F.sum(F.when(F.col("late"), F.col("key_count")).otherwise(0)).alias("late"))
     expected = [tuple(r)[1:] for r in counts.orderBy("batch_minute").collect()]
     assert [tuple(r)[1:] for r in progress if r.records] == expected
+
+
+def test_lines_are_on_the_topic_once_after_a_crash_in_mid_send(spark, scratch_dir):
+    """Made-up lines; one of them occurs twice in the batch and was already published by an earlier one."""
+    class Failing(sinks.FolderTopic):
+        def send(self, messages):
+            super().send(messages.limit(3))
+            raise OSError("the broker went away")
+
+    def batch(*lines):
+        return sinks.as_messages(spark.createDataFrame([(line,) for line in lines], "line string"))
+
+    whole = sinks.FolderTopic(f"{scratch_dir}/topic")
+    sinks.sent_once(whole, f"{scratch_dir}/log")(batch("1,a,2,2,1", "1,b,5,5,1"), 0)
+    lines = ["1,a,2,2,1", "1,a,2,2,1", "2,b,5,5,1", "2,c,5,5,1", "2,d,5,5,1"]
+    with pytest.raises(OSError):
+        sinks.sent_once(Failing(f"{scratch_dir}/topic"), f"{scratch_dir}/log")(batch(*lines), 1)
+    for _ in range(2):
+        sinks.sent_once(whole, f"{scratch_dir}/log")(batch(*lines), 1)
+    got = sorted(bytes(r.data).decode() for r in spark.read.parquet(f"{scratch_dir}/topic").collect())
+    assert got == sorted(["1,a,2,2,1", "1,b,5,5,1", *lines])
