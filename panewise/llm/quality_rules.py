@@ -3,7 +3,8 @@
 Each document gets counts of words, symbols, repeated lines and repeated word
 runs. Instead of one fixed cutoff for the whole corpus, every (language,
 source) pair gets its own: quantile sketches of the symbol and repeated-line
-rates are built per pair with map-side partial aggregation, and a document is
+rates are built per pair with map-side partial aggregation. They count rates in
+bins, so they merge exactly and every run finds the same cutoffs. A document is
 rejected when a rate lies far above its pair's usual range. That range is taken
 from the lowest quarter of the rates alone, so junk cannot widen it unless it
 makes up three quarters of a source. A few documents say little about what is
@@ -16,7 +17,9 @@ values form groups of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.llm.common import SPACE_CLASS, WORD_PATTERN, let, saved, whole_text
@@ -35,7 +38,9 @@ SYMBOL_SLACK = 0.15
 LINE_SLACK = 0.3
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_RATES = ("symbol_rate", "dup_line_rate")
+SLACKS = {"symbol_rate": SYMBOL_SLACK, "dup_line_rate": LINE_SLACK}
+# The sketch counts rates in bins, each one per cent wider than the one below; rates of zero have their own.
+BIN_RATIO, ZERO_BIN = 1.01, -1_000_000
 
 
 def _repeat_words(words: Column) -> Column:
@@ -87,9 +92,21 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _cut(sketch: Column, slack: float) -> Column:
-    at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-    return at(LOW) + FENCE_RANGES * (at(LOW) - at(LOWEST)) + slack
+def _bin(rate: Column) -> Column:
+    return F.when(rate > 0, F.ceil(F.log(rate) / math.log(BIN_RATIO))).otherwise(ZERO_BIN).cast("int")
+
+
+def _cuts(bins: DataFrame, *groups: str) -> DataFrame:
+    """Per group: its documents ``n`` and the cutoff of each rate, from the merged bins."""
+    merged = bins.groupBy(*groups, "rate", "bin").agg(F.sum("n").alias("n"))
+    ordered = Window.partitionBy(*groups, "rate").orderBy("bin")
+    shares = merged.withColumn("running", F.sum("n").over(ordered)).withColumn("total", F.sum("n").over(Window.partitionBy(*groups, "rate")))
+    value = lambda q: F.min(F.when(F.col("running") >= q * F.col("total"), F.when(
+        F.col("bin") == ZERO_BIN, 0.0).otherwise(F.pow(F.lit(BIN_RATIO), "bin"))))
+    fences = shares.groupBy(*groups, "rate").agg(value(LOWEST).alias("lowest"), value(LOW).alias("low"), F.max("total").alias("total"))
+    cut = F.col("low") + FENCE_RANGES * (F.col("low") - F.col("lowest"))
+    return fences.groupBy(*groups).agg(F.max("total").alias("n"), *(
+        F.max(F.when(F.col("rate") == name, cut + slack)).alias(name) for name, slack in SLACKS.items()))
 
 
 def _blended(own: Column, n: Column, wider: Column) -> Column:
@@ -98,20 +115,17 @@ def _blended(own: Column, n: Column, wider: Column) -> Column:
 
 def thresholds(measured: DataFrame) -> DataFrame:
     """One row per (language, source): the largest symbol and repeated-line rates that pass there."""
-    pairs = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in _RATES))
-    merged = lambda groups: [F.sum("n").alias("m"), *(F.kll_merge_agg_double(r).alias(f"{groups}_{r}") for r in _RATES)]
-    languages = pairs.groupBy("lang").agg(*merged("lang")).select(
-        F.col("lang").alias("of_lang"), F.col("m").alias("lang_n"), *(f"lang_{r}" for r in _RATES))
-    everything = pairs.agg(*merged("all")).drop("m")
-    joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(everything))
-
-    def cut(rate: str, slack: float) -> Column:
-        own, language, corpus = (_cut(F.col(f"{of}{rate}"), slack) for of in ("", "lang_", "all_"))
-        return _blended(own, F.col("n"), _blended(language, F.col("lang_n"), corpus))
-
-    return joined.select("lang", "source", cut("symbol_rate", SYMBOL_SLACK).alias("symbol_cut"),
-                         cut("dup_line_rate", LINE_SLACK).alias("dup_line_cut"))
+    rates = F.explode(F.array(*(F.struct(F.lit(name).alias("rate"), _bin(F.col(name)).alias("bin")) for name in SLACKS)))
+    bins = saved(measured.select("lang", "source", rates.alias("r")).groupBy(
+        "lang", "source", F.col("r.rate").alias("rate"), F.col("r.bin").alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    renamed = lambda cuts, of: cuts.select(*(F.col(c).alias(f"{of}{c}") for c in cuts.columns))
+    joined = _cuts(bins, "lang", "source").join(
+        renamed(_cuts(bins, "lang"), "of_"), F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(renamed(_cuts(bins), "all_")))
+
+    def cut(rate: str) -> Column:
+        return _blended(F.col(rate), F.col("n"), _blended(F.col(f"of_{rate}"), F.col("of_n"), F.col(f"all_{rate}")))
+
+    return saved(joined.select("lang", "source", cut("symbol_rate").alias("symbol_cut"), cut("dup_line_rate").alias("dup_line_cut")))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
