@@ -1,4 +1,4 @@
-"""Live pane jobs: per-batch deltas, a summary table merged batch by batch, and delayed flushes.
+"""Live pane jobs: per-batch deltas, a summary table merged batch by batch, late records, and panes of a capped size.
 
 Deltas and merges run in ``foreachBatch`` on raw records, where Spark does not
 drop late rows by itself. So each batch applies the stream's late rule

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streams import write_minute_files
 from test_streaming import feed_rows, published
 
-from panewise.operators import aggregates, ingest, panes, replay
+from panewise.operators import ingest, panes, replay
 from panewise.plans import replay_jobs
 from panewise.sources.messages import FEED_SCHEMA
 from panewise.streaming import early_panes, ingest as live_ingest, panes as live_panes, summary
