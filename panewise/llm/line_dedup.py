@@ -1,45 +1,65 @@
-"""Deletes passages that an earlier document, or an earlier place of the same one, already has.
-
-A passage may start anywhere and is wrapped differently in every document, so a
-line here is any run of 29 words, wherever the text breaks. Winnowing keeps, of
-every 22 neighbouring lines, the one with the smallest hash as a fingerprint:
-any repeated passage of 50 words is certain to share one, and nothing shorter
-than a line is ever touched. The positions of equal fingerprints are joined with
-their first one, in the order of doc_id and place. Each match is extended both
-ways by up to 21 words, as far as the next fingerprint of the same passage can
-be, and the later text is deleted; neighbouring matches add up to the whole
-repeated run.
-
-The words around a line are compared by three bits each, so that a match can end
-a word late in one of eight cases. White space is ignored in comparisons. Null text
-stays null. Rows that share a doc_id are one document; a row without one is left
-as it is.
+"""Deletes lines and passages that an earlier document, or an earlier place of the same one, already has.
+
+A repeat is told by passages of two kinds:
+
+* whole lines: from any line of the text on, as many lines as it takes to reach ``line_words`` words;
+* any ``min_words`` neighbouring words, for passages that start inside a line or are wrapped anew.
+
+A word goes if it lies in a passage that stands earlier, in the order of doc_id
+and place; every other word stays. Passages that overlap add up to the whole
+repeated run. Where a text repeats itself without a gap, its first passage stays.
+
+Winnowing finds them. Of the lines in a passage, or of the runs of half its
+length for the second kind, the one with the smallest hash is its fingerprint,
+so equal passages always share one. Only around fingerprints that occur more
+than once are whole passages compared, one by one in both directions from the
+fingerprint, by a 64-bit hash of all their lines or words.
+
+White space is ignored in comparisons; blank lines do not count. Null text stays
+null. Rows that share a doc_id are one document: a passage at the same place of
+both counts once. A row without a doc_id is left as it is.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.llm.common import WORD_PATTERN, saved
+from panewise.llm.common import saved, small_side
 
-MIN_WORDS = 50
-# Words compared on each side of a line, and bits of each; together they fit a non-negative long.
-MARGIN, WORD_BITS = 21, 3
+# Whole lines are enough evidence at fewer words than a passage that may start anywhere.
+LINE_WORDS, MIN_WORDS = 20, 50
+# Fewer than COMMON marks can each hold a COMMON-th of all rows; those are dealt over SPREAD tasks.
+COMMON, SPREAD = 1_000, 64
 
-WORDS = re.compile(WORD_PATTERN)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+class Words(NamedTuple):
+    """Hashes of a text's words, the byte at which each starts, and the word at which each line starts."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    lines: np.ndarray
+
+
+class Passages(NamedTuple):
+    """First word, end and fingerprint of the passages of a text; ``at`` numbers them by place."""
+
+    first: np.ndarray
+    end: np.ndarray
+    mark: np.ndarray
+    at: np.ndarray
+
+
 @cache
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, dtype=np.uint64)
@@ -57,108 +77,149 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return spans ^ (spans >> np.uint64(29))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Hashes of the words of a UTF-8 text."""
+def split_words(text: bytes) -> Words:
+    """The words of a UTF-8 text; lines without a word are left out."""
     data = np.frombuffer(text, np.uint8)
     spaces = np.ones(len(data) + 2, dtype=bool)
     spaces[1:-1] = SPACES[data]
     edges = np.flatnonzero(spaces[1:] != spaces[:-1])
-    return span_hashes(data.astype(np.uint64) + np.uint64(1), edges[::2], edges[1::2])
-
+    starts = edges[::2]
+    breaks = np.searchsorted(starts, np.flatnonzero(data == 0x0A))
+    lines = np.unique(np.concatenate(([0], breaks, [len(starts)])))
+    return Words(span_hashes(data.astype(np.uint64) + np.uint64(1), starts, edges[1::2]), starts, lines)
 
-def _padded(values: np.ndarray, n: int) -> np.ndarray:
-    """``values`` with ``n`` zeros on either side."""
-    padded = np.zeros(len(values) + 2 * n, values.dtype)
-    padded[n:n + len(values)] = values
-    return padded
 
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    """``extreme`` (minimum or maximum) of every ``window`` neighbouring values, from ever longer parts."""
+def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of every ``window`` neighbouring values, from ever longer parts."""
     part, size, n = values, 1, len(values) - window + 1
     while 2 * size <= window:
-        part, size = extreme(part[:-size], part[size:]), 2 * size
-    return extreme(part[:n], part[window - size:][:n])
+        part, size = np.minimum(part[:-size], part[size:]), 2 * size
+    return np.minimum(part[:n], part[window - size:][:n])
+
+
+def passages(words: Words, line_words: int, min_words: int) -> tuple[Passages, np.ndarray]:
+    """The passages of a text, and the hashes from which their fingerprints were chosen."""
+    n, bounds = len(words.hashes), words.lines
+    lines = span_hashes(words.hashes, bounds[:-1], bounds[1:])
+    last = np.searchsorted(bounds, bounds[:-1] + line_words)
+    whole = np.flatnonzero(last < len(bounds))
+    first, end, mark, pool = [bounds[whole]], [bounds[last[whole]]], [lines[:0]], [lines]
+    if len(whole):
+        # One more value, so that the last line has an end to reduce up to.
+        mark[0] = np.minimum.reduceat(np.append(lines, lines[-1]), np.stack([whole, last[whole]], 1).ravel())[::2]
+    if n >= min_words:
+        part = max(1, min_words // 2)
+        at = np.arange(n - part + 1)
+        runs = span_hashes(words.hashes, at, at + part)
+        first.append(at[:n - min_words + 1])
+        end.append(first[1] + min_words)
+        mark.append(_sliding_minimum(runs, min_words - part + 1))
+        pool.append(runs)
+    by_words = np.repeat([0, 1], [len(first[0]), n + 1 - min_words if n >= min_words else 0])
+    first = np.concatenate(first)
+    return Passages(first, np.concatenate(end), np.concatenate(mark), 2 * first + by_words), np.concatenate(pool)
+
+
+def text_marks(text: bytes, line_words: int, min_words: int) -> np.ndarray:
+    """The fingerprints of a text, those that it holds at several places twice."""
+    found, pool = passages(split_words(text), line_words, min_words)
+    # Neighbouring passages mostly share their fingerprint.
+    marks = np.unique(found.mark[np.flatnonzero(np.diff(found.mark, prepend=~found.mark[:1]))])
+    near = np.minimum(np.searchsorted(marks, pool), len(marks) - 1) if len(marks) else pool[:0].astype(int)
+    places = np.bincount(near[marks[near] == pool[:len(near)]], minlength=len(marks))
+    return np.repeat(marks, np.minimum(places, 2)).view(np.int64)
+
+
+def candidates(words: Words, marks: np.ndarray, line_words: int, min_words: int) -> tuple[Passages, np.ndarray, np.ndarray]:
+    """The passages around ``marks`` by place, the hashes of all their words, and the earliest equal one of each."""
+    found, _ = passages(words, line_words, min_words)
+    near = np.flatnonzero(np.isin(found.mark, marks.view(np.uint64)))
+    near = near[np.argsort(found.at[near])]
+    found = Passages(*(values[near] for values in found))
+    content, whole = span_hashes(words.hashes, found.first, found.end), found.at % 2 == 0
+    # Whole lines are equal line by line.
+    content[whole] = span_hashes(span_hashes(words.hashes, words.lines[:-1], words.lines[1:]),
+                                 *(np.searchsorted(words.lines, edge[whole]) for edge in (found.first, found.end)))
+    _, earliest, same = np.unique(content, return_index=True, return_inverse=True)
+    return found, content, earliest[same]
+
+
+def without_repeats(text: bytes, marks: np.ndarray, original: np.ndarray, line_words: int, min_words: int) -> tuple[bytes, int]:
+    """The text without its repeated words and the white space after them, and how many words those were.
+
+    ``original`` names, by ``at``, the passages that stand nowhere earlier.
+    """
+    words = split_words(text)
+    found, _, earliest = candidates(words, marks, line_words, min_words)
+    own = np.isin(found.at[earliest], original)
+    start = np.where(own, np.maximum(found.first, found.end[earliest]), found.first)
+    cut = start < found.end
+    n = len(words.hashes)
+    depth = np.bincount(start[cut], minlength=n + 1) - np.bincount(found.end[cut], minlength=n + 1)
+    gone = np.concatenate(([False], np.cumsum(depth)[:n] > 0, [False]))
+    edges = np.flatnonzero(gone[1:] != gone[:-1])
+    places = np.append(words.starts, len(text))[edges]
+    kept = [text[a:b] for a, b in zip([0, *places[1::2]], [*places[::2], len(text)])]
+    return b"".join(kept), int(gone.sum())
+
+
+def _per_text(docs: DataFrame, schema: str, find) -> DataFrame:
+    """Rows of ``doc_id`` and the columns of equally long arrays that ``find`` returns for each row of a batch."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [find(*row) for row in zip(*(column for column in batch.columns[1:]))]
+            if found:
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(columns[0]) for columns in found])
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (ids, *map(np.concatenate, zip(*found)))], names)
 
-def chosen_lines(lines: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest hash of every ``window`` neighbouring lines."""
-    smallest = _padded(_sliding(np.minimum, lines, window), window - 1)
-    at = np.flatnonzero(lines == _sliding(np.maximum, smallest, window))
-    # One word repeated over and over gives equal lines; of these one in a window is enough.
-    return at[(at % window == 0) | (lines[at] != lines[at - 1])]
+    return docs.mapInArrow(run, schema)
 
 
-def text_marks(text: bytes, min_words: int) -> tuple[np.ndarray, ...]:
-    """``at, mark, before, after`` of the chosen lines of a UTF-8 text: place, hash, and the words around."""
-    words, line_words = word_hashes(text), min_words - MARGIN
-    if len(words) < min_words:
-        return (np.zeros(0, np.int64),) * 4
-    first = np.arange(len(words) - line_words + 1)
-    lines = span_hashes(words, first, first + line_words)
-    at = chosen_lines(lines, MARGIN + 1)
-    codes, away = _padded((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), MARGIN), np.arange(MARGIN)
-    beside = lambda nearest, step: codes[(at + nearest)[:, None] + step * away] @ (1 << WORD_BITS * away)
-    return at, lines[at].view(np.int64), beside(MARGIN - 1, -1), beside(MARGIN + line_words, 1)
+def repeated_marks(texts: DataFrame, line_words: int, min_words: int) -> DataFrame:
+    """``doc_id`` and ``marks``: the fingerprints of each document that occur more than once."""
+    marks = _per_text(texts, "doc_id long, mark long", lambda text: (text_marks(text.as_py(), line_words, min_words),))
+    repeated = saved(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    total = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = repeated.filter(F.col("n") * COMMON > total).select("mark", F.lit(True).alias("common"))
+    dealt = marks.join(F.broadcast(common), "mark", "left").select(
+        "doc_id", "mark", F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(0).alias("part"))
+    parts = F.when(F.col("n") * COMMON > total, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0))).cast("array<long>")
+    known = repeated.select("mark", F.explode(parts).alias("part"))
+    return dealt.join(known, ["mark", "part"]).groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
 
-def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per chosen line: ``doc_id``, its place ``at``, its hash ``mark`` and the words ``before`` and ``after``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_marks(text.as_py(), min_words) for text in batch.column("text")]
-            if found:
-                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(at) for at, *_ in found])
-                at, *rest = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (ids, at.astype(np.int32), *rest)],
-                                                 ["doc_id", "at", "mark", "before", "after"])
-
-    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, at int, mark long, before long, after long")
-
-
-def _alike(a: Column, b: Column) -> Column:
-    """How many words, from the line outwards, two margins have in common."""
-    differing = a.bitwiseXOR(b)
-    return F.least(F.floor(F.bit_count(differing.bitwiseAND(-differing) - 1) / WORD_BITS).cast("int"), F.lit(MARGIN))
-
-
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``runs``: first word and end of the passages that occurred before."""
-    marks = fingerprints(docs, min_words)
-    origin = F.min(F.struct("doc_id", "at", "before", "after")).alias("origin")
-    firsts = marks.groupBy("mark").agg(origin, F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark", "origin")
-    later = marks.join(firsts, "mark").filter(F.struct("doc_id", "at") > F.struct("origin.doc_id", "origin.at"))
-    run = F.struct((F.col("at") - _alike(F.col("before"), F.col("origin.before"))).alias("first"),
-                   (F.col("at") + min_words - MARGIN + _alike(F.col("after"), F.col("origin.after"))).alias("end"))
-    return later.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
-
-
-def without_runs(text: str | None, runs: list | None) -> tuple[str | None, int]:
-    """The text without the words of ``runs`` and the white space after them, and how many words those were."""
-    if text is None or runs is None:
-        return text, 0
-    starts = [word.start() for word in WORDS.finditer(text)]
-    kept, dropped, reached = [], 0, 0
-    for first, end in sorted((r["first"], r["end"]) for r in runs):
-        first, end = max(first, reached), min(end, len(starts))
-        if first < end:
-            kept.append(text[starts[reached] if reached else 0:starts[first]])
-            dropped, reached = dropped + end - first, end
-    if reached < len(starts):
-        kept.append(text[starts[reached]:])
-    return "".join(kept), dropped
-
-
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def original_passages(texts: DataFrame, marks: DataFrame, line_words: int, min_words: int) -> DataFrame:
+    """``doc_id`` and ``original``: which passages around repeated fingerprints stand nowhere earlier."""
+    def find(text: pa.Scalar, marks: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        found, content, earliest = candidates(split_words(text.as_py()), marks.values.to_numpy(), line_words, min_words)
+        once = np.unique(earliest)
+        return found.at[once], content[once].view(np.int64)
+
+    ids = marks.select("doc_id")
+    near = texts.join(small_side(ids, ids.count()), "doc_id", "left_semi").join(marks, "doc_id")
+    places = _per_text(near, "doc_id long, at long, content long", find)
+    firsts = places.groupBy("content").agg(F.min(F.struct("doc_id", "at")).alias("place")).select("place.*")
+    return firsts.groupBy("doc_id").agg(F.collect_list("at").alias("original"))
+
+
+def drop_repeated_lines(docs: DataFrame, line_words: int = LINE_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): ``doc_id``, the shortened ``text`` and ``n_dropped`` words."""
-    def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shortened = [without_runs(text, runs) for text, runs in zip(batch["text"], batch["runs"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": pd.Series([t for t, _ in shortened], dtype=object),
-                                "n_dropped": [n for _, n in shortened]})
-
-    runs = saved(repeated_runs(docs, min_words))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(runs, "doc_id", "left")
-    return texts.mapInPandas(rewrite, "doc_id long, text string, n_dropped long")
+            texts, dropped = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
+            marks, original = batch.column("marks"), batch.column("original")
+            for i in np.flatnonzero(marks.is_valid()):
+                firsts = original[i].values.to_numpy() if original[i].is_valid else np.zeros(0, np.int64)
+                text, dropped[i] = without_repeats(texts[i].encode(), marks[i].values.to_numpy(), firsts, line_words, min_words)
+                texts[i] = text.decode()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(dropped)],
+                                             ["doc_id", "text", "n_dropped"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    marks = saved(repeated_marks(texts, line_words, min_words))
+    original = original_passages(texts, marks, line_words, min_words)
+    plan = saved(marks.join(original, "doc_id", "left"))
+    return rows.join(plan, "doc_id", "left").mapInArrow(rewrite, "doc_id long, text string, n_dropped long")

@@ -27,7 +27,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that earlier lines already have."""
+    """Every document without the lines of 20 words and the passages of 50 words or more that stood before."""
     return line_dedup.drop_repeated_lines(documents(spark, tables_dir))
 
 

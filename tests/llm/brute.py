@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import re
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -19,6 +20,25 @@ def quality_counts(text: str | None) -> dict[str, int]:
             "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(covered)}
 
 
+def unrepeated_words(texts: dict[int, str], line_words: int, min_words: int) -> dict[int, list[str]]:
+    """What is left of each text without the lines and passages that stand earlier."""
+    seen, left = {}, {}
+    for i, text in sorted(texts.items()):
+        words, lines = WORD.findall(text), [tuple(found) for line in text.split("\n") if (found := WORD.findall(line))]
+        bounds = [0, *itertools.accumulate(map(len, lines))]
+        passages = [(a, a + min_words, tuple(words[a:a + min_words])) for a in range(len(words) - min_words + 1)]
+        for k, a in enumerate(bounds):
+            last = next((m for m in range(k + 1, len(bounds)) if bounds[m] - a >= line_words), None)
+            if last:
+                passages.append((a, bounds[last], ("lines", *lines[k:last])))
+        gone = set()
+        for a, b, content in sorted(passages, key=lambda p: p[:2]):
+            first, end = seen.setdefault(content, (i, b))
+            gone.update(range(max(a, end) if first == i else a, b))
+        left[i] = [word for k, word in enumerate(words) if k not in gone]
+    return left
+
+
 def known_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """(start, rank, end) of assigned values, access keys and hexadecimal runs."""
     text = text or ""

@@ -225,10 +225,29 @@ def test_passages_inside_lines_go_from_all_but_their_first_document(spark):
         if i % 3 or i < 12:
             assert (r.text, r.n_dropped) == (texts[i], 0)
         else:
-            # Each end of a passage may take a word or two of the document's own along.
-            left, passage = r.text.split(), passages[i // 3 % 4]
-            assert not set(left) & set(passage) and set(left) <= set(own[i]) and len(own[i]) - len(left) <= 6
-            assert r.n_dropped == len(texts[i].split()) - len(left)
+            assert r.text.split() == own[i] and r.n_dropped == len(passages[i // 3 % 4])
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_repeated_lines_equal_brute_force(spark, seed):
+    # Made-up texts of a few words only, so that lines and passages repeat, overlap and run on.
+    rng = np.random.default_rng(seed)
+    line_words, min_words = (int(n) for n in rng.integers(2, 10, 2))
+    breaks = [" ", " ", "\n", "\n\n ", "\t"]
+    texts = {i: "".join("abcdef"[x] + str(rng.choice(breaks)) for x in rng.integers(0, 2 + i % 5, int(rng.integers(0, 60)))) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    expected = brute.unrepeated_words(texts, line_words, min_words)
+    for r in line_dedup.drop_repeated_lines(docs, line_words, min_words).collect():
+        assert r.text.split() == expected[r.doc_id]
+        assert r.n_dropped == len(texts[r.doc_id].split()) - len(r.text.split())
+
+
+def test_a_shared_line_stays_in_its_first_document_only(spark):
+    line = " ".join(f"shared{k}" for k in range(20))
+    own = lambda i, n: " ".join(f"own{i}x{n}x{k}" for k in range(30))
+    rows = [(i, f"{own(i, 0)}\n{line}\n{own(i, 1)}") for i in range(50)]
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {i: text if i == 0 else f"{own(i, 0)}\n{own(i, 1)}" for i, text in rows}
 
 
 def test_pieces_match_the_library_and_decode(docs, rows):
