@@ -221,9 +221,13 @@ def repeated_marks(texts: DataFrame, line_words: int, min_words: int) -> DataFra
             ids, texts = batch.column("doc_id").to_numpy(), _texts(batch)
             for part in _together(texts):
                 text, marks = text_marks(texts[part], line_words, min_words)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[part][text]), pa.array(marks)], ["doc_id", "mark"])
+                order = np.argsort(text, kind="stable")
+                begins = np.searchsorted(text[order], np.arange(len(texts[part]) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[part]), pa.ListArray.from_arrays(pa.array(begins), pa.array(marks[order]))], ["doc_id", "marks"])
 
-    marks = texts.filter("doc_id IS NOT NULL").mapInArrow(find, "doc_id long, mark long")
+    by_text = saved(texts.filter("doc_id IS NOT NULL").mapInArrow(find, "doc_id long, marks array<long>"))
+    marks = by_text.select("doc_id", F.explode("marks").alias("mark"))
     repeated = saved(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     total = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = repeated.filter(F.col("n") * COMMON > total).select("mark", F.lit(True).alias("common"))
