@@ -42,11 +42,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text, f"[{SPACE_CLASS}]+", "")
 
 
-def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest`` (SHA-256 of the normalised text) and ``n_chars`` of every row of ``docs``."""
+def digests(docs: DataFrame, is_new: Column) -> DataFrame:
+    """``doc_id, digest`` (SHA-256 of the normalised text), ``n_chars`` and ``is_new`` of every row of ``docs``."""
     text = whole_text()
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.sha2(normalised(text), 256)).alias("digest"),
-                       F.length(text).alias("n_chars"))
+                       F.length(text).alias("n_chars"), F.coalesce(is_new, F.lit(False)).alias("is_new"))
 
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
@@ -101,12 +101,12 @@ def matched(snapshot: Snapshot, texts: DataFrame, docs: DataFrame) -> DataFrame:
 def deduplicate(docs: DataFrame, is_new: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, digest, n_chars, keep_id, group_size``.
 
-    Rows for which ``is_new`` holds form the incoming batch, the others the
-    snapshot; by default half of the documents, picked by a hash of the doc_id.
+    Rows for which ``is_new`` holds, a condition on any columns of ``docs``, form the
+    incoming batch, the others the snapshot; by default half of the documents, picked by a hash of the doc_id.
     The groups do not depend on the choice.
     """
     is_new = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1 if is_new is None else is_new
-    rows = saved(digests(docs).withColumn("is_new", F.coalesce(is_new, F.lit(False))))
+    rows = saved(digests(docs, is_new))
     snapshot = take_snapshot(distinct_texts(rows.filter("NOT is_new")))
     batch = saved(distinct_texts(rows.filter("is_new")))
     joint = matched(snapshot, batch, docs).withColumn("joint", F.lit(True))

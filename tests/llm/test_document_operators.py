@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 import brute
@@ -85,6 +86,12 @@ def test_exact_groups(docs, rows):
         assert bytes(r.digest) == hashlib.sha256(plain.encode()).digest()
 
 
+def test_the_incoming_batch_may_be_named_by_any_column(docs):
+    order = lambda df: sorted(map(repr, df.collect()))
+    batch = docs.withColumn("arrived", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3))
+    assert order(exact_dedup.deduplicate(batch, F.col("arrived") == 2)) == order(exact_dedup.deduplicate(docs))
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7, 100, 1_000, 30_000])
 def test_fuse_filter_never_misses_a_key(n):
     rng = np.random.default_rng(n)
