Hilbert sharding: look curve positions up per cell

Symptom: op10_hilbert_sharding spent 125 CPU seconds per input GB, most of it not on reading text.
Evidence: the three stages that work out every row's place on the curve took 95 of 122 task CPU seconds over 0.51 GB; they ran the bit-by-bit formula for each row, three times over, though there are only 4096 cells.
Fix: the formula runs once per cell, and rows join the resulting 4096-row table by their cell number.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 271 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 1209 -> 453 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 0.6 GB of input CPU 289 -> 223 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -15,7 +15,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewise.llm.common import saved, small_side, whole_text
@@ -62,6 +62,12 @@ def hilbert_index(*axes: Column) -> Column:
     return F.element_at(F.transform(F.array(_rotated(F.array(*(a.cast("int") for a in axes)))), index), 1)
 
 
+def _curve(spark: SparkSession) -> DataFrame:
+    """The position on the curve of every cell; a cell's number holds its three coordinates, the first one highest."""
+    axes = (F.shiftright("cell", BITS * k).bitwiseAND(F.lit((1 << BITS) - 1)) for k in reversed(range(DIMENSIONS)))
+    return spark.range(1 << (BITS * DIMENSIONS)).withColumnRenamed("id", "cell").withColumn("hilbert", hilbert_index(*axes))
+
+
 def _value_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Every value of ``column`` with its range number: rows are counted per value, and the ordered values cut by count."""
     values = saved(rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column).withColumn("part", F.spark_partition_id()))
@@ -91,8 +97,9 @@ def shard_rows(docs: DataFrame, shards: int) -> DataFrame:
     cuts = rows.agg(F.percentile_approx("size", [k / (1 << BITS) for k in range(1, 1 << BITS)], 1000).alias("cuts"))
     ranged = rows.join(_value_ranges(rows, "of_lang"), "of_lang").join(_value_ranges(rows, "of_source"), "of_source").join(F.broadcast(cuts))
     size_cell = F.size(F.filter("cuts", lambda cut: cut < F.col("size")))
-    placed = ranged.select(
-        "doc_id", "size", "text_crc32", hilbert_index(F.col("of_lang_cell"), F.col("of_source_cell"), size_cell).alias("hilbert"),
+    cell = (F.col("of_lang_cell") * (1 << BITS) + F.col("of_source_cell")) * (1 << BITS) + size_cell
+    placed = ranged.withColumn("cell", cell.cast("long")).join(F.broadcast(_curve(docs.sparkSession)), "cell").select(
+        "doc_id", "size", "text_crc32", "hilbert",
         F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
     # First rank of every bucket: buckets are added up inside their cell, cells (4096 at most) along the curve.

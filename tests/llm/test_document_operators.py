@@ -307,3 +307,29 @@ def test_sources_with_a_common_start_are_kept_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     sharded = hilbert_sharding.shard_rows(docs, 16).join(docs, "doc_id").groupBy("shard").agg({"source": "collect_set"}).collect()
     assert len(sharded) == 16 and all(len(row[1]) <= 4 for row in sharded)
+
+
+def test_rows_follow_the_curve_in_one_order(spark):
+    """Repeated ids, repeated rows and nulls each get a place of their own."""
+    rows = [(i % 90 or None, f"text {i % 120}" * (i % 7) or None, [None, "", "de", "en"][i % 4], f"site{i % 11}" if i % 5 else None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    placed = hilbert_sharding.shard_rows(docs, 7).withColumn("bucket", F.expr("pmod(xxhash64(doc_id, text_crc32), 256)")).collect()
+    assert collections.Counter((r.doc_id, r.text_crc32, r.size) for r in placed) == collections.Counter(
+        (doc_id, zlib.crc32((text or "").encode()), len(text or "") + 16) for doc_id, text, _, _ in rows)
+    along = sorted(placed, key=lambda r: (r.shard, r.slot))
+    order = [(r.hilbert, r.bucket, r.doc_id or 0, r.text_crc32, r.size) for r in along]
+    assert order == sorted(order)
+    assert [r.shard for r in along] == [rank * 7 // len(rows) for rank in range(len(rows))]
+
+
+def test_curve_positions_are_worked_out_per_cell(spark, monkeypatch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def position(x, y, z):
+        worked_out.add(1)
+        return int(x + 16 * y + 256 * z)
+
+    monkeypatch.setattr(hilbert_sharding, "hilbert_index", F.udf(position, "int"))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "repeat('x', id % 100) AS text", "'en' AS lang", "id % 50 || '' AS source")
+    assert hilbert_sharding.shard_rows(docs, 4).count() == 40_000
+    assert 0 < worked_out.value < 40_000
