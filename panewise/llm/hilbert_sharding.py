Hilbert sharding: count rows per cell, not per hash bucket

Symptom: with curve positions looked up, op10_hilbert_sharding still shuffled almost as many row counts as rows, twice, and joined them back to the rows by sort-merge.
Evidence: over 0.51 GB every row's cell was worked out three times, and counting 256,410 rows per cell and bucket still shuffled 239,030 counts each time.
Fix: counts per cell (4096 at most) cut the curve into groups of about 10,000 rows; rows are shuffled once and numbered inside their group, and the groups' row counts give the ranks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 271 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 1209 -> 453 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 0.6 GB of input CPU 289 -> 223 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -7,10 +7,11 @@ into shards whose row counts differ by at most one. Each shard then covers a
 narrow range of every dimension, so that readers can skip whole files by their
 minimum and maximum values.
 
-No step sorts the table as a whole: rows are counted per cell and hash bucket,
-those counts give every bucket its first rank, and rows are numbered inside
-their bucket only, so a cell that holds a large share of the rows is spread
-over many tasks.
+No step sorts the table as a whole: rows are counted per cell, those counts cut
+the curve into groups of about equal row counts, and rows are numbered inside
+their group only. A cell's rows are ordered by a hash bucket first and groups may
+end at any bucket, so a cell that holds a large share of the rows is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from panewise.llm.common import saved, small_side, whole_text
 BITS = 4
 DIMENSIONS = 3
 BUCKETS = 256
+GROUP_ROWS = 10_000
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -98,20 +100,22 @@ def shard_rows(docs: DataFrame, shards: int) -> DataFrame:
     ranged = rows.join(_value_ranges(rows, "of_lang"), "of_lang").join(_value_ranges(rows, "of_source"), "of_source").join(F.broadcast(cuts))
     size_cell = F.size(F.filter("cuts", lambda cut: cut < F.col("size")))
     cell = (F.col("of_lang_cell") * (1 << BITS) + F.col("of_source_cell")) * (1 << BITS) + size_cell
-    placed = ranged.withColumn("cell", cell.cast("long")).join(F.broadcast(_curve(docs.sparkSession)), "cell").select(
-        "doc_id", "size", "text_crc32", "hilbert",
-        F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-
-    # First rank of every bucket: buckets are added up inside their cell, cells (4096 at most) along the curve.
-    counts = placed.groupBy("hilbert", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    cells = counts.groupBy("hilbert").agg(F.sum("n").alias("n"))
-    cells = cells.select("hilbert", before(Window.orderBy("hilbert")).alias("cell_start"), F.sum("n").over(Window.partitionBy()).alias("total"))
-    starts = counts.withColumn("start", before(Window.partitionBy("hilbert").orderBy("bucket"))).join(
-        F.broadcast(cells), "hilbert").select("hilbert", "bucket", (F.col("start") + F.col("cell_start")).alias("start"), "total")
-
-    own = F.row_number().over(Window.partitionBy("hilbert", "bucket").orderBy("doc_id", "text_crc32", "size"))
-    ranked = placed.join(starts, ["hilbert", "bucket"]).withColumn("rank", F.col("start") + own - 1)
+    ranged = ranged.withColumn("cell", cell.cast("long"))
+
+    # Where cells start along the curve; with the buckets inside them it cuts the order into groups of some GROUP_ROWS rows.
+    before = lambda order: F.coalesce(F.sum("n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cells = _curve(docs.sparkSession).join(F.broadcast(ranged.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))), "cell", "left")
+    cells = cells.fillna(0, "n").withColumn("start", before("hilbert"))
+    placed = ranged.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BUCKETS)).cast("int")).join(F.broadcast(cells), "cell")
+    grouped = placed.select(
+        "doc_id", "size", "text_crc32", "hilbert", "bucket", F.expr(f"(start + n * bucket div {BUCKETS}) div {GROUP_ROWS}").alias("group"))
+
+    # Rows are numbered inside their group; the row counts of the groups before it give the rank.
+    own = F.row_number().over(Window.partitionBy("group").orderBy("hilbert", "bucket", "doc_id", "text_crc32", "size"))
+    numbered = saved(grouped.withColumn("own", own).drop("bucket"))
+    groups = numbered.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    groups = groups.select("group", before("group").alias("start"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    ranked = numbered.join(F.broadcast(groups), "group").withColumn("rank", F.col("start") + F.col("own") - 1)
     # Shard s takes the ranks from ceil(s * total / shards) on.
     shard = F.expr(f"(rank * {int(shards)}) div total")
     first = F.expr(f"(shard * total + {int(shards) - 1}) div {int(shards)}")

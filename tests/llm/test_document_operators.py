@@ -309,8 +309,10 @@ def test_sources_with_a_common_start_are_kept_apart(spark):
     assert len(sharded) == 16 and all(len(row[1]) <= 4 for row in sharded)
 
 
-def test_rows_follow_the_curve_in_one_order(spark):
+@pytest.mark.parametrize("group_rows", [1, 30, 10_000])
+def test_rows_follow_the_curve_in_one_order(spark, monkeypatch, group_rows):
     """Repeated ids, repeated rows and nulls each get a place of their own."""
+    monkeypatch.setattr(hilbert_sharding, "GROUP_ROWS", group_rows)
     rows = [(i % 90 or None, f"text {i % 120}" * (i % 7) or None, [None, "", "de", "en"][i % 4], f"site{i % 11}" if i % 5 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     placed = hilbert_sharding.shard_rows(docs, 7).withColumn("bucket", F.expr("pmod(xxhash64(doc_id, text_crc32), 256)")).collect()
@@ -333,3 +335,10 @@ def test_curve_positions_are_worked_out_per_cell(spark, monkeypatch):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "repeat('x', id % 100) AS text", "'en' AS lang", "id % 50 || '' AS source")
     assert hilbert_sharding.shard_rows(docs, 4).count() == 40_000
     assert 0 < worked_out.value < 40_000
+
+
+def test_ranks_need_no_second_shuffle_of_the_rows(spark):
+    """Once the rows are numbered in their groups, only the groups' row counts are shuffled."""
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('x', id % 100) AS text", "'en' AS lang", "id % 50 || '' AS source")
+    plan = hilbert_sharding.shard_rows(docs, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(hilbert" not in plan
